@@ -140,13 +140,15 @@ def series_rep_average(rep_facts: DataFrame) -> DataFrame:
     """Each rep's mean quarterly total over the years, labelled in dollars."""
     averages = rep_average_by_year(rep_facts)
     w = Window.partitionBy("rep_name").orderBy("sale_year")
+    # The label rounds the exact decimal mean, not its binary double.
+    exact_mean = F.col("total_sales") / F.col("number_of_sales")
     return averages.select(
         F.lit("all").alias("panel"),
         F.col("rep_name").alias("series"),
         F.col("sale_year").alias("x"),
         F.col("average_sales").alias("y"),
         F.row_number().over(w).cast("int").alias("position"),
-        money_label(F.round(F.col("average_sales"), 2)).alias("label"),
+        money_label(F.round(exact_mean, 2)).alias("label"),
     )
 
 
