@@ -240,3 +240,62 @@ def ingest_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
 def late_feed_sales(spark: SparkSession, folder: str) -> DataFrame:
     tz = spark.conf.get("spark.sql.session.timeZone")
     return feed.late_feed_sales(feed.ingest_feed_folder(feed_batch(spark, folder)), tz)
+
+
+def append_feed_sales(spark: SparkSession, folder: str) -> DataFrame:
+    from salesward.plans.append import append_feed, id_state_of
+
+    schema = star_schema(spark, folder)
+    pairs = star.first_seen_product_pairs(read_txn_records(spark, folder))
+    mentions = star.customer_mention_rows(read_txn_records(spark, folder))
+    state = id_state_of(pairs, mentions, star.sales_rows(schema.staged))
+    batch = feed_batch(spark, folder)
+    appended = append_feed(
+        schema.products, schema.customers, state, batch.accepted,
+        feed.accepted_transactions(batch), feed.accepted_rosters(batch),
+    )
+    return appended.sales
+
+
+# ---------------------------------------------------------------- streaming
+
+def _run_feed_stream(spark: SparkSession, folder: str) -> str:
+    """Run the feed stream over ``feed_files.parquet`` of ``folder`` to completion.
+
+    Progress and outputs live in a fresh run folder under the session's
+    checkpoint folder; returns the output root.
+    """
+    from salesward.session import checkpoint_dir
+    from salesward.sinks.publish import new_version
+    from salesward.streaming.ingest import start_feed_stream
+
+    run = f"{checkpoint_dir(spark)}/feed-stream-{new_version()}"
+    reps = star.build_reps(star.roster_listings(read_rep_records(spark, folder)))
+    query = start_feed_stream(spark, folder, f"{run}/out", f"{run}/checkpoint", reps, file_glob="feed_files.parquet")
+    query.awaitTermination()
+    return f"{run}/out"
+
+
+def stream_ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
+    from salesward.streaming.ingest import ingested_sales
+
+    return ingested_sales(spark, _run_feed_stream(spark, folder))
+
+
+def incremental_product_facts(spark: SparkSession, folder: str) -> DataFrame:
+    from salesward.streaming.ingest import latest_facts
+
+    facts_df = latest_facts(spark, _run_feed_stream(spark, folder), "product_facts")
+    return facts_df.select("product_name", "sale_year", "quarter", "territory", "total_amount_sold", "total_units")
+
+
+def incremental_rep_facts(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from salesward.streaming.ingest import latest_facts
+
+    facts_df = latest_facts(spark, _run_feed_stream(spark, folder), "rep_facts")
+    return facts_df.select(
+        "rep_name", "sale_year", "quarter", "total_amount_sold", "sales",
+        (F.col("total_amount_sold").cast("double") / F.col("sales")).alias("average_amount_sold"),
+    )

@@ -95,14 +95,18 @@ def dimension_rows(txn_records: DataFrame) -> DataFrame:
     return txn_records.where(~F.col("src_file").contains(ROSTER_MARKER))
 
 
+def first_seen_product_pairs(txn_records: DataFrame) -> DataFrame:
+    """Each file's distinct non-null product names with their first position."""
+    names = dimension_rows(txn_records).select("src_file", "src_pos", F.col("sale.product").alias("product_name"))
+    return first_seen(names.where(F.col("product_name").isNotNull()), ["src_file", "product_name"], "src_pos", "first_pos")
+
+
 def numbered_product_pairs(txn_records: DataFrame, start: int = 1) -> DataFrame:
     """Number each file's distinct product names by file, then first position.
 
     Returns (src_file, product_name, first_pos, number).
     """
-    names = dimension_rows(txn_records).select("src_file", "src_pos", F.col("sale.product").alias("product_name"))
-    pairs = first_seen(names.where(F.col("product_name").isNotNull()), ["src_file", "product_name"], "src_pos", "first_pos")
-    return number_rows(pairs, ["src_file", "first_pos"], "number", start=start)
+    return number_rows(first_seen_product_pairs(txn_records), ["src_file", "first_pos"], "number", start=start)
 
 
 def products_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -116,15 +120,19 @@ def duplicate_products_from_pairs(pairs: DataFrame, products: DataFrame) -> Data
 
 # ---------------------------------------------------------------- customers
 
+def customer_mention_rows(txn_records: DataFrame) -> DataFrame:
+    """(customer, country) mentions with both parts present, located by file and position."""
+    return dimension_rows(txn_records).select(
+        "src_file", "src_pos", F.col("customer").alias("customer_name"), "country"
+    ).where(F.col("customer_name").isNotNull() & F.col("country").isNotNull())
+
+
 def numbered_customer_mentions(txn_records: DataFrame, start: int = 1) -> DataFrame:
     """Number every (customer, country) mention with both parts present.
 
     Returns (src_file, src_pos, customer_name, country, number).
     """
-    mentions = dimension_rows(txn_records).select(
-        "src_file", "src_pos", F.col("customer").alias("customer_name"), "country"
-    ).where(F.col("customer_name").isNotNull() & F.col("country").isNotNull())
-    return number_rows(mentions, ["src_file", "src_pos"], "number", start=start)
+    return number_rows(customer_mention_rows(txn_records), ["src_file", "src_pos"], "number", start=start)
 
 
 def customers_from_mentions(mentions: DataFrame) -> DataFrame:
