@@ -123,7 +123,8 @@ def transaction_elements(documents: DataFrame) -> DataFrame:
         _first_in("t.sale", "product").alias("product_name"),
         _first_in("t.sale", "date").alias("raw_date"),
         _first_in("t.sale", "qty").alias("raw_qty"),
-        first_total["_VALUE"].alias("raw_total"),
+        # An element with attributes but no text is present: its text is ''.
+        F.when(F.size(totals) > 0, F.coalesce(first_total["_VALUE"], F.lit(""))).alias("raw_total"),
         first_total["_currency"].alias("currency"),
     )
 

@@ -76,6 +76,10 @@ def read_txn_folder(spark: SparkSession, folder: str) -> DataFrame:
             _first_in("sale", "date").alias("date"),
             _first_in("sale", "product").alias("product"),
             _first_in("sale", "qty").alias("qty"),
-            F.struct(first_total["_VALUE"].alias("value"), first_total["_currency"].alias("currency")).alias("total"),
+            F.struct(
+                # An element with attributes but no text is present: its text is ''.
+                F.when(F.size(totals) > 0, F.coalesce(first_total["_VALUE"], F.lit(""))).alias("value"),
+                first_total["_currency"].alias("currency"),
+            ).alias("total"),
         ).alias("sale"),
     )
