@@ -299,3 +299,32 @@ def incremental_rep_facts(spark: SparkSession, folder: str) -> DataFrame:
         "rep_name", "sale_year", "quarter", "total_amount_sold", "sales",
         (F.col("total_amount_sold").cast("double") / F.col("sales")).alias("average_amount_sold"),
     )
+
+
+# ---------------------------------------------------------------- publishing pipelines
+
+def _fresh_warehouse(spark: SparkSession, label: str):
+    from salesward.session import checkpoint_dir
+    from salesward.sinks.publish import Warehouse, new_version
+
+    return Warehouse(spark, f"{checkpoint_dir(spark)}/{label}-{new_version()}")
+
+
+def refresh_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star schema into a fresh warehouse, rebuild both facts, list them."""
+    from salesward.plans import refresh
+
+    warehouse = _fresh_warehouse(spark, "warehouse")
+    refresh.load_star_schema(warehouse, read_rep_records(spark, folder), read_txn_records(spark, folder))
+    refresh.refresh_fact_tables(warehouse)
+    return refresh.published_sizes(warehouse)
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole refresh into a fresh warehouse; list its tables and sizes."""
+    from salesward.plans import refresh
+
+    warehouse = _fresh_warehouse(spark, "warehouse")
+    refresh.warehouse_refresh(warehouse, read_rep_records(spark, folder), read_txn_records(spark, folder),
+                              read_feed_table(spark, folder))
+    return refresh.published_sizes(warehouse)

@@ -12,6 +12,10 @@ Layout under the warehouse root::
     tables/<name>/v=<version>/...   table data, one folder per publication
     _commits/                        JSON commit records: version, mapping
 
+A table is a list of folders: a publication either replaces a table by one
+new folder or appends a folder to its list, so appended rows never rewrite
+the rows already published.
+
 Commit records are appended with Spark's file commit protocol, so a record
 appears whole or not at all.  Folders of a publication that failed before
 its commit stay unreferenced and are never read.
@@ -53,8 +57,8 @@ class Warehouse:
     def _commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def current_tables(self) -> dict[str, str]:
-        """Table name -> folder of the latest commit (empty before the first)."""
+    def current_tables(self) -> dict[str, list[str]]:
+        """Table name -> folders of the latest commit (empty before the first)."""
         try:
             commits = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path())
             latest = commits.orderBy(F.col("version").desc()).limit(1).collect()
@@ -72,34 +76,37 @@ class Warehouse:
         tables = self.current_tables()
         if name not in tables:
             raise KeyError(f"table {name!r} has not been published in {self.root}")
-        return self.spark.read.parquet(tables[name])
+        return self.spark.read.parquet(*tables[name])
 
     # ------------------------------------------------------------ writing
 
     def publish(
         self,
-        tables: dict[str, DataFrame],
+        tables: dict[str, DataFrame] | None = None,
         partition_by: dict[str, list[str]] | None = None,
         checks_after_write: list[Check] | None = None,
-    ) -> dict[str, str]:
-        """Write all ``tables`` as new versions and publish them together.
+        appends: dict[str, DataFrame] | None = None,
+    ) -> dict[str, list[str]]:
+        """Write ``tables`` (replacing) and ``appends`` (adding) and publish them together.
 
         ``checks_after_write`` may build checks on the written folders; any
         failure raises before the commit, leaving the old tables current.
         """
         partition_by = partition_by or {}
         version = new_version()
-        written: dict[str, str] = {}
-        for name, df in tables.items():
+        mapping = self.current_tables()
+        for name, df in {**(tables or {}), **(appends or {})}.items():
             path = f"{self.root}/tables/{name}/v={version}"
             writer = df.write.mode("errorifexists")
             if partition_by.get(name):
                 writer = writer.partitionBy(*partition_by[name])
             writer.parquet(path)
-            written[name] = path
+            if appends and name in appends:
+                mapping[name] = [*mapping.get(name, []), path]
+            else:
+                mapping[name] = [path]
         if checks_after_write:
             assert_loadable(checks_after_write)
-        mapping = {**self.current_tables(), **written}
         record = self.spark.createDataFrame([(version, json.dumps(mapping, sort_keys=True))], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commits_path())
-        return written
+        return mapping
