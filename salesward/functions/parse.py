@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
 # A whole number: optional sign and digits only.
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+# White space removed around a date: space, tab, newline, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 # A sale date after normalisation: month/day/four-digit year.
 SALE_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
@@ -74,11 +76,19 @@ def parse_sale_date(text: Column | str) -> Column:
     Surrounding white space is removed and every '-' becomes '/'; then only
     M/D/YYYY with one- or two-digit month and day and a real calendar date
     is accepted.  ISO text, two-digit years, 2/30, month 13 or empty text
-    give NULL.
+    give NULL.  The calendar check is plain arithmetic, so no row ever
+    takes an exception path.
     """
-    t = F.translate(F.regexp_replace(_col(text), r"^\s+|\s+$", ""), "-", "/")
-    month = F.regexp_extract(t, SALE_DATE_PATTERN, 1)
-    day = F.regexp_extract(t, SALE_DATE_PATTERN, 2)
-    year = F.regexp_extract(t, SALE_DATE_PATTERN, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(t.rlike(SALE_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    t = F.translate(F.trim(_col(text), F.lit(WHITE_SPACE)), "-", "/")
+    parts = F.split(t, "/")
+    month = F.get(parts, 0).try_cast("int")
+    day = F.get(parts, 1).try_cast("int")
+    year = F.get(parts, 2).try_cast("int")
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    days_in_month = (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+    valid = t.rlike(SALE_DATE_PATTERN) & month.between(1, 12) & day.between(1, days_in_month)
+    return F.when(valid, F.make_date(year, month, day))

@@ -30,12 +30,23 @@ def load_checks(schema: star.StarSchema) -> list[Check]:
     ]
 
 
+def product_facts_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Product facts of the star schema the records load into."""
+    txn = read_txn_records(spark, folder)
+    products = star.products_from_pairs(star.numbered_product_pairs(txn))
+    reps = star.build_reps(star.roster_listings(read_rep_records(spark, folder)))
+    sales = star.sales_with_products(stage_transactions(txn), products)
+    return facts.build_product_facts(sales, products, reps)
+
+
+def rep_facts_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Rep facts of the star schema the records load into (no product or customer ids needed)."""
+    reps = star.build_reps(star.roster_listings(read_rep_records(spark, folder)))
+    return facts.build_rep_facts(star.sales_rows(stage_transactions(read_txn_records(spark, folder))), reps)
+
+
 def fact_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    schema = star_schema(spark, folder)
-    return (
-        facts.build_product_facts(schema.sales, schema.products, schema.reps),
-        facts.build_rep_facts(schema.sales, schema.reps),
-    )
+    return product_facts_of(spark, folder), rep_facts_of(spark, folder)
 
 
 def feed_batch(spark: SparkSession, folder: str) -> feed.FeedBatch:
@@ -92,55 +103,55 @@ def superseded_rep_listings(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- facts and reports
 
 def build_product_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_tables(spark, folder)[0]
+    return product_facts_of(spark, folder)
 
 
 def build_rep_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_tables(spark, folder)[1]
+    return rep_facts_of(spark, folder)
 
 
 def rep_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rep_sales_by_year(fact_tables(spark, folder)[1])
+    return reports.rep_sales_by_year(rep_facts_of(spark, folder))
 
 
 def product_sales_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_sales_by_quarter(fact_tables(spark, folder)[0])
+    return reports.product_sales_by_quarter(product_facts_of(spark, folder))
 
 
 def product_units_by_territory(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_units_by_territory(fact_tables(spark, folder)[0])
+    return reports.product_units_by_territory(product_facts_of(spark, folder))
 
 
 def rep_average_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rep_average_by_year(fact_tables(spark, folder)[1])
+    return reports.rep_average_by_year(rep_facts_of(spark, folder))
 
 
 def top_reps_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_reps_by_year(fact_tables(spark, folder)[1])
+    return reports.top_reps_by_year(rep_facts_of(spark, folder))
 
 
 def report_years(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_years(fact_tables(spark, folder)[1])
+    return reports.report_years(rep_facts_of(spark, folder))
 
 
 def rep_ranking_for_year(spark: SparkSession, folder: str, year: int = reports.DEFAULT_RANKING_YEAR) -> DataFrame:
-    return reports.rep_ranking_for_year(fact_tables(spark, folder)[1], year)
+    return reports.rep_ranking_for_year(rep_facts_of(spark, folder), year)
 
 
 def series_rep_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.series_rep_ranking(fact_tables(spark, folder)[1])
+    return reports.series_rep_ranking(rep_facts_of(spark, folder))
 
 
 def series_product_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.series_product_quarter(fact_tables(spark, folder)[0])
+    return reports.series_product_quarter(product_facts_of(spark, folder))
 
 
 def series_product_territory(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.series_product_territory(fact_tables(spark, folder)[0])
+    return reports.series_product_territory(product_facts_of(spark, folder))
 
 
 def series_rep_average(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.series_rep_average(fact_tables(spark, folder)[1])
+    return reports.series_rep_average(rep_facts_of(spark, folder))
 
 
 def run_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,12 +172,8 @@ def invalid_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_fact_totals(spark: SparkSession, folder: str) -> DataFrame:
-    schema = star_schema(spark, folder)
-    return audits.reconcile_fact_totals(
-        schema.sales,
-        facts.build_product_facts(schema.sales, schema.products, schema.reps),
-        facts.build_rep_facts(schema.sales, schema.reps),
-    )
+    sales = star.sales_rows(stage_transactions(read_txn_records(spark, folder)))
+    return audits.reconcile_fact_totals(sales, product_facts_of(spark, folder), rep_facts_of(spark, folder))
 
 
 def sales_by_currency(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,3 +103,64 @@ def number_within_groups(
     return joined.withColumn(id_col, (F.col("_grp_n") - F.col("_grp_first") + 1).cast("int")).drop(
         "_grp_n", "_grp_first"
     )
+
+
+CHUNK_POSITIONS = 1 << 16
+
+
+def prefix_sums(df: DataFrame, order_cols: list[str], weight_col: str, out_col: str,
+                num_partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = sum of ``weight_col`` over all rows before this one in ``order_cols``.
+
+    Same scheme as ``number_rows`` (range partitions, per-partition totals
+    broadcast as offsets); the running sum inside a partition is a window
+    over that partition's rows only.  Meant for one-row-per-chunk tables.
+    """
+    n = _partition_count(df, num_partitions)
+    ranged = (
+        df.repartitionByRange(n, *order_cols)
+        .withColumn("_sum_part", F.spark_partition_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    totals = ranged.groupBy("_sum_part").agg(F.sum(weight_col).alias("_sum_total"))
+    before = Window.orderBy("_sum_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_sum_part", F.coalesce(F.sum("_sum_total").over(before), F.lit(0)).alias("_sum_offset"))
+    inside = Window.partitionBy("_sum_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum(weight_col).over(inside), F.lit(0))
+    return (
+        ranged.join(F.broadcast(offsets), "_sum_part")
+        .withColumn(out_col, (F.col("_sum_offset") + local).cast("bigint"))
+        .drop("_sum_part", "_sum_offset")
+    )
+
+
+def number_by_position(
+    df: DataFrame,
+    group_cols: list[str],
+    pos_col: str,
+    id_col: str,
+    start: int = 1,
+    chunk_positions: int = CHUNK_POSITIONS,
+) -> DataFrame:
+    """Number rows 1..n (from ``start``) by (group_cols, pos_col), deterministically.
+
+    For rows located by a group (such as a file) and an integer position in
+    it.  Positions are cut into chunks of ``chunk_positions``; the rows of
+    one chunk are ranked by a window over that chunk alone, and each chunk's
+    offset is a prefix sum over the chunk sizes -- a table with one row per
+    chunk.  Nothing is sampled or persisted at row level, every expression
+    is deterministic, and a group holding a large share of the rows is
+    spread over many chunks instead of one task.
+    """
+    keys = [*group_cols, "_pos_chunk"]
+    chunked = df.withColumn("_pos_chunk", F.floor(F.col(pos_col) / chunk_positions))
+    sizes = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_chunk_rows"))
+    offsets = prefix_sums(sizes, keys, "_chunk_rows", "_chunk_offset").drop("_chunk_rows")
+    in_chunk = Window.partitionBy(*keys).orderBy(pos_col)
+    ranked = chunked.withColumn("_in_chunk", F.row_number().over(in_chunk))
+    joined = ranked.join(offsets, [ranked[k].eqNullSafe(offsets[k]) for k in keys])
+    for k in keys:
+        joined = joined.drop(offsets[k])
+    return joined.withColumn(
+        id_col, (F.col("_chunk_offset") + F.col("_in_chunk") + F.lit(start - 1)).cast("bigint")
+    ).drop("_pos_chunk", "_chunk_offset", "_in_chunk")

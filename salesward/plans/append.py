@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesward.operators.dedup import first_seen, lowest_ids
-from salesward.operators.numbering import number_rows
+from salesward.operators.numbering import number_by_position
 from salesward.plans.star import SALES_COLUMNS, REP_COLUMNS
 
 
@@ -64,15 +64,15 @@ def append_feed(
     # products: each file's distinct names, numbered by arrival, then first position
     names = txns.where(F.col("product_name").isNotNull())
     pairs = first_seen(names, ["_arrived", "path", "product_name"], "src_pos", "first_pos")
-    pairs = number_rows(pairs, ["_arrived", "path", "first_pos"], "number", start=state.product_number + 1)
+    pairs = number_by_position(pairs, ["_arrived", "path"], "first_pos", "number", start=state.product_number + 1)
     fresh_products = lowest_ids(pairs, ["product_name"], "number", "product_id").join(
         products.select("product_name"), "product_name", "left_anti"
     ).select("product_id", "product_name")
 
     # customers: every mention with both parts, numbered by arrival, then position
     mentions = txns.where(F.col("customer_name").isNotNull() & F.col("country").isNotNull())
-    mentions = number_rows(mentions.select("_arrived", "path", "src_pos", "customer_name", "country"),
-                           ["_arrived", "path", "src_pos"], "number", start=state.customer_number + 1)
+    mentions = number_by_position(mentions.select("_arrived", "path", "src_pos", "customer_name", "country"),
+                                  ["_arrived", "path"], "src_pos", "number", start=state.customer_number + 1)
     fresh_customers = lowest_ids(mentions, ["customer_name", "country"], "number", "customer_id").join(
         customers.select("customer_name", "country"), ["customer_name", "country"], "left_anti"
     ).select("customer_id", "customer_name", "country")
@@ -83,7 +83,7 @@ def append_feed(
     # sales: elements of sales files, numbered by arrival, then position
     sales = txns.where(F.col("feeds_sales"))
     sales = sales.join(all_products, "product_name", "left").join(all_customers, ["customer_name", "country"], "left")
-    sales = number_rows(sales, ["_arrived", "path", "src_pos"], "sale_id", start=state.sale_id + 1)
+    sales = number_by_position(sales, ["_arrived", "path"], "src_pos", "sale_id", start=state.sale_id + 1)
 
     reps = accepted_rosters.where(F.col("rep_id").isNotNull()).select(*REP_COLUMNS)
     return Appended(

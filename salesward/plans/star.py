@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesward.operators.dedup import first_seen, keep_last, lowest_ids, removed_numbers
-from salesward.operators.numbering import number_rows
+from salesward.operators.numbering import number_by_position
 from salesward.sources.records import ROSTER_MARKER, SALES_MARKER, stage_rosters, stage_transactions
 
 REP_COLUMNS = ["rep_id", "first_name", "last_name", "territory", "commission"]
@@ -106,7 +106,7 @@ def numbered_product_pairs(txn_records: DataFrame, start: int = 1) -> DataFrame:
 
     Returns (src_file, product_name, first_pos, number).
     """
-    return number_rows(first_seen_product_pairs(txn_records), ["src_file", "first_pos"], "number", start=start)
+    return number_by_position(first_seen_product_pairs(txn_records), ["src_file"], "first_pos", "number", start=start)
 
 
 def products_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def numbered_customer_mentions(txn_records: DataFrame, start: int = 1) -> DataFr
 
     Returns (src_file, src_pos, customer_name, country, number).
     """
-    return number_rows(customer_mention_rows(txn_records), ["src_file", "src_pos"], "number", start=start)
+    return number_by_position(customer_mention_rows(txn_records), ["src_file"], "src_pos", "number", start=start)
 
 
 def customers_from_mentions(mentions: DataFrame) -> DataFrame:
@@ -163,10 +163,20 @@ def resolve_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -
     return with_product.join(customers, ["customer_name", "country"], "left")
 
 
+def sales_with_products(staged: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales rows with their product id, for the facts.
+
+    The facts read only product, rep, date, quantity and amount, so they do
+    not wait for sale ids or customer ids -- the optimizer cannot drop an
+    unused outer join by itself.
+    """
+    return sales_rows(staged).join(products, "product_name", "left")
+
+
 def located_sales(staged: DataFrame, products: DataFrame, customers: DataFrame, start: int = 1) -> DataFrame:
     """Sales with ids plus the (src_file, src_pos) of their element."""
     resolved = resolve_sales(sales_rows(staged), products, customers)
-    numbered = number_rows(resolved, ["src_file", "src_pos"], "sale_id", start=start)
+    numbered = number_by_position(resolved, ["src_file"], "src_pos", "sale_id", start=start)
     return numbered.select("src_file", "src_pos", *SALES_COLUMNS)
 
 

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from salesward.operators.numbering import number_rows, number_within_groups
+from salesward.operators.numbering import number_by_position, number_rows, number_within_groups
 
 
 def _rows(n_files=7, hot=3000, seed=5):
@@ -44,3 +44,18 @@ def test_within_groups(spark):
     got = number_within_groups(df, ["g"], ["v", "name"], "pos", num_partitions=7)
     assert got.where(F.col("pos") != F.col("v") + 1).count() == 0
     assert got.count() == len(rows)
+
+
+def test_position_numbering_matches_brute_force(spark):
+    rows = _rows(seed=11)
+    expected = {(f, p): i + 7 for i, (f, p, _) in enumerate(sorted(rows, key=lambda r: (r[0], r[1])))}
+    df = spark.createDataFrame(rows, "src_file string, src_pos bigint, v string").repartition(3, "v")
+    for chunk in (1, 37, 1 << 16):
+        got = number_by_position(df, ["src_file"], "src_pos", "n", start=7, chunk_positions=chunk)
+        assert {(r.src_file, r.src_pos): r.n for r in got.collect()} == expected
+
+
+def test_position_numbering_plan_is_deterministic(spark):
+    df = spark.createDataFrame(_rows(seed=3), "src_file string, src_pos bigint, v string")
+    plan = number_by_position(df, ["src_file"], "src_pos", "n")._jdf.queryExecution().optimizedPlan().toString()
+    assert "monotonically_increasing_id" not in plan and "rand" not in plan.lower().replace("range", "")
