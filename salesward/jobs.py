@@ -167,8 +167,7 @@ def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invalid_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
-    txn = read_txn_records(spark, folder)
-    return audits.invalid_sale_dates(txn, stage_transactions(txn))
+    return audits.invalid_sale_dates(read_txn_records(spark, folder))
 
 
 def reconcile_fact_totals(spark: SparkSession, folder: str) -> DataFrame:

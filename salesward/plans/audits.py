@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesward.functions import rep_name, sale_year
+from salesward.functions import parse_sale_date, rep_name, sale_year
 from salesward.sources.records import SALES_MARKER
 
 
@@ -28,11 +28,16 @@ def orphan_sales(located_sales: DataFrame, reps: DataFrame) -> DataFrame:
     return flagged.where(F.col("missing_rep") | F.col("missing_product") | F.col("missing_customer"))
 
 
-def invalid_sale_dates(txn_records: DataFrame, staged: DataFrame) -> DataFrame:
-    """Sales elements whose date is missing or unreadable (year 0, quarter Unknown)."""
-    bad = staged.where(F.col("src_file").contains(SALES_MARKER) & F.col("sale_date").isNull()).select("src_file", "src_pos")
-    raw = txn_records.select("src_file", "src_pos", F.col("sale.date").alias("raw_date"))
-    return bad.join(raw, ["src_file", "src_pos"])
+def invalid_sale_dates(txn_records: DataFrame) -> DataFrame:
+    """Sales elements whose date is missing or unreadable (year 0, quarter Unknown).
+
+    One pass over the records: the delivered text and its parse sit side
+    by side, so no join back to the raw rows is needed.
+    """
+    rows = txn_records.where(F.col("src_file").contains(SALES_MARKER))
+    return rows.where(parse_sale_date("sale.date").isNull()).select(
+        "src_file", "src_pos", F.col("sale.date").alias("raw_date")
+    )
 
 
 def reconcile_fact_totals(sales: DataFrame, product_facts: DataFrame, rep_facts: DataFrame) -> DataFrame:
