@@ -334,3 +334,8 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     refresh.warehouse_refresh(warehouse, read_rep_records(spark, folder), read_txn_records(spark, folder),
                               read_feed_table(spark, folder))
     return refresh.published_sizes(warehouse)
+
+
+def feed_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Picked feed files that were quarantined, with the reason for each."""
+    return feed_batch(spark, folder).rejected

@@ -17,13 +17,15 @@ TOP_N = 5
 DEFAULT_RANKING_YEAR = 2021
 
 
-def rep_sales_by_year(rep_facts: DataFrame) -> DataFrame:
-    """Every rep's yearly total, ordered by year, total descending, name."""
+def rep_sales_by_year(rep_facts: DataFrame, descending: bool = True) -> DataFrame:
+    """Every rep's yearly total, ordered by year, then total (descending for
+    the ranking table, ascending for a chart), then name."""
     totals = rep_facts.groupBy("rep_name", "sale_year").agg(
         F.sum("total_amount_sold").cast("decimal(38,2)").alias("total_sales")
     )
+    by_total = F.col("total_sales").desc() if descending else F.col("total_sales").asc()
     return totals.select("rep_name", "total_sales", "sale_year").orderBy(
-        F.col("sale_year").asc(), F.col("total_sales").desc(), F.col("rep_name").asc()
+        F.col("sale_year").asc(), by_total, F.col("rep_name").asc()
     )
 
 

@@ -182,3 +182,12 @@ def test_duplicate_files(spark):
     df = spark.createDataFrame(rows, "path string, received_at timestamp, body string")
     got = {r.path: (r.first_path, r.group_size) for r in feed.duplicate_feed_files(df).collect()}
     assert got == {"inbox/a.xml": ("inbox/b.xml", 3), "inbox/b.xml": ("inbox/b.xml", 3), "inbox/c.xml": ("inbox/b.xml", 3)}
+
+
+def test_quarantine_report(spark, feed_rows):
+    folder, _, (txns, reps, malformed) = feed_rows
+    bad_records = {t[0] for t in txns if "pharmaSalesTxn" in t[0] and (t[8] is None or t[9] is None)}
+    bad_records |= {r[0] for r in reps if r[3] is None or r[7] is None}
+    got = {r.path: r.reason for r in jobs.feed_quarantine_report(spark, folder).collect()}
+    assert set(got) == set(malformed) | bad_records
+    assert all(got[p] == "not well-formed XML" for p in malformed)
