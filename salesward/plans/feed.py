@@ -85,7 +85,11 @@ def invalid_records(transactions: DataFrame, rosters: DataFrame) -> DataFrame:
 
 
 def judge_feed(feed: DataFrame, folder: str = DROP_FOLDER) -> FeedBatch:
-    """Parse every picked file once and decide, per file, accept or quarantine."""
+    """Parse every picked file and decide, per file, accept or quarantine.
+
+    The judgement is made inside each file's row (see ``parse_documents``),
+    so accepting or rejecting a file needs no join.
+    """
     documents = parse_documents(list_feed_files(feed, folder))
     transactions = typed_transactions(transaction_elements(documents))
     rosters = roster_elements(documents)
@@ -93,12 +97,12 @@ def judge_feed(feed: DataFrame, folder: str = DROP_FOLDER) -> FeedBatch:
     malformed = documents.where(~F.col("well_formed")).select(
         "path", "received_at", F.lit("not well-formed XML").alias("reason")
     )
-    bad_records = invalid.groupBy("path").agg(F.count(F.lit(1)).alias("problems"))
-    with_records = documents.where(F.col("well_formed")).join(bad_records, "path").select(
-        "path", "received_at", F.concat(F.col("problems").cast("string"), F.lit(" invalid record field(s)")).alias("reason")
+    with_records = documents.where(F.col("well_formed") & ~F.col("accepted")).select(
+        "path", "received_at",
+        F.concat(F.col("problems").cast("string"), F.lit(" element(s) with a missing or unreadable number")).alias("reason"),
     )
     rejected = malformed.unionByName(with_records)
-    accepted = documents.where(F.col("well_formed")).join(bad_records, "path", "left_anti").select(
+    accepted = documents.where(F.col("accepted")).select(
         "path", "file_name", "received_at", "feeds_reps", "feeds_dimensions", "feeds_sales"
     )
     return FeedBatch(documents, transactions, rosters, invalid, malformed, rejected, accepted)
@@ -114,13 +118,11 @@ def parse_feed_rosters(batch: FeedBatch) -> DataFrame:
 
 def accepted_transactions(batch: FeedBatch) -> DataFrame:
     """Transaction rows of accepted files (all dimension-feeding files)."""
-    ok = batch.accepted.select("path")
-    return batch.transactions.join(ok, "path", "left_semi")
+    return batch.transactions.where(F.col("accepted"))
 
 
 def accepted_rosters(batch: FeedBatch) -> DataFrame:
-    ok = batch.accepted.select("path")
-    return batch.rosters.join(ok, "path", "left_semi")
+    return batch.rosters.where(F.col("accepted"))
 
 
 def ingest_feed_folder(batch: FeedBatch) -> DataFrame:

@@ -85,47 +85,86 @@ def list_feed_files(feed: DataFrame, folder: str = DROP_FOLDER) -> DataFrame:
     )
 
 
-def parse_documents(listed: DataFrame) -> DataFrame:
-    """Parse each picked body whole; ``well_formed`` is false for broken XML."""
-    doc = F.from_xml(F.col("body"), FEED_DOCUMENT, XML_OPTIONS)
-    parsed = listed.withColumn("_doc", doc)
-    return parsed.withColumn("well_formed", F.col(f"_doc.{CORRUPT_COLUMN}").isNull()).drop("body")
-
-
-def _first(arr) -> F.Column:
+def _first(arr: F.Column) -> F.Column:
     return F.get(arr, 0)
 
 
-def _first_in(structs: str, field: str) -> F.Column:
+def _first_of(structs: F.Column, field: str) -> F.Column:
     """Text of the first ``<structs>/<field>`` element in document order."""
-    lists = F.transform(F.col(structs), lambda s: F.coalesce(s[field], F.array().cast("array<string>")))
+    lists = F.transform(structs, lambda s: F.coalesce(s[field], F.array().cast("array<string>")))
     return F.get(F.flatten(lists), 0)
 
 
+def txn_fields(t: F.Column) -> dict[str, F.Column]:
+    """Delivered text of one <txn> element: first element at each path, NULL when absent."""
+    totals = F.flatten(F.transform(t["sale"], lambda s: F.coalesce(s["total"], F.array().cast(
+        "array<struct<_VALUE:string,_currency:string>>"))))
+    first_total = F.get(totals, 0)
+    return {
+        "raw_txn_id": t["_txnID"],
+        "raw_rep_id": t["_repID"],
+        "customer_name": _first(t["customer"]),
+        "country": _first(t["country"]),
+        "product_name": _first_of(t["sale"], "product"),
+        "raw_date": _first_of(t["sale"], "date"),
+        "raw_qty": _first_of(t["sale"], "qty"),
+        # An element with attributes but no text is present: its text is ''.
+        "raw_total": F.when(F.size(totals) > 0, F.coalesce(first_total["_VALUE"], F.lit(""))),
+        "currency": first_total["_currency"],
+    }
+
+
+def rep_fields(r: F.Column) -> dict[str, F.Column]:
+    """Delivered text of one <rep> element."""
+    return {
+        "rid": r["_rID"],
+        "first_name": _first_of(r["name"], "first"),
+        "last_name": _first_of(r["name"], "sur"),
+        "territory": _first(r["territory"]),
+        "raw_commission": _first(r["commission"]),
+    }
+
+
+def txn_is_invalid(t: F.Column) -> F.Column:
+    """A sales element whose quantity or total is missing or not a number."""
+    f = txn_fields(t)
+    return parse_quantity(f["raw_qty"]).isNull() | parse_money(f["raw_total"]).isNull()
+
+
+def rep_is_invalid(r: F.Column) -> F.Column:
+    """A roster element whose rID or commission is missing or not a number."""
+    f = rep_fields(r)
+    return parse_whole_number(strip_rep_prefix(f["rid"])).isNull() | parse_commission(f["raw_commission"]).isNull()
+
+
+def parse_documents(listed: DataFrame) -> DataFrame:
+    """Parse each picked body whole and judge the file in its own row.
+
+    ``well_formed`` is false for broken XML; ``problems`` counts the
+    elements with a missing or unreadable required number (sales elements
+    of sales files, rep elements of roster files); a file is ``accepted``
+    when it is well-formed without problems.  Each file is one row, so the
+    judgement needs no join or shuffle.
+    """
+    doc = F.from_xml(F.col("body"), FEED_DOCUMENT, XML_OPTIONS)
+    parsed = listed.withColumn("_doc", doc).drop("body")
+    parsed = parsed.withColumn("well_formed", F.col(f"_doc.{CORRUPT_COLUMN}").isNull())
+    bad_txns = F.size(F.filter(F.coalesce(F.col("_doc.txn"), F.array()), txn_is_invalid))
+    bad_reps = F.size(F.filter(F.coalesce(F.col("_doc.rep"), F.array()), rep_is_invalid))
+    problems = F.when(F.col("feeds_sales"), bad_txns).when(F.col("feeds_reps"), bad_reps).otherwise(F.lit(0))
+    parsed = parsed.withColumn("problems", F.when(F.col("well_formed"), problems))
+    return parsed.withColumn("accepted", F.col("well_formed") & (F.col("problems") == 0))
+
+
 def transaction_elements(documents: DataFrame) -> DataFrame:
     """One row per <txn> child of the root of well-formed dimension-feeding files."""
     rows = documents.where(F.col("well_formed") & F.col("feeds_dimensions")).select(
-        "path", "received_at", "feeds_sales", F.posexplode("_doc.txn").alias("_i", "t")
+        "path", "received_at", "feeds_sales", "accepted", F.posexplode("_doc.txn").alias("_i", "t")
     )
-    sale = F.col("t.sale")
-    totals = F.flatten(F.transform(sale, lambda s: F.coalesce(s["total"], F.array().cast(
-        "array<struct<_VALUE:string,_currency:string>>"))))
-    first_total = F.get(totals, 0)
+    fields = txn_fields(F.col("t"))
     return rows.select(
-        "path",
-        (F.col("_i") + 1).cast("bigint").alias("src_pos"),
-        "received_at",
-        "feeds_sales",
-        F.col("t._txnID").alias("raw_txn_id"),
-        F.col("t._repID").alias("raw_rep_id"),
-        _first(F.col("t.customer")).alias("customer_name"),
-        _first(F.col("t.country")).alias("country"),
-        _first_in("t.sale", "product").alias("product_name"),
-        _first_in("t.sale", "date").alias("raw_date"),
-        _first_in("t.sale", "qty").alias("raw_qty"),
-        # An element with attributes but no text is present: its text is ''.
-        F.when(F.size(totals) > 0, F.coalesce(first_total["_VALUE"], F.lit(""))).alias("raw_total"),
-        first_total["_currency"].alias("currency"),
+        "path", (F.col("_i") + 1).cast("bigint").alias("src_pos"), "received_at", "feeds_sales", "accepted",
+        *[c.alias(name) for name, c in fields.items()],
     )
 
 
@@ -136,6 +175,7 @@ def typed_transactions(elements: DataFrame) -> DataFrame:
         "src_pos",
         "received_at",
         "feeds_sales",
+        "accepted",
         parse_whole_number("raw_txn_id").alias("txn_id"),
         parse_whole_number("raw_rep_id").alias("rep_id"),
         "customer_name",
@@ -153,17 +193,19 @@ def typed_transactions(elements: DataFrame) -> DataFrame:
 def roster_elements(documents: DataFrame) -> DataFrame:
     """One typed row per <rep> child of the root of well-formed roster files."""
     rows = documents.where(F.col("well_formed") & F.col("feeds_reps")).select(
-        "path", "received_at", F.posexplode("_doc.rep").alias("_i", "r")
+        "path", "received_at", "accepted", F.posexplode("_doc.rep").alias("_i", "r")
     )
+    f = rep_fields(F.col("r"))
     return rows.select(
         "path",
         (F.col("_i") + 1).cast("bigint").alias("src_pos"),
         "received_at",
-        F.col("r._rID").alias("rid"),
-        parse_whole_number(strip_rep_prefix(F.col("r._rID"))).alias("rep_id"),
-        _first_in("r.name", "first").alias("first_name"),
-        _first_in("r.name", "sur").alias("last_name"),
-        _first(F.col("r.territory")).alias("territory"),
-        parse_commission(_first(F.col("r.commission"))).alias("commission"),
-        _first(F.col("r.commission")).alias("raw_commission"),
+        "accepted",
+        f["rid"].alias("rid"),
+        parse_whole_number(strip_rep_prefix(f["rid"])).alias("rep_id"),
+        f["first_name"].alias("first_name"),
+        f["last_name"].alias("last_name"),
+        f["territory"].alias("territory"),
+        parse_commission(f["raw_commission"]).alias("commission"),
+        f["raw_commission"].alias("raw_commission"),
     )
