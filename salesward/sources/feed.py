@@ -39,6 +39,26 @@ def read_feed_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/feed_files.parquet")
 
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def relative_to(path_col: F.Column, root: str) -> F.Column:
+    """The part of a file URI after ``root`` ('file:/a/drop/inbox/x.xml' -> 'inbox/x.xml')."""
+    base = root.split("://", 1)[-1]
+    base = base[len("file:"):] if base.startswith("file:") else base
+    base = "/" + base.strip("/") + "/"
+    return F.substring(path_col, F.instr(path_col, base) + len(base), 1 << 30)
+
+
+def as_feed_rows(files: DataFrame, root: str) -> DataFrame:
+    """Binary file rows as feed rows: (path relative to root, received_at, body)."""
+    return files.select(
+        relative_to(F.col("path"), root).alias("path"),
+        F.col("modificationTime").alias("received_at"),
+        F.decode(F.col("content"), "UTF-8").alias("body"),
+    )
+
+
 def read_drop_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read every file under ``root`` as (path, received_at, body).
 
@@ -46,18 +66,16 @@ def read_drop_folder(spark: SparkSession, root: str) -> DataFrame:
     modification time.  Listing is recursive so that the picking rules of
     ``list_feed_files`` decide what loads.
     """
-    base = root.rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _java_quote(base.split("://")[-1]), "")
-    return files.select(
-        rel.alias("path"),
-        F.col("modificationTime").alias("received_at"),
-        F.decode(F.col("content"), "UTF-8").alias("body"),
-    )
+    return as_feed_rows(files, root)
 
 
-def _java_quote(text: str) -> str:
-    return r"\Q" + text + r"\E"
+def stream_drop_folder(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame of files arriving anywhere under ``root``, as feed rows."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return as_feed_rows(reader.load(root), root)
 
 
 def list_feed_files(feed: DataFrame, folder: str = DROP_FOLDER) -> DataFrame:
