@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesward.operators.numbering import number_rows
+from salesward.schemas import STAGED_TRANSACTIONS
 from salesward.sources.feed import (
     DROP_FOLDER,
     list_feed_files,
@@ -36,6 +38,13 @@ INGESTED_COLUMNS = [
 ]
 
 
+def ingested_schema() -> T.StructType:
+    """Schema of the accepted sales rows of a feed ingest."""
+    return T.StructType([STAGED_TRANSACTIONS[c] if c in STAGED_TRANSACTIONS.fieldNames() else
+                         T.StructField(c, T.StringType() if c == "path" else T.TimestampType())
+                         for c in INGESTED_COLUMNS])
+
+
 def feed_file_listing(feed: DataFrame, folder: str = DROP_FOLDER) -> DataFrame:
     """Picked files in load order: rank by file name in binary order."""
     listed = list_feed_files(feed, folder).select("path", "file_name", "received_at")
