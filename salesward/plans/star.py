@@ -175,9 +175,11 @@ def sales_with_products(staged: DataFrame, products: DataFrame) -> DataFrame:
 
 def located_sales(staged: DataFrame, products: DataFrame, customers: DataFrame, start: int = 1) -> DataFrame:
     """Sales with ids plus the (src_file, src_pos) of their element."""
-    resolved = resolve_sales(sales_rows(staged), products, customers)
-    numbered = number_by_position(resolved, ["src_file"], "src_pos", "sale_id", start=start)
-    return numbered.select("src_file", "src_pos", *SALES_COLUMNS)
+    # Number first: the chunk sizes then come from a scan of (src_file,
+    # src_pos) alone, not from the parsed and resolved rows.
+    numbered = number_by_position(sales_rows(staged), ["src_file"], "src_pos", "sale_id", start=start)
+    resolved = resolve_sales(numbered, products, customers)
+    return resolved.select("src_file", "src_pos", *SALES_COLUMNS)
 
 
 def invalid_sales_rows(staged: DataFrame) -> DataFrame:

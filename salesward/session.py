@@ -23,6 +23,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
+    # Locally, small shuffles still carry CPU-bound parsing: keep them spread
+    # over the cores instead of coalescing them into one task.
+    builder = builder.config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -25,9 +25,23 @@ ROSTER_MARKER = "pharmaReps"
 SALES_MARKER = "pharmaSalesTxn"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A Parquet file is split by row groups, so a small table with few of them
+    arrives in one or two partitions and its parsing would leave most cores
+    idle.  Such a scan is redistributed round-robin; a large input already
+    has many more partitions than cores and is left as it is (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def read_rep_records(spark: SparkSession, folder: str) -> DataFrame:
