@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesward.operators.quality import Check, assert_loadable
 from salesward.plans import audits, facts, feed, reports, star
+from salesward.plans import refresh as refresh_plans
 from salesward.sources.feed import read_feed_table
 from salesward.sources.records import read_rep_records, read_txn_records, stage_transactions
 
@@ -22,14 +23,6 @@ def star_schema(spark: SparkSession, folder: str) -> star.StarSchema:
     return star.plan_star_schema(read_rep_records(spark, folder), read_txn_records(spark, folder))
 
 
-def load_checks(schema: star.StarSchema) -> list[Check]:
-    return [
-        Check("invalid roster rows", star.invalid_roster_rows(schema.rosters)),
-        Check("rep key violations", star.rep_key_violations(schema.rosters)),
-        Check("invalid sales rows", star.invalid_sales_rows(schema.staged)),
-    ]
-
-
 def product_facts_of(spark: SparkSession, folder: str) -> DataFrame:
     """Product facts of the star schema the records load into."""
     txn = read_txn_records(spark, folder)
@@ -88,7 +81,7 @@ def duplicate_customer_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     schema = star_schema(spark, folder)
-    assert_loadable(load_checks(schema))
+    assert_loadable(refresh_plans.load_checks(schema))
     return schema.sales
 
 

@@ -8,7 +8,7 @@ keeps the text itself untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesward.functions import (
@@ -52,12 +52,14 @@ def read_txn_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "txn_records")
 
 
-def is_roster_file(name_col) -> F.Column:
-    return F.col(name_col).contains(ROSTER_MARKER) if isinstance(name_col, str) else name_col.contains(ROSTER_MARKER)
+def is_roster_file(name: Column | str) -> Column:
+    """Roster files feed the reps dimension (matched on the name, case-sensitive)."""
+    return (F.col(name) if isinstance(name, str) else name).contains(ROSTER_MARKER)
 
 
-def is_sales_file(name_col) -> F.Column:
-    return F.col(name_col).contains(SALES_MARKER) if isinstance(name_col, str) else name_col.contains(SALES_MARKER)
+def is_sales_file(name: Column | str) -> Column:
+    """Sales files feed the sales table."""
+    return (F.col(name) if isinstance(name, str) else name).contains(SALES_MARKER)
 
 
 def stage_transactions(txn_records: DataFrame) -> DataFrame:
