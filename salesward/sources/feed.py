@@ -26,6 +26,15 @@ from salesward.schemas import CORRUPT_COLUMN, FEED_DOCUMENT
 from salesward.sources.records import ROSTER_MARKER, SALES_MARKER
 
 DROP_FOLDER = "inbox"
+# The XML parser stops reading at the end of the root element, so text after
+# it goes unnoticed.  In a well-formed document only the declaration,
+# comments, processing instructions and a DOCTYPE precede the root, and only
+# white space, comments and processing instructions follow it.
+ROOT_THEN_MISC_ONLY = (
+    r"(?s)^\uFEFF?\s*(?:(?:<\?(?:(?!\?>).)*\?>|<!--(?:(?!--).)*-->|<!DOCTYPE[^>]*>)\s*)*"
+    r"<([^\s/>!?]+)[^>]*?(?:/>|>.*</\1\s*>)"
+    r"(?:\s|<!--(?:(?!--).)*-->|<\?(?:(?!\?>).)*\?>)*$"
+)
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
@@ -165,8 +174,10 @@ def parse_documents(listed: DataFrame) -> DataFrame:
     judgement needs no join or shuffle.
     """
     doc = F.from_xml(F.col("body"), FEED_DOCUMENT, XML_OPTIONS)
-    parsed = listed.withColumn("_doc", doc).drop("body")
-    parsed = parsed.withColumn("well_formed", F.col(f"_doc.{CORRUPT_COLUMN}").isNull())
+    parsed = listed.withColumn("_doc", doc)
+    parsed = parsed.withColumn(
+        "well_formed", F.col(f"_doc.{CORRUPT_COLUMN}").isNull() & F.col("body").rlike(ROOT_THEN_MISC_ONLY)
+    ).drop("body")
     bad_txns = F.size(F.filter(F.coalesce(F.col("_doc.txn"), F.array()), txn_is_invalid))
     bad_reps = F.size(F.filter(F.coalesce(F.col("_doc.rep"), F.array()), rep_is_invalid))
     problems = F.when(F.col("feeds_sales"), bad_txns).when(F.col("feeds_reps"), bad_reps).otherwise(F.lit(0))

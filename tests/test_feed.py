@@ -191,3 +191,19 @@ def test_quarantine_report(spark, feed_rows):
     got = {r.path: r.reason for r in jobs.feed_quarantine_report(spark, folder).collect()}
     assert set(got) == set(malformed) | bad_records
     assert all(got[p] == "not well-formed XML" for p in malformed)
+
+
+def test_content_after_the_root_is_not_well_formed(spark):
+    bodies = {
+        "inbox/ok.xml": '<?xml version="1.0"?>\n<txns>\n <txn txnID="1"/>\n</txns>\n<!-- end -->\n',
+        "inbox/empty-root.xml": "<txns/>",
+        "inbox/trailing-tag.xml": '<txns><txn txnID="1"/></txns><junk>',
+        "inbox/trailing-text.xml": "<txns><txn/></txns>garbage",
+        "inbox/two-roots.xml": "<txns></txns><other/>",
+        "inbox/nested-same-name.xml": "<txns><txns></txns></txns>",
+        "inbox/Ärger.xml": "<Bücher><txn/></Bücher>",
+    }
+    df = spark.createDataFrame([(p, dt.datetime(2025, 1, 1), b) for p, b in bodies.items()],
+                               "path string, received_at timestamp, body string")
+    bad = {r.path for r in feed.judge_feed(df).malformed.collect()}
+    assert bad == {"inbox/trailing-tag.xml", "inbox/trailing-text.xml", "inbox/two-roots.xml"}
