@@ -43,7 +43,7 @@ def fact_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
 
 
 def feed_batch(spark: SparkSession, folder: str) -> feed.FeedBatch:
-    return feed.judge_feed(read_feed_table(spark, folder))
+    return feed.screen_feed(read_feed_table(spark, folder))
 
 
 # ---------------------------------------------------------------- staging and dimensions

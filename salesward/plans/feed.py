@@ -1,6 +1,6 @@
 """Batch ingestion of a drop folder of XML feed files.
 
-Each picked file is judged alone, as each file commits on its own: it is
+Each picked file is screened alone, as each file commits on its own: it is
 quarantined whole when it is not well-formed or any of its records has a
 missing or unreadable required number, and accepted whole otherwise.
 Nothing is deduplicated: repeated elements and resent files load in full.
@@ -59,7 +59,7 @@ def route_feed_files(feed: DataFrame, folder: str = DROP_FOLDER) -> DataFrame:
 
 @dataclass
 class FeedBatch:
-    """Parsed and judged feed files (all lazy)."""
+    """Parsed and screened feed files (all lazy)."""
 
     documents: DataFrame
     transactions: DataFrame
@@ -93,10 +93,10 @@ def invalid_records(transactions: DataFrame, rosters: DataFrame) -> DataFrame:
     return both.select("path", "src_pos", "p.field", "p.raw_value")
 
 
-def judge_feed(feed: DataFrame, folder: str = DROP_FOLDER) -> FeedBatch:
+def screen_feed(feed: DataFrame, folder: str = DROP_FOLDER) -> FeedBatch:
     """Parse every picked file and decide, per file, accept or quarantine.
 
-    The judgement is made inside each file's row (see ``parse_documents``),
+    The screening is made inside each file's row (see ``parse_documents``),
     so accepting or rejecting a file needs no join.
     """
     documents = parse_documents(list_feed_files(feed, folder))

@@ -133,7 +133,7 @@ def warehouse_refresh(warehouse: Warehouse, rep_records: DataFrame, txn_records:
                       feed_files: DataFrame) -> RefreshResult:
     """The whole refresh: ingest feed files, load the star schema, append the
     accepted feed files, rebuild the facts and produce the reports."""
-    batch = feed.judge_feed(feed_files)
+    batch = feed.screen_feed(feed_files)
     batch.documents.persist()
     try:
         publish_feed_results(warehouse, batch)

@@ -165,13 +165,13 @@ def rep_is_invalid(r: F.Column) -> F.Column:
 
 
 def parse_documents(listed: DataFrame) -> DataFrame:
-    """Parse each picked body whole and judge the file in its own row.
+    """Parse each picked body whole and screen the file in its own row.
 
     ``well_formed`` is false for broken XML; ``problems`` counts the
     elements with a missing or unreadable required number (sales elements
     of sales files, rep elements of roster files); a file is ``accepted``
     when it is well-formed without problems.  Each file is one row, so the
-    judgement needs no join or shuffle.
+    screening needs no join or shuffle.
     """
     doc = F.from_xml(F.col("body"), FEED_DOCUMENT, XML_OPTIONS)
     parsed = listed.withColumn("_doc", doc)

@@ -160,8 +160,8 @@ def test_listing_and_routing_ignore_subfolders_and_other_files(spark):
     assert routes["inbox/b.xml"] == (False, True, False)
     assert routes["inbox/pharmaSalesTxn-3.xml"] == (False, True, True)
     # an empty body is not well-formed; a root without records is
-    judged = feed.judge_feed(df)
-    assert [r.path for r in judged.malformed.collect()] == ["inbox/pharmaSalesTxn-3.xml"]
+    screened = feed.screen_feed(df)
+    assert [r.path for r in screened.malformed.collect()] == ["inbox/pharmaSalesTxn-3.xml"]
 
 
 def test_late_sales(spark):
@@ -171,7 +171,7 @@ def test_late_sales(spark):
             ("inbox/pharmaSalesTxn-2.xml", dt.datetime(2025, 1, 2), body.format("1/1/2025")),
             ("inbox/pharmaSalesTxn-3.xml", dt.datetime(2025, 4, 1), body.format("2/1/2024"))]
     df = spark.createDataFrame(rows, "path string, received_at timestamp, body string")
-    late = feed.late_feed_sales(feed.ingest_feed_folder(feed.judge_feed(df)), "UTC")
+    late = feed.late_feed_sales(feed.ingest_feed_folder(feed.screen_feed(df)), "UTC")
     assert {r.path: r.quarters_late for r in late.collect()} == {
         "inbox/pharmaSalesTxn-1.xml": 1, "inbox/pharmaSalesTxn-3.xml": 5}
 
@@ -205,5 +205,5 @@ def test_content_after_the_root_is_not_well_formed(spark):
     }
     df = spark.createDataFrame([(p, dt.datetime(2025, 1, 1), b) for p, b in bodies.items()],
                                "path string, received_at timestamp, body string")
-    bad = {r.path for r in feed.judge_feed(df).malformed.collect()}
+    bad = {r.path for r in feed.screen_feed(df).malformed.collect()}
     assert bad == {"inbox/trailing-tag.xml", "inbox/trailing-text.xml", "inbox/two-roots.xml"}

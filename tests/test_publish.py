@@ -39,7 +39,7 @@ def test_rerun_is_identical_and_appends_apply_once(spark, data_root, scratch):
     for name in refresh.STAR_TABLES:
         assert rows_of_spark(first.table(name)) == rows_of_spark(second.table(name))
 
-    batch = feed.judge_feed(read_feed_table(spark, folder))
+    batch = feed.screen_feed(read_feed_table(spark, folder))
     before = first.table("sales").count()
     refresh.append_feed_files(first, batch)
     grown = first.table("sales")

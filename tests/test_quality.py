@@ -1,4 +1,4 @@
-"""Key and reference checks report violations without rejecting rows by themselves."""
+"""Key and foreign-key checks report violations without rejecting rows by themselves."""
 
 import pytest
 
