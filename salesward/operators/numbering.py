@@ -3,30 +3,25 @@
 A surrogate key in load order is the rank of a row in a total order such as
 (src_file, src_pos).  ``row_number()`` over an unpartitioned window would
 push every row through one task, and a window per file would put a whole
-file -- which may hold a large share of all rows -- into one task.  Instead
-this operator does what ``zipWithIndex`` does, on DataFrames:
-
-1. range-partition the rows on the order columns into a fixed number of
-   partitions (range bounds come from a sample, so a hot file is split
-   across several partitions) and sort within each partition;
-2. ``monotonically_increasing_id`` then encodes (partition index, position
-   in partition) -- both follow the global order;
-3. count rows per partition (one tiny row per partition), turn the counts
-   into offsets, and broadcast them: the offsets table has exactly one row
-   per partition, so its size is bounded by the partition count, not by the
-   data.
-
-The numbering depends only on the order columns, never on the partition
-count or the run.
-
-The counts and the ids must see the very same partitioning.  Range bounds
-come from a sample of the input, and when the input comes out of a shuffle
-its order inside a partition -- and so the sample -- differs between two
-evaluations.  The partitioned rows are therefore persisted once and both
-reads use that one materialisation; a lost block is recomputed through the
-same exchange, whose bounds are fixed once drawn, and the sort on a total
-order puts every row back at the same position.  The fixed partition count
-keeps adaptive execution from coalescing the range exchange.
+file -- which may hold a large share of all rows -- into one task.  Instead:
+
+* ``prefix_sums`` range-partitions rows on the order columns into a fixed
+  number of partitions (range bounds come from a sample, so a hot key range
+  is split), takes a running sum inside each partition, and adds each
+  partition's offset -- the totals of the partitions before it, one row per
+  partition, broadcast with a size bounded by the partition count;
+* ``number_rows`` is the running count of that scheme;
+* ``number_by_position`` serves rows located by a group and an integer
+  position (a file and the element's place in it): positions are cut into
+  bounded chunks, only the one-row-per-chunk size table goes through
+  ``prefix_sums``, and rows are ranked inside their chunk.
+
+The range-partitioned rows are persisted once so that the totals and the
+running sums read the very same partitioning (range bounds drawn from a
+sample of shuffled input could differ between two evaluations); a lost block
+is recomputed through the same exchange, whose bounds are fixed once drawn.
+The fixed partition count keeps adaptive execution from coalescing it.
+Numbers depend only on the order columns, never on partitioning or run.
 """
 
 from __future__ import annotations
@@ -35,8 +30,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
-
 
 def _partition_count(df: DataFrame, requested: int | None) -> int:
     if requested:
@@ -55,29 +48,11 @@ def number_rows(
     """Add ``id_col`` = start, start+1, ... following ``order_cols``, without gaps.
 
     ``order_cols`` must order the rows totally (ties get arbitrary but
-    distinct numbers).  NULLs sort first.  The result keeps every input
-    column and adds the id; rows are range-partitioned on the order.
+    distinct numbers).  NULLs sort first.
     """
-    n = _partition_count(df, num_partitions)
-    ranged = (
-        df.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_row_mid", F.monotonically_increasing_id())
-        .withColumn("_row_part", F.shiftright("_row_mid", _PART_BITS))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    sizes = ranged.groupBy("_row_part").agg(F.count(F.lit(1)).alias("_row_size"))
-    before = Window.orderBy("_row_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: a single-task window here is bounded by n.
-    offsets = sizes.select(
-        "_row_part",
-        F.coalesce(F.sum("_row_size").over(before), F.lit(0)).alias("_row_offset"),
-    )
-    local = F.col("_row_mid").bitwiseAND(F.lit((1 << _PART_BITS) - 1))
-    return (
-        ranged.join(F.broadcast(offsets), "_row_part")
-        .withColumn(id_col, (F.col("_row_offset") + local + F.lit(start)).cast("bigint"))
-        .drop("_row_mid", "_row_part", "_row_offset")
+    counted = prefix_sums(df.withColumn("_row_one", F.lit(1)), order_cols, "_row_one", "_row_before", num_partitions)
+    return counted.withColumn(id_col, (F.col("_row_before") + F.lit(start)).cast("bigint")).drop(
+        "_row_one", "_row_before"
     )
 
 
@@ -112,9 +87,10 @@ def prefix_sums(df: DataFrame, order_cols: list[str], weight_col: str, out_col:
                 num_partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = sum of ``weight_col`` over all rows before this one in ``order_cols``.
 
-    Same scheme as ``number_rows`` (range partitions, per-partition totals
-    broadcast as offsets); the running sum inside a partition is a window
-    over that partition's rows only.  Meant for one-row-per-chunk tables.
+    Rows are range-partitioned on the order and persisted; the running sum
+    inside a partition is a window over that partition alone, and each
+    partition's offset comes from the per-partition totals (one row per
+    partition, broadcast).  See the module docstring.
     """
     n = _partition_count(df, num_partitions)
     ranged = (
