@@ -28,8 +28,13 @@ def product_facts_of(spark: SparkSession, folder: str) -> DataFrame:
     txn = read_txn_records(spark, folder)
     products = star.products_from_pairs(star.numbered_product_pairs(txn))
     reps = star.build_reps(star.roster_listings(read_rep_records(spark, folder)))
-    sales = star.sales_with_products(stage_transactions(txn), products)
-    return facts.build_product_facts(sales, products, reps)
+    return facts.product_facts_from_names(star.sales_rows(stage_transactions(txn)), products, reps)
+
+
+def product_name_facts_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Product facts by name, for reports that show no product id."""
+    reps = star.build_reps(star.roster_listings(read_rep_records(spark, folder)))
+    return facts.product_name_facts(star.sales_rows(stage_transactions(read_txn_records(spark, folder))), reps)
 
 
 def rep_facts_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,10 +43,6 @@ def rep_facts_of(spark: SparkSession, folder: str) -> DataFrame:
     return facts.build_rep_facts(star.sales_rows(stage_transactions(read_txn_records(spark, folder))), reps)
 
 
-def fact_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return product_facts_of(spark, folder), rep_facts_of(spark, folder)
-
-
 def feed_batch(spark: SparkSession, folder: str) -> feed.FeedBatch:
     return feed.screen_feed(read_feed_table(spark, folder))
 
@@ -108,11 +109,11 @@ def rep_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_sales_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_sales_by_quarter(product_facts_of(spark, folder))
+    return reports.product_sales_by_quarter(product_name_facts_of(spark, folder))
 
 
 def product_units_by_territory(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_units_by_territory(product_facts_of(spark, folder))
+    return reports.product_units_by_territory(product_name_facts_of(spark, folder))
 
 
 def rep_average_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,11 +137,11 @@ def series_rep_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_product_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.series_product_quarter(product_facts_of(spark, folder))
+    return reports.series_product_quarter(product_name_facts_of(spark, folder))
 
 
 def series_product_territory(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.series_product_territory(product_facts_of(spark, folder))
+    return reports.series_product_territory(product_name_facts_of(spark, folder))
 
 
 def series_rep_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,8 +149,7 @@ def series_rep_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, folder: str) -> DataFrame:
-    product_facts, rep_facts = fact_tables(spark, folder)
-    return reports.report_sizes(reports.run_reports(product_facts, rep_facts))
+    return reports.report_sizes(reports.run_reports(product_name_facts_of(spark, folder), rep_facts_of(spark, folder)))
 
 
 # ---------------------------------------------------------------- audits
@@ -165,7 +165,7 @@ def invalid_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_fact_totals(spark: SparkSession, folder: str) -> DataFrame:
     sales = star.sales_rows(stage_transactions(read_txn_records(spark, folder)))
-    return audits.reconcile_fact_totals(sales, product_facts_of(spark, folder), rep_facts_of(spark, folder))
+    return audits.reconcile_fact_totals(sales, product_name_facts_of(spark, folder), rep_facts_of(spark, folder))
 
 
 def sales_by_currency(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,3 +65,38 @@ def build_rep_facts(sales: DataFrame, reps: DataFrame) -> DataFrame:
         "quarter",
         F.col("sale_year").cast("int").alias("sale_year"),
     )
+
+
+def product_name_facts(sales: DataFrame, reps: DataFrame) -> DataFrame:
+    """Product facts keyed by product name, from sales that carry the name.
+
+    The products dimension holds every non-null product name of every
+    non-roster file, so grouping by name gives the same groups as grouping
+    by product id -- without waiting for the id numbering.  Reports that
+    show names only read this.
+    """
+    partial = (
+        with_period(sales.where(F.col("product_name").isNotNull() & F.col("rep_id").isNotNull()))
+        .groupBy("rep_id", "product_name", "sale_year", "quarter")
+        .agg(F.sum("total_amount").alias("amount"), F.sum("quantity").alias("units"))
+    )
+    joined = partial.join(reps.select("rep_id", "territory"), "rep_id")
+    facts = joined.groupBy("product_name", "sale_year", "quarter", "territory").agg(
+        F.sum("amount").cast("decimal(28,2)").alias("total_amount_sold"),
+        F.sum("units").cast("bigint").alias("total_units_sold_per_region"),
+    )
+    return facts.withColumn("sale_year", F.col("sale_year").cast("int"))
+
+
+def product_facts_from_names(sales: DataFrame, products: DataFrame, reps: DataFrame) -> DataFrame:
+    """The product fact table, ids attached after aggregating by name.
+
+    The join to the products dimension meets one row per fact group
+    instead of one per sale.
+    """
+    named = product_name_facts(sales, reps).join(products, "product_name")
+    return named.select(
+        "product_id", "product_name", "total_amount_sold", "quarter", "sale_year",
+        "total_units_sold_per_region", "territory",
+    )
+
