@@ -16,6 +16,7 @@ from salesward.operators.dedup import first_seen
 from salesward.operators.quality import Check, assert_loadable
 from salesward.plans import facts, feed, reports, star
 from salesward.plans.append import IdState, append_feed, id_state_of
+from salesward.schemas import PUBLISHED, conform
 from salesward.sinks.publish import Warehouse
 
 STAR_TABLES = ("products", "reps", "customers", "sales")
@@ -42,10 +43,10 @@ def load_star_schema(warehouse: Warehouse, rep_records: DataFrame, txn_records:
     state = id_state_of(star.first_seen_product_pairs(txn_records), star.customer_mention_rows(txn_records),
                         star.sales_rows(schema.staged))
     return warehouse.publish({
-        "products": schema.products,
-        "reps": schema.reps,
-        "customers": schema.customers,
-        "sales": schema.sales,
+        "products": conform(schema.products, PUBLISHED["products"]),
+        "reps": conform(schema.reps, PUBLISHED["reps"]),
+        "customers": conform(schema.customers, PUBLISHED["customers"]),
+        "sales": conform(schema.sales, PUBLISHED["sales"]),
         "id_state": _state_frame(warehouse.spark, state),
         "applied_files": warehouse.spark.createDataFrame([], "path string, received_at timestamp"),
     })
@@ -87,10 +88,10 @@ def append_feed_files(warehouse: Warehouse, batch: feed.FeedBatch) -> dict[str,
                 state.product_number + new_pairs, state.customer_number + new_mentions, state.sale_id + new_sales)),
         },
         appends={
-            "products": appended.products,
-            "customers": appended.customers,
-            "reps": new_reps,
-            "sales": appended.sales,
+            "products": conform(appended.products, PUBLISHED["products"]),
+            "customers": conform(appended.customers, PUBLISHED["customers"]),
+            "reps": conform(new_reps, PUBLISHED["reps"]),
+            "sales": conform(appended.sales, PUBLISHED["sales"]),
             "applied_files": files.select("path", "received_at"),
         },
     )
@@ -101,8 +102,8 @@ def refresh_fact_tables(warehouse: Warehouse) -> dict[str, str]:
     sales, products, reps = warehouse.table("sales"), warehouse.table("products"), warehouse.table("reps")
     return warehouse.publish(
         {
-            "product_facts": facts.build_product_facts(sales, products, reps),
-            "rep_facts": facts.build_rep_facts(sales, reps),
+            "product_facts": conform(facts.build_product_facts(sales, products, reps), PUBLISHED["product_facts"]),
+            "rep_facts": conform(facts.build_rep_facts(sales, reps), PUBLISHED["rep_facts"]),
         },
         partition_by=FACT_PARTITIONS,
     )

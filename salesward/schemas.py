@@ -107,3 +107,23 @@ FEED_DOCUMENT = T.StructType([
     T.StructField("rep", _arr(REP_ELEMENT)),
     T.StructField(CORRUPT_COLUMN, S),
 ])
+
+PUBLISHED = {
+    "products": PRODUCTS,
+    "reps": REPS,
+    "customers": CUSTOMERS,
+    "sales": SALES,
+    "product_facts": PRODUCT_FACTS,
+    "rep_facts": REP_FACTS,
+}
+
+
+def conform(df, schema: T.StructType):
+    """Select ``schema``'s columns in its order, cast to its types.
+
+    Publishing goes through this so a table's layout never drifts with the
+    plan that produced it; a missing column fails before anything is written.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

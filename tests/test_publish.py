@@ -55,3 +55,18 @@ def test_rerun_is_identical_and_appends_apply_once(spark, data_root, scratch):
     assert rows_of_spark(first.table("rep_facts")) == rows_of_spark(expected)
     years = {r.sale_year for r in first.table("product_facts").select("sale_year").distinct().collect()}
     assert 0 in years or len(years) > 1
+
+
+def test_published_tables_keep_their_declared_layout(spark, small, scratch):
+    from salesward.schemas import PUBLISHED
+
+    wh = Warehouse(spark, scratch)
+    refresh.load_star_schema(wh, read_rep_records(spark, small), read_txn_records(spark, small))
+    refresh.refresh_fact_tables(wh)
+    for name, schema in PUBLISHED.items():
+        got = wh.table(name).schema
+        if name.endswith("facts"):  # the partition column is read back last
+            assert sorted(f.name for f in got.fields) == sorted(f.name for f in schema.fields)
+            assert {f.name: f.dataType for f in got.fields} == {f.name: f.dataType for f in schema.fields}
+        else:
+            assert [(f.name, f.dataType) for f in got.fields] == [(f.name, f.dataType) for f in schema.fields]
