@@ -68,7 +68,8 @@ def main(argv: list[str] | None = None) -> int:
             refresh.load_star_schema(wh, reps, txns)
         else:
             feed_rows = read_drop_folder(spark, args.drop_folder) if args.drop_folder else read_feed_table(spark, args.tables)
-            refresh.warehouse_refresh(wh, reps, txns, feed_rows)
+            for step in refresh.warehouse_refresh(wh, reps, txns, feed_rows).steps:
+                print(" | ".join(step))
         refresh.published_sizes(wh).show(100, False)
     elif args.command == "facts":
         wh = Warehouse(spark, args.warehouse)

@@ -310,23 +310,48 @@ def _fresh_warehouse(spark: SparkSession, label: str):
 
 
 def refresh_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the star schema into a fresh warehouse, rebuild both facts, list them."""
+    """Load the star schema into a fresh warehouse and rebuild both facts.
+
+    One row per step and per published table; a rejected load is reported
+    as such and the facts are not rebuilt.
+    """
+    from salesward.operators.quality import LoadRejected
     from salesward.plans import refresh
 
     warehouse = _fresh_warehouse(spark, "warehouse")
-    refresh.load_star_schema(warehouse, read_rep_records(spark, folder), read_txn_records(spark, folder))
+    try:
+        refresh.load_star_schema(warehouse, read_rep_records(spark, folder), read_txn_records(spark, folder))
+    except LoadRejected as rejected:
+        detail = "; ".join(f"{name}: {count} row(s)" for name, (count, _) in rejected.problems.items())
+        return spark.createDataFrame(
+            [("load star schema", "rejected", detail), ("rebuild facts", "skipped", "no star schema was published")],
+            "step string, status string, detail string",
+        )
     refresh.refresh_fact_tables(warehouse)
-    return refresh.published_sizes(warehouse)
+    return _step_report(spark, warehouse, [("load star schema", "published", "products, reps, customers, sales"),
+                                           ("rebuild facts", "published", "product_facts, rep_facts")])
+
+
+def _step_report(spark: SparkSession, warehouse, steps: list[tuple[str, str, str]]) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from salesward.plans import refresh
+
+    done = spark.createDataFrame(steps, "step string, status string, detail string")
+    sizes = refresh.published_sizes(warehouse).select(
+        F.concat(F.lit("table "), "table").alias("step"), F.lit("current").alias("status"),
+        F.concat(F.col("rows").cast("string"), F.lit(" row(s)")).alias("detail"))
+    return done.unionByName(sizes)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole refresh into a fresh warehouse; list its tables and sizes."""
+    """Run the whole refresh into a fresh warehouse; one row per step and per published table."""
     from salesward.plans import refresh
 
     warehouse = _fresh_warehouse(spark, "warehouse")
-    refresh.warehouse_refresh(warehouse, read_rep_records(spark, folder), read_txn_records(spark, folder),
-                              read_feed_table(spark, folder))
-    return refresh.published_sizes(warehouse)
+    result = refresh.warehouse_refresh(warehouse, read_rep_records(spark, folder), read_txn_records(spark, folder),
+                                       read_feed_table(spark, folder))
+    return _step_report(spark, warehouse, result.steps)
 
 
 def feed_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesward.operators.dedup import first_seen
-from salesward.operators.quality import Check, assert_loadable
+from salesward.operators.quality import Check, LoadRejected, assert_loadable
 from salesward.plans import facts, feed, reports, star
 from salesward.plans.append import IdState, append_feed, id_state_of
 from salesward.schemas import PUBLISHED, conform
@@ -126,25 +126,46 @@ def publish_reports(warehouse: Warehouse) -> dict[str, str]:
 
 @dataclass
 class RefreshResult:
+    """The warehouse after a refresh and what each step did: (step, status, detail)."""
+
     warehouse: Warehouse
-    tables: dict[str, str]
+    steps: list[tuple[str, str, str]]
 
 
 def warehouse_refresh(warehouse: Warehouse, rep_records: DataFrame, txn_records: DataFrame,
                       feed_files: DataFrame) -> RefreshResult:
     """The whole refresh: ingest feed files, load the star schema, append the
-    accepted feed files, rebuild the facts and produce the reports."""
+    accepted feed files, rebuild the facts and produce the reports.
+
+    A rejected star load publishes nothing and stops the later steps; the
+    tables published before stay current.  The rejection is reported as the
+    load step's outcome rather than raised, so the feed results (and the
+    quarantine that explains bad files) are still published.
+    """
+    steps: list[tuple[str, str, str]] = []
     batch = feed.screen_feed(feed_files)
     batch.documents.persist()
     try:
         publish_feed_results(warehouse, batch)
-        load_star_schema(warehouse, rep_records, txn_records)
+        steps.append(("ingest feed files", "published", "feed_sales, feed_reps, feed_quarantine"))
+        try:
+            load_star_schema(warehouse, rep_records, txn_records)
+        except LoadRejected as rejected:
+            detail = "; ".join(f"{name}: {count} row(s)" for name, (count, _) in rejected.problems.items())
+            steps.append(("load star schema", "rejected", detail))
+            for later in ("append feed files", "rebuild facts", "produce reports"):
+                steps.append((later, "skipped", "the star load was rejected; earlier tables stay current"))
+            return RefreshResult(warehouse, steps)
+        steps.append(("load star schema", "published", "products, reps, customers, sales"))
         append_feed_files(warehouse, batch)
+        steps.append(("append feed files", "published", "accepted feed files appended once"))
     finally:
         batch.documents.unpersist()
     refresh_fact_tables(warehouse)
+    steps.append(("rebuild facts", "published", "product_facts, rep_facts"))
     publish_reports(warehouse)
-    return RefreshResult(warehouse, warehouse.current_tables())
+    steps.append(("produce reports", "published", "four reports and their chart series"))
+    return RefreshResult(warehouse, steps)
 
 
 def published_sizes(warehouse: Warehouse) -> DataFrame:

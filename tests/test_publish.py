@@ -70,3 +70,14 @@ def test_published_tables_keep_their_declared_layout(spark, small, scratch):
             assert {f.name: f.dataType for f in got.fields} == {f.name: f.dataType for f in schema.fields}
         else:
             assert [(f.name, f.dataType) for f in got.fields] == [(f.name, f.dataType) for f in schema.fields]
+
+
+def test_refresh_reports_a_rejected_load_and_keeps_the_feed_results(spark, data_root, scratch):
+    odd = f"{data_root}/odd"
+    wh = Warehouse(spark, scratch)
+    result = refresh.warehouse_refresh(wh, read_rep_records(spark, odd), read_txn_records(spark, odd),
+                                       read_feed_table(spark, odd))
+    status = {step: state for step, state, _ in result.steps}
+    assert status["load star schema"] == "rejected"
+    assert status["rebuild facts"] == "skipped"
+    assert wh.has_table("feed_sales") and not wh.has_table("sales")
