@@ -245,9 +245,7 @@ def append_feed_sales(spark: SparkSession, folder: str) -> DataFrame:
     from salesward.plans.append import append_feed, id_state_of
 
     schema = star_schema(spark, folder)
-    pairs = star.first_seen_product_pairs(read_txn_records(spark, folder))
-    mentions = star.customer_mention_rows(read_txn_records(spark, folder))
-    state = id_state_of(pairs, mentions, star.sales_rows(schema.staged))
+    state = id_state_of(read_txn_records(spark, folder))
     batch = feed_batch(spark, folder)
     appended = append_feed(
         schema.products, schema.customers, state, batch.accepted,

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from salesward.operators.dedup import first_seen, lowest_ids
 from salesward.operators.numbering import number_by_position
-from salesward.plans.star import SALES_COLUMNS, REP_COLUMNS
+from salesward.plans.star import REP_COLUMNS, SALES_COLUMNS
+from salesward.sources.records import ROSTER_MARKER, SALES_MARKER
 
 
 @dataclass
@@ -95,14 +96,19 @@ def append_feed(
     )
 
 
-def id_state_of(product_pairs: DataFrame, customer_mentions: DataFrame, sales: DataFrame) -> IdState:
-    """The largest numbers given so far.
+def id_state_of(txn_records: DataFrame) -> IdState:
+    """The largest numbers a load of ``txn_records`` gives, in one aggregation.
 
-    Numbers run 1..n without gaps, so each is a row count: of the
-    numbered product pairs, of the numbered mentions and of the sales.
+    Numbers run 1..n without gaps, so each is a count: of distinct (file,
+    product name) pairs and of (customer, country) mentions in non-roster
+    files, and of elements of sales files.
     """
-    return IdState(
-        product_number=product_pairs.count(),
-        customer_number=customer_mentions.count(),
-        sale_id=sales.count(),
-    )
+    dims = ~F.col("src_file").contains(ROSTER_MARKER)
+    pair = F.when(dims & F.col("sale.product").isNotNull(), F.struct("src_file", F.col("sale.product")))
+    mention = dims & F.col("customer").isNotNull() & F.col("country").isNotNull()
+    row = txn_records.agg(
+        F.count_distinct(pair).alias("pairs"),
+        F.count(F.when(mention, 1)).alias("mentions"),
+        F.count(F.when(F.col("src_file").contains(SALES_MARKER), 1)).alias("sales"),
+    ).first()
+    return IdState(product_number=int(row.pairs), customer_number=int(row.mentions), sale_id=int(row.sales))

@@ -40,8 +40,7 @@ def load_star_schema(warehouse: Warehouse, rep_records: DataFrame, txn_records:
     """
     schema = star.plan_star_schema(rep_records, txn_records)
     assert_loadable(load_checks(schema))
-    state = id_state_of(star.first_seen_product_pairs(txn_records), star.customer_mention_rows(txn_records),
-                        star.sales_rows(schema.staged))
+    state = id_state_of(txn_records)
     return warehouse.publish({
         "products": conform(schema.products, PUBLISHED["products"]),
         "reps": conform(schema.reps, PUBLISHED["reps"]),
