@@ -8,6 +8,7 @@ from salesward.functions.parse import (
     parse_quantity,
     parse_sale_date,
     parse_whole_number,
+    sentinel_to_null,
     strip_rep_prefix,
 )
 from salesward.functions.labels import (
@@ -26,6 +27,7 @@ __all__ = [
     "parse_quantity",
     "parse_sale_date",
     "parse_whole_number",
+    "sentinel_to_null",
     "strip_rep_prefix",
     "money_label",
     "quarter_label",

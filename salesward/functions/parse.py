@@ -92,3 +92,8 @@ def parse_sale_date(text: Column | str) -> Column:
     )
     valid = t.rlike(SALE_DATE_PATTERN) & month.between(1, 12) & day.between(1, days_in_month)
     return F.when(valid, F.make_date(year, month, day))
+
+
+def sentinel_to_null(value: Column | str, sentinel: str = "NA") -> Column:
+    """NULL where a value holds a missing-value marker ('NA' by default)."""
+    return F.nullif(_col(value), F.lit(sentinel))

@@ -16,6 +16,7 @@ from salesward.functions import (
     quarter_label,
     rep_name,
     sale_year,
+    sentinel_to_null,
     strip_rep_prefix,
 )
 
@@ -83,3 +84,8 @@ def test_periods_and_names(spark):
 def test_money_label(spark):
     df = spark.createDataFrame([(Decimal("12889.00"),), (Decimal("5.5"),)], "x decimal(38,2)")
     assert [r[0] for r in df.select(money_label("x")).collect()] == ["$12,889.00", "$5.50"]
+
+
+def test_sentinel_to_null(spark):
+    assert one_column(spark, ["NA", "na", "", None, "3/1/2020"], sentinel_to_null) == [None, "na", "", None, "3/1/2020"]
+
