@@ -52,7 +52,21 @@ def run_checks(checks: list[Check]) -> dict[str, tuple[int, list]]:
     return found
 
 
+def any_violation(checks: list[Check]) -> bool:
+    """Whether any check finds a row: one job over all checks, stopping at the first row."""
+    if not checks:
+        return False
+    flags = [c.rows.select(F.lit(c.name).alias("check")) for c in checks]
+    union = flags[0]
+    for f in flags[1:]:
+        union = union.unionByName(f)
+    return bool(union.limit(1).collect())
+
+
 def assert_loadable(checks: list[Check]) -> None:
+    """Raise ``LoadRejected`` with counts and samples when any check finds rows."""
+    if not any_violation(checks):
+        return
     problems = run_checks(checks)
     if problems:
         raise LoadRejected(problems)
