@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesward.llm.mixing import mix_sources
+from salesward.llm.token_counts import count_tokens
+from salesward.llm.token_files import read_token_files, token_folder, write_token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether it is longer than a context of 4,096."""
+    return count_tokens(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def coded_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to coded files and list the documents read back from them."""
+    path = token_folder(spark)
+    write_token_files(_table(spark, folder, "documents"), path, _tokenizer("byte_bpe_50k.json"))
+    return read_token_files(spark, path, with_ids=False)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that each document gives to a mix of its source at the target weight."""
     mixed = mix_sources(_table(spark, folder, "documents"))
