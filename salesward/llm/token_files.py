@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -11,7 +12,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,11 +22,15 @@ from salesward.session import checkpoint_dir
 
 #: Ids coded together; a longer document makes a longer segment.
 SEGMENT_IDS = 1 << 22
-_CACHED_WORDS = 400_000
-#: How byte-level tokenizers split a text before they merge.
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Characters outside ASCII and accented Latin, whose classes may differ between libraries.
-_RARE = regex.compile(r"[^\t\n\r -~¡-ɏ]")
+_CACHED_WORDS = 1_000_000
+_LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
+#: How byte-level tokenizers split a text before they merge, for ASCII and accented Latin.
+_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
+#: Other characters, and those that count as numbers or spaces there.
+_RARE = re.compile("[^\\t\\n\\r -~¡-±´-¸º»¿-ɏ]")
+#: The characters that byte-level models use for bytes: printable ones stand for themselves, the rest follow from U+0100.
+_PLAIN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_CHARS = dict(zip([b for b in range(256) if b not in _PLAIN], range(0x100, 0x200)))
 
 _SEGMENTS = "part int, segment int, n_tokens long, doc_ids array<{id}>, doc_tokens array<long>, block_bytes array<long>, block_crc32 array<long>, data binary"
 
@@ -38,25 +42,31 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(model)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        ask = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        self.whole = ask
+        merge = self.tokenizer.model.tokenize
 
         class Words(dict):
             def __missing__(self, word: str) -> bytes:
-                ids = self[word] = ask(word)
+                tokens = merge(word.encode().decode("latin-1").translate(_BYTE_CHARS))
+                ids = self[word] = np.array([token.id for token in tokens], "<u4").tobytes()
                 return ids
 
         self.words = Words()
-        probe = "It's 12 cats,  don't\n\n go"
-        self.by_word = b"".join(map(ask, _WORDS.findall(probe))) == ask(probe) and "ByteLevel" in str(self.tokenizer.pre_tokenizer)
+        probe = "It's 12 cats,  don't\n\n göé!"
+        self.by_word = self._by_word(probe) == self._whole(probe)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _by_word(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, _WORDS.findall(text)))
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit numbers."""
         if not self.by_word or _RARE.search(text) or any(token in text for token in self.added):
-            return self.whole(text)
+            return self._whole(text)
         if len(self.words) > _CACHED_WORDS:
             self.words.clear()
-        return b"".join(map(self.words.__getitem__, _WORDS.findall(text)))
+        return self._by_word(text)
 
 
 @lru_cache(maxsize=1)
