@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesward.llm.mixing import mix_sources
+from salesward.llm.near_copies import near_copies
 from salesward.llm.token_counts import count_tokens
 from salesward.llm.token_files import read_token_files, token_folder, write_token_files
 
@@ -32,6 +33,11 @@ def coded_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, path, with_ids=False)
 
 
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree to 85 % or more."""
+    return near_copies(_table(spark, folder, "documents"), threshold=0.85)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that each document gives to a mix of its source at the target weight."""
     mixed = mix_sources(_table(spark, folder, "documents"))
