@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesward.llm.decontamination import find_benchmark_items
+from salesward.llm.embedding_copies import near_embeddings
 from salesward.llm.licenses import find_licenses
 from salesward.llm.mixing import mix_sources
 from salesward.llm.near_copies import near_copies
@@ -37,6 +38,11 @@ def coded_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, path, with_ids=False)
 
 
+def near_embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more."""
+    return near_embeddings(_table(spark, folder, "embeddings"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document; a third of the labels, chosen by a checksum of the id, is held out of training."""
     documents = _table(spark, folder, "documents")
