@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesward.llm.decontamination import find_benchmark_items
 from salesward.llm.embedding_copies import near_embeddings
+from salesward.llm.language_model import score_texts
 from salesward.llm.licenses import find_licenses
 from salesward.llm.mixing import mix_sources
 from salesward.llm.near_copies import near_copies
@@ -62,6 +63,13 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies(_table(spark, folder, "documents"), threshold=0.85)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under n-gram counts of six sevenths of them, chosen by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts of the common kinds, a checksum of their places, and all spans."""
     common = ("email", "ip", "card", "phone")
