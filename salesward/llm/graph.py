@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from salesward.session import checkpoint_dir
 
+#: Rows of ids and numbers that may be broadcast.
+BROADCAST_ROWS = 400_000
+
 
 def settled(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and continue from there."""
@@ -14,6 +17,11 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small(df: DataFrame) -> DataFrame:
+    """Mark a computed table of a few narrow columns for broadcast if it has few rows; longer ones are joined by a shuffle."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def _signature(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first())
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesward.llm.graph import connected_components, settled
+from salesward.llm.graph import connected_components, settled, small
 from salesward.llm.text import hash_shingles, hash_words, mix, text_slices
 
 REGISTERS = 256
@@ -26,8 +26,6 @@ REGISTERS = 256
 _COLLISION = 1 / 3 / 16
 #: Members compared in one group.
 GROUP_ROWS = 400
-#: Rows of ids that may be broadcast to pick out texts; longer lists are joined by a shuffle.
-_BROADCAST_ROWS = 400_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -172,8 +170,7 @@ def _links(sets: list[np.ndarray], labels: list, threshold: float) -> list[tuple
 
 def _verified(groups: DataFrame, documents: DataFrame, size: int, threshold: float) -> DataFrame:
     """Links (a, b) within groups of (group_key, doc_id, label), confirmed on the full texts."""
-    ids = F.broadcast(groups) if groups.count() <= _BROADCAST_ROWS else groups
-    rows = documents.select("doc_id", "text").join(ids, "doc_id").repartition("group_key").sortWithinPartitions("group_key")
+    rows = documents.select("doc_id", "text").join(small(groups), "doc_id").repartition("group_key").sortWithinPartitions("group_key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "group_key"):

@@ -156,6 +156,24 @@ def train_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
     return train(pieces, values)
 
 
+def _pairs(model: QualityModel) -> np.ndarray:
+    low, high = np.arange(1 << 16) & 255, np.arange(1 << 16) >> 8
+    return np.stack([model.filters[k][low] + model.filters[k + 1][high] for k in range(0, WIDTH, 2)])
+
+
+def keep_quality(documents: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
+    """The documents whose score reaches ``least``, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = _pairs(shared.value)
+        for batch in batches:
+            scores = np.concatenate([np.zeros(0), *_score(batch.column("text"), pairs, shared.value)])
+            yield batch.filter(pa.array(scores >= least))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """(doc_id, score): the probability that each whole text is good.
 
@@ -165,11 +183,9 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = shared.value
-        low, high = np.arange(1 << 16) & 255, np.arange(1 << 16) >> 8
-        pairs = [found.filters[k][low] + found.filters[k + 1][high] for k in range(0, WIDTH, 2)]
+        pairs = _pairs(shared.value)
         for batch in batches:
-            scores = np.concatenate([np.zeros(0), *_score(batch.column("text"), pairs, found)])
+            scores = np.concatenate([np.zeros(0), *_score(batch.column("text"), pairs, shared.value)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
