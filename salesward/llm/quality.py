@@ -143,16 +143,20 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
         ids = labels.where(usable & (F.col(label) == value)).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
         step = F.greatest(F.lit(0), F.length("text") - 2 * BLOCK) / (pieces - 1)
         cut = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substring(F.col("text"), (i * step + 1).cast("int"), F.lit(2 * BLOCK))))
-        texts = documents.join(F.broadcast(ids), "doc_id").select(cut.alias("cut"), F.lit(value).alias("label"))
-        rows += [(row["cut"], row["label"]) for row in texts.collect() if row["cut"]]
+        texts = documents.where("text != ''").join(F.broadcast(ids), "doc_id").select(cut.alias("cut"), F.lit(value).alias("label"))
+        rows += [(row["cut"], row["label"]) for row in texts.collect()]
     return [[piece.encode() for piece in cut] for cut, _ in rows], np.array([value for _, value in rows])
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, label: str = "quality", usable: Column | None = None, per_label: int = 3000) -> QualityModel:
-    """Train on a bounded sample of labelled documents; ``usable`` is a condition on the label rows."""
+    """Train on a bounded sample of labelled documents; ``usable`` is a condition on the label rows.
+
+    If they don't show both labels, the model gives every text 0.5.
+    """
     pieces, values = labelled_sample(documents, labels, label, F.lit(True) if usable is None else usable, per_label)
     if len(set(values.tolist())) < 2:
-        raise ValueError("training needs documents of both labels")
+        shapes = ((WIDTH, 256, FILTERS), (FILTERS, HIDDEN), HIDDEN, HIDDEN + 1, 3)
+        return QualityModel(*[np.zeros(shape, np.float32) for shape in shapes])
     return train(pieces, values)
 
 
