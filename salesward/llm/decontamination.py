@@ -28,6 +28,10 @@ class _Items:
     ids: list
     shingles: list[np.ndarray]
     known: np.ndarray
+    #: Items that hold each known shingle and how often: holders[i], times[i] for i from held[k] to held[k + 1].
+    held: np.ndarray
+    holders: np.ndarray
+    times: np.ndarray
     prints: np.ndarray
     starts: np.ndarray
     members: np.ndarray
@@ -58,8 +62,21 @@ def _prepare(rows: list[tuple]) -> _Items:
     keys = ((prints[:, :, None] ^ _NEAR) + (np.arange(BLOCKS) << 16)[:, None]).reshape(-1)
     order = np.argsort(keys, kind="stable")
     starts = np.searchsorted(keys[order], np.arange((BLOCKS << 16) + 1))
-    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles]))
-    return _Items(ids, shingles, known, prints, starts.astype(np.int32), (order // (BLOCKS * len(_NEAR))).astype(np.int32))
+    known, which = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingles]), return_inverse=True)
+    owner = np.repeat(np.arange(len(ids)), [len(s) for s in shingles])
+    held_by, times = np.unique(which * max(len(ids), 1) + owner, return_counts=True)
+    held = np.searchsorted(held_by, np.arange(len(known) + 1) * max(len(ids), 1))
+    return _Items(ids, shingles, known, held, held_by % max(len(ids), 1), times, prints, starts.astype(np.int32), (order // (BLOCKS * len(_NEAR))).astype(np.int32))
+
+
+def _candidates(prints: np.ndarray, items: _Items) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of window and item that the index finds near each other in some block."""
+    cells = (prints + (np.arange(BLOCKS) << 16)).reshape(-1)
+    first, counts = items.starts[cells].astype(np.int64), items.starts[cells + 1] - items.starts[cells]
+    before = np.cumsum(counts) - counts
+    member = items.members[np.repeat(first - before, counts) + np.arange(int(counts.sum()))]
+    pairs = np.unique(np.repeat(np.arange(len(cells)) // BLOCKS, counts) * len(items.ids) + member)
+    return pairs // len(items.ids), pairs % len(items.ids)
 
 
 def _similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -74,7 +91,13 @@ def _search(text: np.ndarray, hit: np.ndarray, items: _Items, threshold: float)
     best: dict[int, tuple[float, int, int]] = {}
     hits = np.concatenate([[0], np.cumsum(hit)])
     lengths = np.array([len(s) for s in items.shingles])
-    for length in np.unique(lengths).tolist():
+    place = np.searchsorted(items.known, np.unique(text[hit]))
+    first, counts = items.held[place], items.held[place + 1] - items.held[place]
+    held = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(int(counts.sum()))
+    # an item that shares fewer shingles with the whole text can't reach the threshold in any window
+    shared = np.bincount(items.holders[held], items.times[held], len(lengths))
+    able = shared >= threshold * (np.minimum(lengths, len(text)) + lengths) / (1 + threshold) - 1e-9
+    for length in np.unique(lengths[able]).tolist():
         size = min(length, len(text))
         # a window needs this many shingles of the benchmark to reach the threshold with any item
         enough = threshold * (size + length) / (1 + threshold) - 1e-9
@@ -84,14 +107,12 @@ def _search(text: np.ndarray, hit: np.ndarray, items: _Items, threshold: float)
             for run in runs:
                 sums = _bit_sums(text[run[0] : run[-1] + size])
                 prints = _fingerprints(sums, run - run[0], size)
-                for start, found in zip(run.tolist(), prints, strict=True):
-                    cells = found + (np.arange(BLOCKS) << 16)
-                    near = np.unique(np.concatenate([items.members[items.starts[c] : items.starts[c + 1]] for c in cells.tolist()]))
-                    near = near[(lengths[near] == length) & (np.bitwise_count(items.prints[near] ^ found).sum(1) <= RADIUS)]
-                    for item in near.tolist():
-                        similarity = _similarity(items.shingles[item], text[start : start + size])
-                        if similarity >= threshold and similarity > best.get(item, (0,))[0]:
-                            best[item] = (similarity, start, size)
+                windows, found = _candidates(prints, items)
+                close = (lengths[found] == length) & (np.bitwise_count(items.prints[found] ^ prints[windows]).sum(1) <= RADIUS)
+                for start, item in zip(run[windows[close]].tolist(), found[close].tolist(), strict=True):
+                    similarity = _similarity(items.shingles[item], text[start : start + size])
+                    if similarity >= threshold and similarity > best.get(item, (0,))[0]:
+                        best[item] = (similarity, start, size)
     return best
 
 
@@ -102,8 +123,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold:
     is shorter).  A window matches if the weighted Jaccard similarity of its
     five-word shingles with the item's reaches ``threshold``; the best window
     of each document and item is returned, words counted from 0.  An item of
-    fewer than five words matches only a text of just these words.  Null or
-    empty texts and items match nothing; repeated rows are found each.  The
+    fewer than five words matches only a text of just these words.  Case is
+    ignored.  Null or empty texts and items match nothing; repeated rows are found each.  The
     benchmark is searched for in blocks of items, one pass over the documents each.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
@@ -145,10 +166,10 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold:
                     ["doc_id", "item_id", "similarity", "first_word", "n_words"],
                 )
 
-        return documents.select("doc_id", "text").mapInArrow(run, schema)
+        return documents.select("doc_id", F.lower("text").alias("text")).mapInArrow(run, schema)
 
     found, waiting = None, []
-    for row in benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).toLocalIterator():
+    for row in benchmark.select("item_id", F.lower(F.coalesce("text", F.lit(""))).alias("text")).toLocalIterator():
         waiting.append(tuple(row))
         if len(waiting) == ITEMS_PER_PASS:
             found = matches(waiting) if found is None else found.unionByName(matches(waiting))
