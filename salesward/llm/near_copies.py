@@ -80,14 +80,15 @@ def band_keys(sets: list[np.ndarray], table: np.ndarray, threshold: float) -> li
 
 
 def sketch(documents: DataFrame, size: int, threshold: float) -> DataFrame:
-    """(doc_id, n_shingles, low, high, keys): set size, a 128-bit sum of the set, and its band keys."""
+    """(doc_id, n_shingles, low, high, registers, keys): set size, a 128-bit sum of the set, its sketch and band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
                 sets = list(shingle_sets(part.column("text"), size))
-                keys = band_keys(sets, registers(sets), threshold)
+                table = registers(sets)
+                keys = band_keys(sets, table, threshold)
                 ends = np.cumsum([0, *map(len, keys)])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -95,13 +96,14 @@ def sketch(documents: DataFrame, size: int, threshold: float) -> DataFrame:
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
                         pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
+                        pa.array([r.tobytes() for r in table], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64))),
                     ],
-                    ["doc_id", "n_shingles", "low", "high", "keys"],
+                    ["doc_id", "n_shingles", "low", "high", "registers", "keys"],
                 )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_shingles long, low long, high long, keys array<long>")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, n_shingles long, low long, high long, registers binary, keys array<long>")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -121,12 +123,12 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(waiting)
 
 
-def _estimates(table: np.ndarray, i: int) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated similarity of row i with the rows behind it, and the buckets that each pair fills."""
-    rest = table[i + 1 :]
-    filled = ((rest | table[i]) > 0).sum(1)
-    equal = ((rest == table[i]) & (rest > 0)).sum(1)
-    return (equal / np.maximum(filled, 1) - _COLLISION) / (1 - _COLLISION), filled
+def _may_link(a: np.ndarray, b: np.ndarray, count_a: np.ndarray, count_b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Whether sizes and estimate (within four standard errors) let sets be similar enough, and the estimate."""
+    filled = ((a | b) > 0).sum(1)
+    estimate = (((a == b) & (a > 0)).sum(1) / np.maximum(filled, 1) - _COLLISION) / (1 - _COLLISION)
+    fits = np.minimum(count_a, count_b) >= threshold * np.maximum(count_a, count_b) - 1e-9
+    return fits & (estimate >= threshold - 4 * np.sqrt(threshold * (1 - threshold) / np.maximum(filled, 1))), estimate
 
 
 def _links(sets: list[np.ndarray], labels: list, threshold: float) -> list[tuple[int, int]]:
@@ -149,9 +151,8 @@ def _links(sets: list[np.ndarray], labels: list, threshold: float) -> list[tuple
     table = registers(sets)
     found = []
     for i in range(len(sets) - 1):
-        estimate, filled = _estimates(table, i)
-        least, most = np.minimum(counts[i], counts[i + 1 :]), np.maximum(counts[i], counts[i + 1 :])
-        close = np.flatnonzero((estimate >= threshold - 4 * np.sqrt(threshold * (1 - threshold) / np.maximum(filled, 1))) & (least >= threshold * most - 1e-9))
+        likely, estimate = _may_link(table[i + 1 :], table[i : i + 1], counts[i + 1 :], counts[i], threshold)
+        close = np.flatnonzero(likely)
         found.append((np.full(len(close), i), close + i + 1, estimate[close]))
     if not found:
         return []
@@ -189,6 +190,31 @@ def _verified(groups: DataFrame, documents: DataFrame, size: int, threshold: flo
     return settled(rows.select("group_key", "doc_id", "label", "text").mapInArrow(run, f"a {id_type}, b {id_type}"))
 
 
+def _plausible(groups: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """The rows of (group_key, doc_id, label) whose sketch may link with that of another label in the group."""
+    rows = groups.join(sketches.select("doc_id", "n_shingles", "registers").dropDuplicates(["doc_id"]), "doc_id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "group_key"):
+            keys, counts = table["group_key"].to_numpy(), table["n_shingles"].to_numpy()
+            labels = table["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+            sketch = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+            likely, rows, distance = np.zeros(len(keys), bool), np.arange(len(keys)), 0
+            while len(rows):
+                distance += 1
+                rows = rows[rows + distance < len(keys)]
+                rows = rows[keys[rows] == keys[rows + distance]]
+                apart = rows[labels[rows] != labels[rows + distance]]
+                for start in range(0, len(apart), 4096):
+                    a = apart[start : start + 4096]
+                    a = a[_may_link(sketch[a], sketch[a + distance], counts[a], counts[a + distance], threshold)[0]]
+                    likely[a] = likely[a + distance] = True
+            yield from table.select(["group_key", "doc_id", "label"]).filter(pa.array(likely)).to_batches()
+
+    ready = rows.repartition("group_key").sortWithinPartitions("group_key")
+    return settled(ready.select("group_key", "doc_id", "label", "n_shingles", "registers").mapInArrow(run, groups.schema))
+
+
 def _parts(column: str, count: str):
     return F.pmod(F.xxhash64(column, F.lit(3)), F.greatest(F.lit(1), F.ceil(F.col(count) / (GROUP_ROWS / 2)))).cast("int")
 
@@ -206,7 +232,8 @@ def near_copies(documents: DataFrame, threshold: float = 0.8, size: int = 5) ->
     Documents with equal sets are joined first and go on as one.  Candidates
     that share a band are then compared in two steps: with the head that each
     shares most bands with, and, where a band still holds several components,
-    all members with each other in groups of bounded size.
+    all members with each other in groups of bounded size, by their sketches
+    first and on the texts of those that may link.
     """
     sketches = settled(sketch(documents, size, threshold))
     sets = ["n_shingles", "low", "high"]
@@ -232,7 +259,7 @@ def near_copies(documents: DataFrame, threshold: float = 0.8, size: int = 5) ->
     tiles = left.withColumn("other", F.explode(others)).select(
         F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("group_key"), "doc_id", "label"
     )
-    more = _verified(settled(tiles), documents, size, threshold)
+    more = _verified(_plausible(tiles, sketches, threshold), documents, size, threshold)
 
     components = connected_components(links.unionByName(more)).withColumnRenamed("node", "first")
     found = members.join(components, "first", "left").withColumn("component_id", F.coalesce("component", "first"))
