@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A number: optional sign, digits, optionally '.' and digits; a leading '.'
-# is allowed ('.08').  Nothing else -- no spaces, no thousands separators.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
+# A number: optional sign, digits, optionally '.' and digits.  Nothing else --
+# no spaces, no thousands separators, no line end behind it.
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+# A rate may also begin with '.' ('.08').
+RATE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)\z"
 # A whole number: optional sign and digits only.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 # White space removed around a date: space, tab, newline, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\f\r"
 # A sale date after normalisation: month/day/four-digit year.
@@ -45,9 +47,7 @@ def parse_quantity(text: Column | str) -> Column:
     happen on the way; values beyond the int range become NULL.
     """
     t = _col(text)
-    whole = F.regexp_extract(t, r"^([+-]?)([0-9]*)", 0)
-    # '.5' and '-.5' have an empty integer part: that is zero.
-    whole = F.when(F.regexp_extract(t, r"^[+-]?([0-9]*)", 1) == "", F.lit("0")).otherwise(whole)
+    whole = F.regexp_extract(t, r"^[+-]?[0-9]*", 0)
     return F.when(t.rlike(NUMBER_PATTERN), whole.try_cast("int"))
 
 
@@ -67,7 +67,7 @@ def parse_money(text: Column | str) -> Column:
 def parse_commission(text: Column | str) -> Column:
     """Read a commission rate as a double ('.08' -> 0.08)."""
     t = _col(text)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return F.when(t.rlike(RATE_PATTERN), t.try_cast("double"))
 
 
 def parse_sale_date(text: Column | str) -> Column:

@@ -259,7 +259,8 @@ def append_feed_sales(spark: SparkSession, folder: str) -> DataFrame:
 def _run_feed_stream(spark: SparkSession, folder: str) -> str:
     """Run the feed stream over ``feed_files.parquet`` of ``folder`` to completion.
 
-    Progress and outputs live in a fresh run folder under the session's
+    The source is a pattern, so that the table may be one file or a folder of
+    part files.  Progress and outputs live in a fresh run folder under the session's
     checkpoint folder; returns the output root.
     """
     from salesward.session import checkpoint_dir
@@ -268,7 +269,7 @@ def _run_feed_stream(spark: SparkSession, folder: str) -> str:
 
     run = f"{checkpoint_dir(spark)}/feed-stream-{new_version()}"
     reps = star.build_reps(star.roster_listings(read_rep_records(spark, folder)))
-    query = start_feed_stream(spark, folder, f"{run}/out", f"{run}/checkpoint", reps, file_glob="feed_files.parquet")
+    query = start_feed_stream(spark, f"{folder.rstrip('/')}/feed_files.parque[t]", f"{run}/out", f"{run}/checkpoint", reps)
     query.awaitTermination()
     return f"{run}/out"
 

@@ -3,8 +3,8 @@
 A load is rejected whole when a sales element has a missing or unreadable
 quantity or total, a roster row has a missing or unreadable rID or
 commission, or a rep number is kept in two roster files.  The checks
-return the offending rows as DataFrames; ``assert_loadable`` raises with a
-bounded sample of them and never collects a whole violation set.
+return the offending rows as DataFrames; ``assert_loadable`` raises with
+their counts and those DataFrames, which hold every offending row.
 """
 
 from __future__ import annotations
@@ -14,15 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 20
-
 
 class LoadRejected(RuntimeError):
-    """Raised when a load breaks a key or value rule; nothing is published."""
+    """Raised when a load breaks a key or value rule; nothing is published.
+
+    ``problems`` gives, for each broken rule, the number of offending rows and
+    a DataFrame of all of them, to be shown or written as the caller likes.
+    """
 
-    def __init__(self, problems: dict[str, tuple[int, list]]):
+    def __init__(self, problems: dict[str, tuple[int, DataFrame]]):
         self.problems = problems
-        lines = [f"{name}: {count} row(s), e.g. {sample}" for name, (count, sample) in problems.items()]
+        lines = [f"{name}: {count} row(s)" for name, (count, _) in problems.items()]
         super().__init__("load rejected -- " + "; ".join(lines))
 
 
@@ -37,19 +39,10 @@ def primary_key_violations(df: DataFrame, key_cols: list[str]) -> DataFrame:
     return df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
-def orphans(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is NULL or matches no dimension row (declared, not enforced)."""
-    return facts.join(dim.select(key).distinct(), key, "left_anti")
-
-
-def run_checks(checks: list[Check]) -> dict[str, tuple[int, list]]:
-    """Evaluate each check: its row count and up to SAMPLE_ROWS example rows."""
-    found = {}
-    for check in checks:
-        sample = [r.asDict() for r in check.rows.limit(SAMPLE_ROWS).collect()]
-        if sample:
-            found[check.name] = (check.rows.count(), sample)
-    return found
+def run_checks(checks: list[Check]) -> dict[str, tuple[int, DataFrame]]:
+    """The checks that find rows: how many, and the rows."""
+    counted = {check.name: (check.rows.count(), check.rows) for check in checks}
+    return {name: found for name, found in counted.items() if found[0]}
 
 
 def any_violation(checks: list[Check]) -> bool:
@@ -64,7 +57,7 @@ def any_violation(checks: list[Check]) -> bool:
 
 
 def assert_loadable(checks: list[Check]) -> None:
-    """Raise ``LoadRejected`` with counts and samples when any check finds rows."""
+    """Raise ``LoadRejected`` with counts and rows when any check finds rows."""
     if not any_violation(checks):
         return
     problems = run_checks(checks)

@@ -86,7 +86,9 @@ def append_feed(
     sales = sales.join(all_products, "product_name", "left").join(all_customers, ["customer_name", "country"], "left")
     sales = number_by_position(sales, ["_arrived", "path"], "src_pos", "sale_id", start=state.sale_id + 1)
 
-    reps = accepted_rosters.where(F.col("rep_id").isNotNull()).select(*REP_COLUMNS)
+    # reps: one row per number, the listing that arrived last
+    latest = F.max_by(F.struct(*REP_COLUMNS), F.struct("received_at", "path", "src_pos"))
+    reps = accepted_rosters.where(F.col("rep_id").isNotNull()).groupBy("rep_id").agg(latest.alias("_rep")).select("_rep.*")
     return Appended(
         products=fresh_products,
         customers=fresh_customers,

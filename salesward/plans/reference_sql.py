@@ -8,7 +8,8 @@ and ``feed_files`` and compare the results with the Spark jobs.
 
 from __future__ import annotations
 
-NUMBER = r"'^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$'"
+NUMBER = r"'^[+-]?[0-9]+(\.[0-9]+)?$'"
+RATE = r"'^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$'"
 WHOLE = r"'^[+-]?[0-9]+$'"
 DATE_SHAPE = r"'^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$'"
 
@@ -38,7 +39,7 @@ rosters AS (
     CASE WHEN regexp_matches(regexp_replace(rid, '^([^r]*)r', '\1'), {WHOLE})
          THEN TRY_CAST(regexp_replace(rid, '^([^r]*)r', '\1') AS BIGINT) END AS rep_id,
     first_name, sur_name AS last_name, territory,
-    CASE WHEN regexp_matches(commission, {NUMBER}) THEN TRY_CAST(commission AS DOUBLE) END AS commission,
+    CASE WHEN regexp_matches(commission, {RATE}) THEN TRY_CAST(commission AS DOUBLE) END AS commission,
     commission AS raw_commission
   FROM rep_records WHERE contains(src_file, 'pharmaReps')
 ),

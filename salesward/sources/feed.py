@@ -26,15 +26,6 @@ from salesward.schemas import CORRUPT_COLUMN, FEED_DOCUMENT
 from salesward.sources.records import ROSTER_MARKER, SALES_MARKER
 
 DROP_FOLDER = "inbox"
-# The XML parser stops reading at the end of the root element, so text after
-# it goes unnoticed.  In a well-formed document only the declaration,
-# comments, processing instructions and a DOCTYPE precede the root, and only
-# white space, comments and processing instructions follow it.
-ROOT_THEN_MISC_ONLY = (
-    r"(?s)^\uFEFF?\s*(?:(?:<\?(?:(?!\?>).)*\?>|<!--(?:(?!--).)*-->|<!DOCTYPE[^>]*>)\s*)*"
-    r"<([^\s/>!?]+)[^>]*?(?:/>|>.*</\1\s*>)"
-    r"(?:\s|<!--(?:(?!--).)*-->|<\?(?:(?!\?>).)*\?>)*$"
-)
 XML_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
@@ -164,6 +155,28 @@ def rep_is_invalid(r: F.Column) -> F.Column:
     return parse_whole_number(strip_rep_prefix(f["rid"])).isNull() | parse_commission(f["raw_commission"]).isNull()
 
 
+def _is_xml(body: F.Column) -> F.Column:
+    """Whether a whole text is well-formed XML.
+
+    Spark's parser stops at the end of the root element and SQL patterns can't
+    judge what follows, so a real parser reads each file once more.
+    """
+
+    def well_formed(bodies: "pd.Series") -> "pd.Series":
+        from xml.parsers import expat
+
+        def check(body: str | None) -> bool:
+            try:
+                expat.ParserCreate("utf-8").Parse((body or "").encode("utf-8", "surrogatepass"), True)
+            except (expat.ExpatError, ValueError):
+                return False
+            return True
+
+        return bodies.map(check).astype(bool)
+
+    return F.pandas_udf(well_formed, "boolean", F.PandasUDFType.SCALAR)(body)
+
+
 def parse_documents(listed: DataFrame) -> DataFrame:
     """Parse each picked body whole and screen the file in its own row.
 
@@ -176,7 +189,7 @@ def parse_documents(listed: DataFrame) -> DataFrame:
     doc = F.from_xml(F.col("body"), FEED_DOCUMENT, XML_OPTIONS)
     parsed = listed.withColumn("_doc", doc)
     parsed = parsed.withColumn(
-        "well_formed", F.col(f"_doc.{CORRUPT_COLUMN}").isNull() & F.col("body").rlike(ROOT_THEN_MISC_ONLY)
+        "well_formed", F.col(f"_doc.{CORRUPT_COLUMN}").isNull() & _is_xml(F.col("body"))
     ).drop("body")
     bad_txns = F.size(F.filter(F.coalesce(F.col("_doc.txn"), F.array()), txn_is_invalid))
     bad_reps = F.size(F.filter(F.coalesce(F.col("_doc.rep"), F.array()), rep_is_invalid))

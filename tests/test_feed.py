@@ -207,3 +207,19 @@ def test_content_after_the_root_is_not_well_formed(spark):
                                "path string, received_at timestamp, body string")
     bad = {r.path for r in feed.screen_feed(df).malformed.collect()}
     assert bad == {"inbox/trailing-tag.xml", "inbox/trailing-text.xml", "inbox/two-roots.xml"}
+
+
+def test_well_formedness_is_a_parsers_verdict(spark):
+    """Bodies made up for the test: whole documents, some with broken or doubled roots."""
+    from salesward.sources.feed import _is_xml
+
+    cases = {
+        "<txns/>" + "\n" * 20_000: True,
+        "<txns></txns><txns></txns>": False,
+        "<!DOCTYPE txns [<!ELEMENT txns ANY>]><txns/>": True,
+        "<txns></txn>": False,
+        "<txns/> text": False,
+        "": False,
+    }
+    rows = spark.createDataFrame([(body,) for body in cases], "body string")
+    assert {r.body: r.ok for r in rows.select("body", _is_xml(rows.body).alias("ok")).collect()} == cases

@@ -39,14 +39,14 @@ def test_rep_prefix(spark):
 
 
 def test_quantities_truncate_toward_zero(spark):
-    values = ["12", "12.7", "-12.7", ".5", "1,200", "n/a", "abc", "", None, "12.", "3000000000"]
-    assert one_column(spark, values, parse_quantity) == [12, 12, -12, 0, None, None, None, None, None, None, None]
+    values = ["12", "12.7", "-12.7", ".5", "1,200", "n/a", "abc", "", None, "12.", "3000000000", "12\n"]
+    assert one_column(spark, values, parse_quantity) == [12, 12, -12, None, None, None, None, None, None, None, None, None]
 
 
 def test_money_rounds_half_away_from_zero(spark):
-    values = ["12.5", "1.005", "-1.005", "1.0049", "497.935", "1234567.89", "7", "1,200", "", None, ".5"]
+    values = ["12.5", "1.005", "-1.005", "1.0049", "497.935", "1234567.89", "7", "1,200", "", None, ".5", "7\n"]
     expected = [Decimal("12.50"), Decimal("1.01"), Decimal("-1.01"), Decimal("1.00"), Decimal("497.94"),
-                Decimal("1234567.89"), Decimal("7.00"), None, None, None, Decimal("0.50")]
+                Decimal("1234567.89"), Decimal("7.00"), None, None, None, None, None]
     assert one_column(spark, values, parse_money) == expected
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from salesward.operators.quality import Check, LoadRejected, assert_loadable, orphans, primary_key_violations
+from salesward.operators.quality import Check, LoadRejected, assert_loadable, primary_key_violations
 
 
 def test_primary_key_violations_treat_null_as_a_value(spark):
@@ -11,15 +11,9 @@ def test_primary_key_violations_treat_null_as_a_value(spark):
     assert got == {1: 2, None: 2}
 
 
-def test_orphans(spark):
-    sales = spark.createDataFrame([(1, 10), (2, 11), (3, None)], "sale_id bigint, rep_id bigint")
-    reps = spark.createDataFrame([(10,), (10,)], "rep_id bigint")
-    assert sorted(r.sale_id for r in orphans(sales, reps, "rep_id").collect()) == [2, 3]
-
-
-def test_assert_loadable_reports_counts_and_samples(spark):
+def test_assert_loadable_reports_every_row(spark):
     bad = spark.range(30).withColumnRenamed("id", "sale_id")
     with pytest.raises(LoadRejected) as err:
         assert_loadable([Check("bad rows", bad), Check("fine", spark.range(0))])
-    count, sample = err.value.problems["bad rows"]
-    assert count == 30 and len(sample) == 20 and "fine" not in err.value.problems
+    count, rows = err.value.problems["bad rows"]
+    assert count == 30 and rows.count() == 30 and "fine" not in err.value.problems
