@@ -25,15 +25,22 @@ _EXTRA = np.array([0, 0, _RECENT, 9, 11, 13, 16, 18], np.int32)
 _FIRST = np.array([0, 0, 0, 0, 1 << 9, 2560, 10752, 76288], np.int32)
 _SYMBOLS = len(_EXTRA)
 LARGEST_ID = 76288 + (1 << 18) - 1
+#: The range symbol of every 512 ids; all ranges begin at multiples of 512.
+_RANGE = np.searchsorted(_FIRST[4:], np.arange(0, LARGEST_ID + 1, 512), "right") + 3
 _TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 _U = np.uint64
 
 
+def _pick(mask: np.ndarray, yes, no) -> np.ndarray:
+    """``np.where`` for whole numbers, without a branch for each value."""
+    return no + (yes - no) * mask
+
+
 class _Predictors:
     """What each lane has learnt from the ids coded so far."""
 
     def __init__(self, lanes: int):
-        lane = np.arange(lanes, dtype=np.int32)
+        lane = np.arange(lanes)
         self.lane2, self.lane1, self.lane0, self.rows = lane << _HASH2, lane << _HASH1, lane << _RECENT, lane * _CONTEXTS
         self.after_two = np.zeros(lanes << _HASH2, np.int32)
         self.after_one = np.zeros(lanes << _HASH1, np.int32)
@@ -66,8 +73,8 @@ class _Predictors:
         """Take in the ids that came; a table entry is an id with two bits of confidence, the hits since it was set."""
         self.counts[cells] += 1
         fresh = ids << 2
-        self.after_two[self.at_two] = np.where(hit_two, self.two + ((self.two & 3) < 3), fresh)
-        self.after_one[self.at_one] = np.where(hit_one, self.one + ((self.one & 3) < 3), fresh)
+        self.after_two[self.at_two] = _pick(hit_two, self.two + ((self.two & 3) < 3), fresh)
+        self.after_one[self.at_one] = _pick(hit_one, self.one + ((self.one & 3) < 3), fresh)
         self.recent[self.lane0 + (ids & (1 << _RECENT) - 1)] = ids
         self.before, self.last = self.last, ids
 
@@ -113,9 +120,8 @@ def encode(ids: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
         slot = ids_now & (1 << _RECENT) - 1
         recent = model.recent.take(model.lane0 + slot) == ids_now
         hit_two, hit_one = model.id_two == ids_now, model.id_one == ids_now
-        symbol = np.searchsorted(_FIRST[4:], ids_now, "right").astype(np.int32) + 3
-        symbol = np.where(hit_two, 0, np.where(hit_one, 1, np.where(recent, 2, symbol)))
-        plain = np.where(symbol == 2, slot, ids_now - _FIRST.take(symbol)) * (symbol > 1)
+        symbol = _pick(hit_two, 0, _pick(hit_one, 1, _pick(recent, 2, _RANGE.take(ids_now >> 9))))
+        plain = _pick(symbol == 2, slot, ids_now - _FIRST.take(symbol)) * (symbol > 1)
         cells = model.row * _SYMBOLS + symbol
         part = width >> _U(_SCALE)
         low += part * model.lower.take(cells).astype(_U)
@@ -156,7 +162,7 @@ def decode(data: bytes, sizes: np.ndarray, checks: np.ndarray, count: int) -> np
         part = width >> _U(_SCALE)
         value = np.minimum((code - low) // part, _U((1 << _SCALE) - 1)).astype(np.int32)
         passed = model.upper.take(model.row, 0) <= value[:, None]
-        symbol = np.bitwise_count(passed.view(_U).reshape(-1)).astype(np.int32)
+        symbol = np.bitwise_count(passed.view(_U).reshape(-1)).astype(np.int64)
         cells = model.row * _SYMBOLS + symbol
         low += part * model.lower.take(cells).astype(_U)
         extra = _EXTRA.take(symbol)
@@ -165,8 +171,8 @@ def decode(data: bytes, sizes: np.ndarray, checks: np.ndarray, count: int) -> np
         low += width * plain
         _renormalise(low, width, take)
         plain = plain.astype(np.int32)
-        ids_now = np.where(symbol == 2, model.recent.take(model.lane0 + (plain & (1 << _RECENT) - 1)), plain + _FIRST.take(symbol))
-        ids_now = np.where(symbol == 0, model.id_two, np.where(symbol == 1, model.id_one, ids_now))
+        ids_now = _pick(symbol == 2, model.recent.take(model.lane0 + (plain & (1 << _RECENT) - 1)), plain + _FIRST.take(symbol))
+        ids_now = _pick(symbol == 0, model.id_two, _pick(symbol == 1, model.id_one, ids_now))
         columns[step] = ids_now
         model.learn(ids_now, model.id_two == ids_now, model.id_one == ids_now, cells)
     ids = np.ascontiguousarray(columns.T).reshape(-1)[:count].astype("<u4")

@@ -9,6 +9,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +47,13 @@ class TextEncoder:
 
         class Words(dict):
             def __missing__(self, word: str) -> bytes:
-                tokens = merge(word.encode().decode("latin-1").translate(_BYTE_CHARS))
-                ids = self[word] = np.array([token.id for token in tokens], "<u4").tobytes()
-                return ids
+                if word.isascii() and word.isprintable():
+                    symbols = word.replace(" ", chr(_BYTE_CHARS[0x20]))
+                else:
+                    symbols = word.encode().decode("latin-1").translate(_BYTE_CHARS)
+                ids = [token.id for token in merge(symbols)]
+                self[word] = found = pack(f"<{len(ids)}I", *ids)
+                return found
 
         self.words = Words()
         probe = "It's 12 cats,  don't\n\n göé!"
