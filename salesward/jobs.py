@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesward.operators.quality import Check, assert_loadable
-from salesward.plans import audits, facts, feed, reports, star
+from salesward.plans import audits, facts, feed, history, reports, star
 from salesward.plans import refresh as refresh_plans
-from salesward.sources.feed import read_feed_table
+from salesward.sources.feed import read_all_deliveries, read_feed_table
 from salesward.sources.records import read_rep_records, read_txn_records, stage_transactions
 
 
@@ -149,7 +149,52 @@ def series_rep_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.report_sizes(reports.run_reports(product_name_facts_of(spark, folder), rep_facts_of(spark, folder)))
+    """The four sales reports in one table; the facts are built once, published and read back."""
+    warehouse = _fresh_warehouse(spark, "reports")
+    warehouse.publish({"product_facts": product_name_facts_of(spark, folder), "rep_facts": rep_facts_of(spark, folder)})
+    return reports.report_table(warehouse.table("product_facts"), warehouse.table("rep_facts"))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_retention(star.sales_rows(stage_transactions(read_txn_records(spark, folder))))
+
+
+# ---------------------------------------------------------------- rep history
+
+def _history_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Loaded reps, accepted roster rows, loaded sales and accepted feed sales."""
+    batch = feed.screen_feed(read_all_deliveries(spark, folder))
+    return (
+        star.build_reps(star.roster_listings(read_rep_records(spark, folder))),
+        feed.accepted_rosters(batch),
+        star.sales_rows(stage_transactions(read_txn_records(spark, folder))),
+        feed.ingest_feed_folder(batch),
+    )
+
+
+def build_rep_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rep history table to a fresh warehouse and read it back."""
+    reps, rosters, _, _ = _history_inputs(spark, folder)
+    warehouse = _fresh_warehouse(spark, "rep-history")
+    warehouse.publish({"rep_history": history.build_rep_history(reps, rosters)})
+    return warehouse.table("rep_history")
+
+
+def rep_territory_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return history.rep_territory_changes(*_history_inputs(spark, folder))
+
+
+def territory_sales_as_sold(spark: SparkSession, folder: str) -> DataFrame:
+    reps, rosters, sales, feed_sales = _history_inputs(spark, folder)
+    columns = ["rep_id", "sale_date", "total_amount"]
+    return history.territory_sales_as_sold(
+        history.build_rep_history(reps, rosters), sales.select(columns).unionByName(feed_sales.select(columns)),
+        spark.conf.get("spark.sql.session.timeZone"),
+    )
+
+
+def fact_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return history.fact_restatements(*_history_inputs(spark, folder))
 
 
 # ---------------------------------------------------------------- audits
@@ -248,8 +293,7 @@ def append_feed_sales(spark: SparkSession, folder: str) -> DataFrame:
     state = id_state_of(read_txn_records(spark, folder))
     batch = feed_batch(spark, folder)
     appended = append_feed(
-        schema.products, schema.customers, state, batch.accepted,
-        feed.accepted_transactions(batch), feed.accepted_rosters(batch),
+        schema.products, schema.customers, state, batch.accepted, feed.accepted_transactions(batch),
     )
     return appended.sales
 

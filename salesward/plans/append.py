@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesward.operators.dedup import first_seen, lowest_ids
 from salesward.operators.numbering import number_by_position
-from salesward.plans.star import REP_COLUMNS, SALES_COLUMNS
+from salesward.plans.star import SALES_COLUMNS
 from salesward.sources.records import ROSTER_MARKER, SALES_MARKER
 
 
@@ -36,7 +36,6 @@ class Appended:
 
     products: DataFrame
     customers: DataFrame
-    reps: DataFrame
     sales: DataFrame
     state: IdState
 
@@ -52,13 +51,11 @@ def append_feed(
     state: IdState,
     accepted_files: DataFrame,
     accepted_txns: DataFrame,
-    accepted_rosters: DataFrame,
 ) -> Appended:
     """Plan the rows that appending accepted feed files adds to the star tables.
 
     ``accepted_txns`` are the typed transaction rows of accepted
-    dimension-feeding files (with ``feeds_sales``), ``accepted_rosters`` the
-    rows of accepted roster files.
+    dimension-feeding files (with ``feeds_sales``).
     """
     txns = _arrival_rank(accepted_txns, accepted_files)
 
@@ -86,13 +83,9 @@ def append_feed(
     sales = sales.join(all_products, "product_name", "left").join(all_customers, ["customer_name", "country"], "left")
     sales = number_by_position(sales, ["_arrived", "path"], "src_pos", "sale_id", start=state.sale_id + 1)
 
-    # reps: one row per number, the listing that arrived last
-    latest = F.max_by(F.struct(*REP_COLUMNS), F.struct("received_at", "path", "src_pos"))
-    reps = accepted_rosters.where(F.col("rep_id").isNotNull()).groupBy("rep_id").agg(latest.alias("_rep")).select("_rep.*")
     return Appended(
         products=fresh_products,
         customers=fresh_customers,
-        reps=reps,
         sales=sales.select(*SALES_COLUMNS),
         state=state,
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesward.operators.dedup import first_seen
 from salesward.operators.quality import Check, LoadRejected, assert_loadable
-from salesward.plans import facts, feed, reports, star
+from salesward.plans import facts, feed, history, reports, star
 from salesward.plans.append import IdState, append_feed, id_state_of
 from salesward.schemas import PUBLISHED, conform
 from salesward.sinks.publish import Warehouse
@@ -48,6 +48,7 @@ def load_star_schema(warehouse: Warehouse, rep_records: DataFrame, txn_records:
         "sales": conform(schema.sales, PUBLISHED["sales"]),
         "id_state": _state_frame(warehouse.spark, state),
         "applied_files": warehouse.spark.createDataFrame([], "path string, received_at timestamp"),
+        "rep_updates": warehouse.spark.createDataFrame([], history.LISTING_SCHEMA),
     })
 
 
@@ -67,8 +68,8 @@ def append_feed_files(warehouse: Warehouse, batch: feed.FeedBatch) -> dict[str,
     Files already listed in ``applied_files`` are skipped, so a file is
     never appended twice.  New rows go to new folders appended to each
     table; published rows are never rewritten.  Roster listings of reps
-    already in the dimension are not applied: the reps key admits one row
-    per rep number.
+    already in the dimension go to ``rep_updates``: the reps key admits one
+    row per rep number.  The product and rep facts follow the newest listing.
     """
     applied = warehouse.table("applied_files").select("path")
     files = batch.accepted.join(applied, "path", "left_anti")
@@ -76,11 +77,11 @@ def append_feed_files(warehouse: Warehouse, batch: feed.FeedBatch) -> dict[str,
     rosters = feed.accepted_rosters(batch).join(files.select("path"), "path", "left_semi")
     products, customers = warehouse.table("products"), warehouse.table("customers")
     state = _read_state(warehouse)
-    appended = append_feed(products, customers, state, files, txns, rosters)
+    appended = append_feed(products, customers, state, files, txns)
     new_pairs = first_seen(txns.where(F.col("product_name").isNotNull()), ["path", "product_name"], "src_pos", "p").count()
     new_mentions = txns.where(F.col("customer_name").isNotNull() & F.col("country").isNotNull()).count()
     new_sales = txns.where(F.col("feeds_sales")).count()
-    new_reps = appended.reps.join(warehouse.table("reps").select("rep_id"), "rep_id", "left_anti")
+    new_reps, rep_updates = history.split_listings(warehouse.table("reps"), rosters)
     return warehouse.publish(
         tables={
             "id_state": _state_frame(warehouse.spark, IdState(
@@ -90,6 +91,7 @@ def append_feed_files(warehouse: Warehouse, batch: feed.FeedBatch) -> dict[str,
             "products": conform(appended.products, PUBLISHED["products"]),
             "customers": conform(appended.customers, PUBLISHED["customers"]),
             "reps": conform(new_reps, PUBLISHED["reps"]),
+            "rep_updates": rep_updates,
             "sales": conform(appended.sales, PUBLISHED["sales"]),
             "applied_files": files.select("path", "received_at"),
         },
@@ -98,7 +100,8 @@ def append_feed_files(warehouse: Warehouse, batch: feed.FeedBatch) -> dict[str,
 
 def refresh_fact_tables(warehouse: Warehouse) -> dict[str, str]:
     """Rebuild both fact tables from the published star schema, replacing them whole."""
-    sales, products, reps = warehouse.table("sales"), warehouse.table("products"), warehouse.table("reps")
+    sales, products = warehouse.table("sales"), warehouse.table("products")
+    reps = history.newest_reps(warehouse.table("reps"), warehouse.table("rep_updates"))
     return warehouse.publish(
         {
             "product_facts": conform(facts.build_product_facts(sales, products, reps), PUBLISHED["product_facts"]),
@@ -148,7 +151,10 @@ def warehouse_refresh(warehouse: Warehouse, rep_records: DataFrame, txn_records:
         publish_feed_results(warehouse, batch)
         steps.append(("ingest feed files", "published", "feed_sales, feed_reps, feed_quarantine"))
         try:
-            load_star_schema(warehouse, rep_records, txn_records)
+            # Readers never see the loaded records without the feed files.
+            with warehouse.together():
+                load_star_schema(warehouse, rep_records, txn_records)
+                append_feed_files(warehouse, batch)
         except LoadRejected as rejected:
             detail = "; ".join(f"{name}: {count} row(s)" for name, (count, _) in rejected.problems.items())
             steps.append(("load star schema", "rejected", detail))
@@ -156,7 +162,6 @@ def warehouse_refresh(warehouse: Warehouse, rep_records: DataFrame, txn_records:
                 steps.append((later, "skipped", "the star load was rejected; earlier tables stay current"))
             return RefreshResult(warehouse, steps)
         steps.append(("load star schema", "published", "products, reps, customers, sales"))
-        append_feed_files(warehouse, batch)
         steps.append(("append feed files", "published", "accepted feed files appended once"))
     finally:
         batch.documents.unpersist()

@@ -7,6 +7,8 @@ absent.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,10 +170,46 @@ def run_reports(product_facts: DataFrame, rep_facts: DataFrame) -> dict[str, Dat
     }
 
 
-def report_sizes(reports: dict[str, DataFrame]) -> DataFrame:
-    """One row per report with its row count (a single lazy union)."""
-    parts = [df.select(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")) for name, df in reports.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def report_table(product_facts: DataFrame, rep_facts: DataFrame) -> DataFrame:
+    """The four reports in one table, one row per bar or point of their charts.
+
+    ``y`` is the reported figure as a number, ``label`` the same as shown.
+    """
+    parts = {
+        "rep sales by year": series_rep_ranking(rep_facts),
+        "product sales by quarter": series_product_quarter(product_facts),
+        "product units by territory": series_product_territory(product_facts),
+        "rep average by year": series_rep_average(rep_facts),
+    }
+    rows = [
+        part.select(F.lit(name).alias("report"), "panel", "series", F.col("x").cast("string").alias("x"),
+                    F.col("y").cast("double").alias("y"), "position", "label")
+        for name, part in parts.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def customer_retention(sales: DataFrame) -> DataFrame:
+    """How many customers of each first quarter buy in later quarters, and for how much.
+
+    Sales without a customer, country or date don't count.  Amounts are added
+    up per customer and quarter first, so a customer is a few rows from then on.
+    """
+    known = sales.dropna(subset=["customer_name", "country", "sale_date"])
+    bought = known.groupBy(
+        "customer_name", "country", (F.year("sale_date") * 4 + F.quarter("sale_date") - 1).alias("bought")
+    ).agg(F.sum("total_amount").alias("amount"))
+    first = F.min("bought").over(Window.partitionBy("customer_name", "country"))
+    quarters = bought.withColumn("cohort", first).groupBy("cohort", "bought").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("amount").alias("amount")
+    )
+    # All customers of a cohort buy in its own quarter, which is its first row.
+    size = F.first("active_customers").over(Window.partitionBy("cohort").orderBy("bought"))
+    return quarters.withColumn("cohort_customers", size).select(
+        F.floor(F.col("cohort") / 4).cast("int").alias("cohort_year"),
+        F.concat(F.lit("Q"), F.col("cohort") % 4 + 1).alias("cohort_quarter"),
+        (F.col("bought") - F.col("cohort")).cast("int").alias("quarters_since"),
+        "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+        F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(38,2)").alias("total_amount"),
+    )

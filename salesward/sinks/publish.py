@@ -26,6 +26,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: dict[str, list[str]] | None = None
 
     # ------------------------------------------------------------ reading
 
@@ -59,6 +62,8 @@ class Warehouse:
 
     def current_tables(self) -> dict[str, list[str]]:
         """Table name -> folders of the latest commit (empty before the first)."""
+        if self._pending is not None:
+            return dict(self._pending)
         try:
             commits = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path())
             latest = commits.orderBy(F.col("version").desc()).limit(1).collect()
@@ -107,6 +112,27 @@ class Warehouse:
                 mapping[name] = [path]
         if checks_after_write:
             assert_loadable(checks_after_write)
+        if self._pending is None:
+            self._commit(version, mapping)
+        else:
+            self._pending = mapping
+        return mapping
+
+    def _commit(self, version: str, mapping: dict[str, list[str]]) -> None:
         record = self.spark.createDataFrame([(version, json.dumps(mapping, sort_keys=True))], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commits_path())
-        return mapping
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Make all publications inside the block visible at once, when it ends.
+
+        Inside it, this warehouse already reads what was written.  An error
+        leaves the old tables current.
+        """
+        self._pending = self.current_tables()
+        try:
+            yield
+            mapping = self._pending
+        finally:
+            self._pending = None
+        self._commit(new_version(), mapping)

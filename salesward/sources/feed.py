@@ -39,6 +39,11 @@ def read_feed_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/feed_files.parquet")
 
 
+def read_all_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files with the later rosters, kept in ``<folder>/roster_files.parquet``."""
+    return read_feed_table(spark, folder).unionByName(spark.read.parquet(f"{folder.rstrip('/')}/roster_files.parquet"))
+
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from salesward import jobs
 from salesward.operators.quality import Check, LoadRejected
-from salesward.plans import facts, feed, refresh
+from salesward.plans import facts, feed, history, refresh
 from salesward.sinks.publish import Warehouse
-from salesward.sources.feed import read_feed_table
+from salesward.sources.feed import read_all_deliveries, read_feed_table
 from salesward.sources.records import read_rep_records, read_txn_records
 from tests.compare import rows_of_spark
 
@@ -21,6 +22,40 @@ def test_failed_publication_keeps_old_tables(spark, scratch):
     assert not wh.has_table("u")
 
 
+def test_publications_together_appear_at_once(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.publish({"t": spark.range(3)})
+    with pytest.raises(ZeroDivisionError), wh.together():
+        wh.publish({"t": spark.range(10)})
+        1 / 0
+    assert wh.table("t").count() == 3
+    with wh.together():
+        wh.publish({"t": spark.range(10)})
+        wh.publish(appends={"t": wh.table("t").where("id < 2")})
+        assert (wh.table("t").count(), Warehouse(spark, scratch).table("t").count()) == (12, 3)
+    assert Warehouse(spark, scratch).table("t").count() == 12
+
+
+def test_refresh_restates_facts_with_feed_sales_and_newest_listings(spark, small, scratch):
+    reps, txns, files = read_rep_records(spark, small), read_txn_records(spark, small), read_all_deliveries(spark, small)
+    wh = Warehouse(spark, scratch)
+    result = refresh.warehouse_refresh(wh, reps, txns, files)
+    assert {state for _, state, _ in result.steps} == {"published"}
+    assert wh.table("reps").groupBy("rep_id").count().where("count > 1").isEmpty()
+    assert not wh.table("rep_updates").isEmpty()
+
+    columns = ["product_name", "sale_year", "quarter", "territory", "total_amount_sold", "total_units_sold_per_region"]
+    key = lambda row: tuple(row)[:4]
+    facts_now = {key(r): tuple(r)[4:] for r in jobs.product_name_facts_of(spark, small).select(columns).collect()}
+    changes = jobs.fact_restatements(spark, small).collect()
+    for change in changes:
+        assert facts_now.pop(key(change), (None, None)) == (change.old_amount, change.old_units)
+        if change.new_amount is not None:
+            facts_now[key(change)] = (change.new_amount, change.new_units)
+    published = wh.table("product_facts").select(columns).collect()
+    assert changes and facts_now == {key(r): tuple(r)[4:] for r in published}
+
+
 def test_rejected_load_publishes_nothing(spark, data_root, scratch):
     odd = f"{data_root}/odd"
     wh = Warehouse(spark, scratch)
@@ -51,7 +86,8 @@ def test_rerun_is_identical_and_appends_apply_once(spark, data_root, scratch):
     assert first.table("sales").count() == before + added
 
     refresh.refresh_fact_tables(first)
-    expected = facts.build_rep_facts(first.table("sales"), first.table("reps"))
+    newest = history.newest_reps(first.table("reps"), first.table("rep_updates"))
+    expected = facts.build_rep_facts(first.table("sales"), newest)
     assert rows_of_spark(first.table("rep_facts")) == rows_of_spark(expected)
     years = {r.sale_year for r in first.table("product_facts").select("sale_year").distinct().collect()}
     assert 0 in years or len(years) > 1
