@@ -121,7 +121,7 @@ def number_by_position(
     """Number rows 1..n (from ``start``) by (group_cols, pos_col), deterministically.
 
     For rows located by a group (such as a file) and an integer position in
-    it.  Positions are cut into chunks of ``chunk_positions``; the rows of
+    it, neither of them null.  Positions are cut into chunks of ``chunk_positions``; the rows of
     one chunk are ranked by a window over that chunk alone, and each chunk's
     offset is a prefix sum over the chunk sizes -- a table with one row per
     chunk.  Nothing is sampled or persisted at row level, every expression
@@ -134,9 +134,6 @@ def number_by_position(
     offsets = prefix_sums(sizes, keys, "_chunk_rows", "_chunk_offset").drop("_chunk_rows")
     in_chunk = Window.partitionBy(*keys).orderBy(pos_col)
     ranked = chunked.withColumn("_in_chunk", F.row_number().over(in_chunk))
-    joined = ranked.join(offsets, [ranked[k].eqNullSafe(offsets[k]) for k in keys])
-    for k in keys:
-        joined = joined.drop(offsets[k])
-    return joined.withColumn(
-        id_col, (F.col("_chunk_offset") + F.col("_in_chunk") + F.lit(start - 1)).cast("bigint")
-    ).drop("_pos_chunk", "_chunk_offset", "_in_chunk")
+    number = (F.col("_chunk_offset") + F.col("_in_chunk") + F.lit(start - 1)).cast("bigint")
+    # Plain equality, so that the join reuses the partitioning of the window.
+    return ranked.join(offsets, keys).select(*df.columns, number.alias(id_col))
