@@ -67,11 +67,10 @@ def _filter_bits(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little")
 
 
-def count_ngrams(documents: DataFrame, shards: int, least_pair: int = 2) -> tuple[DataFrame, DataFrame]:
+def count_ngrams(documents: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
     """Counts over all texts: (word, n) for every word, and (shard, size, mass, bits), the filter of word pairs.
 
-    ``mass`` sums the quantised counts in the filter.
-    Pairs that occur less than ``least_pair`` times add nothing to the filter.
+    ``mass`` sums the quantised counts in the filter, which holds every pair.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,9 +111,8 @@ def count_ngrams(documents: DataFrame, shards: int, least_pair: int = 2) -> tupl
             more = b"".join(part.column("keys").to_pylist()), b"".join(part.column("counts").to_pylist())
             keys, counts = _counted(np.concatenate([keys, np.frombuffer(more[0], np.uint64)]), np.concatenate([counts, np.frombuffer(more[1], "<u4")]))
         shard, pairs = key[0].as_py(), key[1].as_py()
-        kept = counts >= least_pair
-        bits = _filter_bits(keys[kept], counts[kept]).tobytes() if pairs else None
-        mass = int((1 << np.frexp(counts[kept].astype(float))[1].astype(np.int64) - 1).sum())
+        bits = _filter_bits(keys, counts).tobytes() if pairs else None
+        mass = int((1 << np.frexp(counts.astype(float))[1].astype(np.int64) - 1).sum())
         listed = (np.zeros(0, np.uint64), counts[:0]) if pairs else (keys, counts)
         yield pa.RecordBatch.from_arrays(
             [pa.array([shard], pa.int32()), pa.array([mass], pa.int64()), pa.array([bits], pa.binary()), pa.array([listed[0].view(np.int64)], pa.list_(pa.int64())), pa.array([listed[1]], pa.list_(pa.int64()))],
@@ -145,20 +143,20 @@ def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     return keys[order], counts[order], rest[1] / rest[0] if rest[0] else 0.0
 
 
-def score_texts(documents: DataFrame, training: Column, strength: float = 50.0, least_pair: int = 2) -> DataFrame:
+def score_texts(documents: DataFrame, training: Column, strength: float = 50.0) -> DataFrame:
     """(doc_id, training, n_tokens, n_known, train_tokens, base_score, score) for every text.
 
     The model learns from all rows where ``training`` holds.  ``base_score``
     adds log10((c + 1) / (N + V + 1)) over the words and one end token, from
     exact counts; ``score`` is the model's log10 probability: the quantised
     count of each word behind the one before it, smoothed by the word's own
-    probability times ``strength`` and the share of counts not in the filter.  Words outside the frequent table share
+    probability times ``strength`` and the share of counts lost by quantising.  Words outside the frequent table share
     their mean count there.  Null and empty texts are one end token; every row
     is scored.  Without training rows all words are unknown.
     """
     spark = documents.sparkSession
     shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    words, filters = count_ngrams(documents.where(training), shards, least_pair)
+    words, filters = count_ngrams(documents.where(training), shards)
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     keys, counts, rare_count = _frequent(words)
     known = filters.select("shard", "size", "mass").collect()

@@ -168,6 +168,13 @@ def test_language_model_counts(spark):
     assert sum(r.score for r in scored.values()) > sum(r.base_score for r in scored.values())
 
 
+def test_language_model_knows_pairs_that_occur_once(spark):
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words), " ".join(words[100:200]), " ".join(words[199:99:-1])]
+    _, seen, unseen = (r.score for r in score_texts(documents(spark, texts), F.col("doc_id") == 0).orderBy("doc_id").collect())
+    assert seen > unseen + 50
+
+
 def test_personal_data(spark):
     """Addresses and numbers are made up or published test numbers."""
     texts = ODD + ["é a@b.org, card 4111 1111 1111 1111 or 4111 1111 1111 1112", "1.2.3.4 and 1.2.3.256 +1 (312) 555-4510", "GB82 WEST 1234 5698 7654 32", "1 " * 30_000, "a@b.c_d@e.f"]
