@@ -1,10 +1,10 @@
 """Score texts with n-gram counts kept in a log-frequency Bloom filter.
 
-Counts are quantised to powers of two.  An n-gram of level q is entered in the
-filter q times, once per level, so its count is found by probing level after
-level until one is missing.  The filter is built in shards by word and
-broadcast in passes of bounded size; exact counts of the frequent words, a
-bounded table, travel along, and counts of all other words are joined.
+Counts are quantised to powers of two.  A word or word pair of level q is
+entered in the filter q times, once per level, so its count is found by probing
+level after level until one is missing.  The filter is built in shards by word
+and broadcast in passes of bounded size; exact counts of the frequent words, a
+bounded table, travel along, and exact counts of all other words are joined.
 """
 
 from __future__ import annotations
@@ -51,6 +51,11 @@ def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
+def _expected(levels: np.ndarray) -> np.ndarray:
+    """Middle of the counts that share a level: 0, 1, 2.5, 5.5, ..."""
+    return np.where(levels > 0, (3 * 2.0 ** (levels - 1) - 1) / 2, 0)
+
+
 def _places(keys: np.ndarray, level: int, sizes: np.ndarray, probe: int) -> np.ndarray:
     hashed = mix(keys + np.uint64(level * PROBES + probe + 1))
     return ((hashed >> np.uint64(32)) * sizes >> np.uint64(32)).astype(np.int64)
@@ -68,10 +73,7 @@ def _filter_bits(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def count_ngrams(documents: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
-    """Counts over all texts: (word, n) for every word, and (shard, size, mass, bits), the filter of word pairs.
-
-    ``mass`` sums the quantised counts in the filter, which holds every pair.
-    """
+    """Counts over all texts: (word, n) for every word, and (shard, pairs, size, bits), the filters of words and of word pairs."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
@@ -111,36 +113,32 @@ def count_ngrams(documents: DataFrame, shards: int) -> tuple[DataFrame, DataFram
             more = b"".join(part.column("keys").to_pylist()), b"".join(part.column("counts").to_pylist())
             keys, counts = _counted(np.concatenate([keys, np.frombuffer(more[0], np.uint64)]), np.concatenate([counts, np.frombuffer(more[1], "<u4")]))
         shard, pairs = key[0].as_py(), key[1].as_py()
-        bits = _filter_bits(keys, counts).tobytes() if pairs else None
-        mass = int((1 << np.frexp(counts.astype(float))[1].astype(np.int64) - 1).sum())
+        bits = _filter_bits(keys, counts).tobytes()
         listed = (np.zeros(0, np.uint64), counts[:0]) if pairs else (keys, counts)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([shard], pa.int32()), pa.array([mass], pa.int64()), pa.array([bits], pa.binary()), pa.array([listed[0].view(np.int64)], pa.list_(pa.int64())), pa.array([listed[1]], pa.list_(pa.int64()))],
-            ["shard", "mass", "bits", "words", "counts"],
+            [pa.array([shard], pa.int32()), pa.array([pairs]), pa.array([bits], pa.binary()), pa.array([listed[0].view(np.int64)], pa.list_(pa.int64())), pa.array([listed[1]], pa.list_(pa.int64()))],
+            ["shard", "pairs", "bits", "words", "counts"],
         )
 
     gathered = documents.select("text").mapInArrow(gather, "shard int, pairs boolean, keys binary, counts binary")
-    merged = settled(gathered.groupBy("shard", "pairs").applyInArrow(merge, "shard int, mass long, bits binary, words array<long>, counts array<long>"))
-    words = merged.where("bits is null").select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    return words, merged.where("bits is not null").select("shard", F.length("bits").alias("size"), "mass", "bits")
+    merged = settled(gathered.groupBy("shard", "pairs").applyInArrow(merge, "shard int, pairs boolean, bits binary, words array<long>, counts array<long>"))
+    words = merged.where("not pairs").select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
+    return words, merged.select("shard", "pairs", F.length("bits").alias("size"), "bits")
 
 
-def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """Sorted words that occur at least so often that FREQUENT_WORDS suffice, their counts, and the mean count of the rest."""
+def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted words that occur at least so often that FREQUENT_WORDS suffice, and their counts."""
     level = F.floor(F.log2("n") * 4)
-    levels = words.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).orderBy(F.desc("level")).collect()
-    taken, lowest, rest = 0, None, [0, 0]
-    for row in levels:
-        if lowest is None and taken + row["words"] > FREQUENT_WORDS:
+    taken, lowest = 0, -1
+    for row in words.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        taken += row["words"]
+        if taken > FREQUENT_WORDS:
             lowest = row["level"] + 1
-        if lowest is None:
-            taken += row["words"]
-        else:
-            rest = [rest[0] + row["words"], rest[1] + row["tokens"]]
-    table = words.where(level >= (lowest if lowest is not None else -1)).toArrow()
+            break
+    table = words.where(level >= lowest).toArrow()
     keys, counts = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(keys)
-    return keys[order], counts[order], rest[1] / rest[0] if rest[0] else 0.0
+    return keys[order], counts[order]
 
 
 def score_texts(documents: DataFrame, training: Column, strength: float = 50.0) -> DataFrame:
@@ -148,20 +146,20 @@ def score_texts(documents: DataFrame, training: Column, strength: float = 50.0)
 
     The model learns from all rows where ``training`` holds.  ``base_score``
     adds log10((c + 1) / (N + V + 1)) over the words and one end token, from
-    exact counts; ``score`` is the model's log10 probability: the quantised
-    count of each word behind the one before it, smoothed by the word's own
-    probability times ``strength`` and the share of counts lost by quantising.  Words outside the frequent table share
-    their mean count there.  Null and empty texts are one end token; every row
+    exact counts; ``score`` is the model's log10 probability: the count of each
+    word behind the one before it, smoothed by the word's own probability times
+    ``strength``.  These counts are the middle of their level, 0 for what was
+    never seen; the filter takes about one in a hundred such pairs or words
+    for one that occurs once.  Null and empty texts are one end token; every row
     is scored.  Without training rows all words are unknown.
     """
     spark = documents.sparkSession
     shards = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     words, filters = count_ngrams(documents.where(training), shards)
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    keys, counts, rare_count = _frequent(words)
-    known = filters.select("shard", "size", "mass").collect()
-    sizes = {row["shard"]: row["size"] for row in known}
-    unseen = 1 - sum(row["mass"] for row in known) / max(total["n"], 1)
+    level = F.length(F.bin("n"))
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.coalesce(F.sum((3 * F.pow(2.0, level - 1) - 1) / 2), F.lit(0.0)).alias("expected")).first()
+    keys, counts = _frequent(words)
+    sizes = {row["shard"]: row["size"] for row in filters.groupBy("shard").agg(F.sum("size").alias("size")).collect()}
     passes: list[list[int]] = [[]]
     for shard in range(shards):
         if passes[-1] and sum(sizes.get(s, 0) for s in passes[-1]) + sizes.get(shard, 0) > PASS_BYTES:
@@ -169,42 +167,46 @@ def score_texts(documents: DataFrame, training: Column, strength: float = 50.0)
         passes[-1].append(shard)
     id_type = documents.schema["doc_id"].dataType.simpleString()
     rows = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
-    denominator = total["n"] + total["v"] + 1
+    denominator, mass = total["n"] + total["v"] + 1, total["expected"] + total["v"] + 1
 
     def scored(own: list[int], main: bool) -> DataFrame:
-        parts = {row["shard"]: row["bits"] for row in filters.where(F.col("shard").between(own[0], own[-1])).toLocalIterator()}
-        lengths = np.zeros(shards, np.uint64)
-        lengths[own] = [8 * len(parts.get(s, b"")) for s in own]
+        # Filters of the words of a shard at twice its number, of its pairs one behind.
+        parts = {2 * row["shard"] + row["pairs"]: bytes(row["bits"]) for row in filters.where(F.col("shard").between(own[0], own[-1])).toLocalIterator()}
+        lengths = np.array([8 * len(parts.get(place, b"")) for place in range(2 * shards)], np.uint64)
         starts = np.concatenate([[0], np.cumsum(lengths)[:-1]]).astype(np.int64)
-        model = spark.sparkContext.broadcast((keys, counts, lengths, starts, b"".join(bytes(parts.get(s, b"")) for s in own)))
+        model = spark.sparkContext.broadcast((keys, counts, lengths, starts, b"".join(parts[place] for place in sorted(parts))))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, counts, lengths, starts, data = model.value
             bits = np.frombuffer(data, np.uint8)
+
+            def probed(hashes: np.ndarray, filters: np.ndarray) -> np.ndarray:
+                levels, size, start = np.zeros(len(hashes), np.int64), lengths[filters], starts[filters]
+                alive = np.flatnonzero(size > 0)
+                for level in range(1, 64):
+                    for probe in range(PROBES):
+                        at = start[alive] + _places(hashes[alive], level, size[alive], probe)
+                        alive = alive[bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
+                    if not len(alive):
+                        break
+                    levels[alive] = level
+                return levels
+
             for batch in batches:
                 for first, last, tokens, before in _tokens(batch.column("text")):
                     distinct, which = np.unique(tokens, return_inverse=True)
                     place = np.minimum(np.searchsorted(keys, distinct), max(len(keys) - 1, 0))
                     found = keys[place] == distinct if len(keys) else np.zeros(len(distinct), bool)
-                    exact = np.where(found, counts[place] if len(keys) else 0, -1)[which]
+                    exact = np.where(found, counts[place] if len(keys) else 0, -1)
+                    levels = np.frexp(np.maximum(exact, 0).astype(float))[1].astype(np.int64)
+                    levels[~found] = probed(distinct[~found], 2 * _shards(distinct[~found], shards))
+                    exact, alone = exact[which], _expected(levels)[which]
                     text = np.repeat(np.arange(last - first), np.diff(before))
-                    about = np.where(exact < 0, rare_count, exact)
                     shard = _shards(tokens, shards)
-                    size = lengths[shard]
-                    levels = np.zeros(len(tokens), np.int64)
-                    pairs = _pairs(tokens, before)
-                    alive = np.flatnonzero(size > 0)
-                    for level in range(1, 64):
-                        for probe in range(PROBES):
-                            at = starts[shard[alive]] + _places(pairs[alive], level, size[alive], probe)
-                            alive = alive[bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1]
-                        if not len(alive):
-                            break
-                        levels[alive] = level
-                    together = np.where(levels > 0, 2.0 ** (levels - 1), 0)
-                    history = np.concatenate([about[-1:], about[:-1]])
-                    history[before[:-1]] = counts[np.searchsorted(keys, _END)] if len(keys) and _END in keys else 0
-                    logs = np.log10((together + (strength + unseen * history) * (about + 1) / denominator) / (np.maximum(history, together) + strength))
+                    together = _expected(probed(_pairs(tokens, before), 2 * shard + 1))
+                    # A text begins behind an end and ends with one, so the words that stand before others are the text's own
+                    # tokens: each divides by its own count here, and the sum over the text stays the same.
+                    logs = np.log10((together + strength * (alone + 1) / mass) / (alone + strength))
                     logs *= (shard >= own[0]) & (shard <= own[-1])
                     n = last - first
                     rare = np.flatnonzero(exact < 0) if main else np.zeros(0, np.int64)

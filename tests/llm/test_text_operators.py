@@ -4,11 +4,13 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesward.llm import language_model
 from salesward.llm.coder import decode, encode
 from salesward.llm.decontamination import find_benchmark_items
 from salesward.llm.embedding_copies import near_embeddings
@@ -175,6 +177,21 @@ def test_language_model_knows_pairs_that_occur_once(spark):
     assert seen > unseen + 50
 
 
+@pytest.mark.parametrize("frequent", [400_000, 20])
+def test_language_model_scores_words_by_their_own_counts(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(300)) for _ in range(40)]
+    tokens = [["", *t.split(), ""] for t in texts]
+    words, pairs = Counter(w for t in tokens[:20] for w in t[1:]), Counter(p for t in tokens[:20] for p in zip(t, t[1:]))
+    middle = lambda n: (3 * 2 ** (n.bit_length() - 1) - 1) / 2 if n else 0
+    mass = sum(middle(n) for n in words.values()) + len(words) + 1
+    for row in score_texts(documents(spark, texts), F.col("doc_id") < 20).collect():
+        text = tokens[row.doc_id]
+        score = sum(np.log10((middle(pairs[a, b]) + 50 * (middle(words[b]) + 1) / mass) / (middle(words[a]) + 50)) for a, b in zip(text, text[1:]))
+        assert abs(row.score - score) < 0.02 * -score
+
+
 def test_personal_data(spark):
     """Addresses and numbers are made up or published test numbers."""
     texts = ODD + ["é a@b.org, card 4111 1111 1111 1111 or 4111 1111 1111 1112", "1.2.3.4 and 1.2.3.256 +1 (312) 555-4510", "GB82 WEST 1234 5698 7654 32", "1 " * 30_000, "a@b.c_d@e.f"]
