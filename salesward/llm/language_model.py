@@ -166,7 +166,9 @@ def score_texts(documents: DataFrame, training: Column, strength: float = 50.0)
             passes.append([])
         passes[-1].append(shard)
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    rows = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
+    rows = documents.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"), F.monotonically_increasing_id().alias("row"))
+    if len(passes) > 1:
+        rows = settled(rows)  # numbered once, so that all passes name a row alike
     denominator, mass = total["n"] + total["v"] + 1, total["expected"] + total["v"] + 1
 
     def scored(own: list[int], main: bool) -> DataFrame:
@@ -215,27 +217,28 @@ def score_texts(documents: DataFrame, training: Column, strength: float = 50.0)
                         [
                             batch.column("doc_id")[first:last],
                             batch.column("training")[first:last],
+                            batch.column("row")[first:last],
                             pa.array(np.diff(before), pa.int64()),
                             pa.array(np.bincount(text, exact > 0, n).astype(np.int64)),
                             pa.array(np.bincount(text, np.log10(np.maximum(exact, 0) + 1.0), n)),
                             pa.array(np.bincount(text, logs, n)),
                             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[rare].view(np.int64))),
                         ],
-                        ["doc_id", "training", "n_tokens", "known", "logs", "score", "rare"],
+                        ["doc_id", "training", "row", "n_tokens", "known", "logs", "score", "rare"],
                     )
 
-        return rows.mapInArrow(run, f"doc_id {id_type}, training boolean, n_tokens long, known long, logs double, score double, rare array<long>")
+        return rows.mapInArrow(run, f"doc_id {id_type}, training boolean, row long, n_tokens long, known long, logs double, score double, rare array<long>")
 
-    texts = settled(scored(passes[0], True)).withColumn("row", F.monotonically_increasing_id())
+    texts = settled(scored(passes[0], True))
     other = texts.select("row", F.explode("rare").alias("word")).join(words, "word")
     other = other.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"))
     result = texts.join(other, "row", "left")
     if len(passes) > 1:
-        further = [scored(own, False).select("doc_id", "score") for own in passes[1:]]
+        further = [scored(own, False).select("row", "score") for own in passes[1:]]
         summed = further[0]
         for part in further[1:]:
             summed = summed.unionByName(part)
-        result = result.join(summed.groupBy("doc_id").agg(F.sum("score").alias("more_score")), "doc_id", "left")
+        result = result.join(summed.groupBy("row").agg(F.sum("score").alias("more_score")), "row", "left")
     else:
         result = result.withColumn("more_score", F.lit(0.0))
     more = lambda name: F.coalesce(name, F.lit(0))

@@ -192,6 +192,15 @@ def test_language_model_scores_words_by_their_own_counts(spark, monkeypatch, fre
         assert abs(row.score - score) < 0.02 * -score
 
 
+def test_language_model_in_passes_scores_each_row_alone(spark, monkeypatch):
+    texts = [prose(i % 7, 50 + i, 300) for i in range(20)]
+    frame = spark.createDataFrame([(None if i % 3 else i % 2, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    scores = lambda: sorted((r.n_tokens, round(r.score, 6)) for r in score_texts(frame, F.length("text") % 2 == 0).collect())
+    once = scores()
+    monkeypatch.setattr(language_model, "PASS_BYTES", 800)
+    assert scores() == once and len(once) == len(texts)
+
+
 def test_personal_data(spark):
     """Addresses and numbers are made up or published test numbers."""
     texts = ODD + ["é a@b.org, card 4111 1111 1111 1111 or 4111 1111 1111 1112", "1.2.3.4 and 1.2.3.256 +1 (312) 555-4510", "GB82 WEST 1234 5698 7654 32", "1 " * 30_000, "a@b.c_d@e.f"]
