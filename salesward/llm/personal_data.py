@@ -9,6 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Countries by the length of their account numbers (IBAN).
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items())
+
 #: Each pattern matches leftmost and longest.  A match can only begin where its
 #: run of characters begins or where the last match ended, and repeated groups
 #: never backtrack, so long runs take linear time.
@@ -17,7 +26,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}+",
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Za-z0-9])",
 }
 #: A text without this sign of a kind is not searched for it.
 _SIGNS = {"email": "@", "phone": "+"}
@@ -55,6 +64,21 @@ def _spans(text: Column, pattern: str) -> Column:
     return F.when(F.size(matches) > 0, F.aggregate(matches, nothing, place, lambda found: found["spans"])).otherwise(F.array().cast(_FOUND))
 
 
+def _overlapping_spans(text: Column, pattern: str) -> Column:
+    """Matches of a pattern with their places as in ``_spans``, also those that begin inside another match."""
+    searched = F.lit(rf"\G([\s\S]*?)(?=({pattern}))[\s\S]")
+    skipped, matches = F.regexp_extract_all(text, searched, F.lit(1)), F.regexp_extract_all(text, searched, F.lit(2))
+
+    def place(found: Column, step: Column) -> Column:
+        start = found["next"] + F.length(step["skipped"])
+        span = F.struct(start.alias("start"), (start + F.length(step["match"])).alias("end"), step["match"].alias("match"))
+        return F.struct((start + 1).alias("next"), F.concat(found["spans"], F.array(span)).alias("spans"))
+
+    nothing = F.struct(F.lit(0).alias("next"), F.array().cast(_FOUND).alias("spans"))
+    steps = F.zip_with(skipped, matches, lambda s, m: F.struct(s.alias("skipped"), m.alias("match")))
+    return F.when(F.size(matches) > 0, F.aggregate(steps, nothing, place, lambda found: found["spans"])).otherwise(F.array().cast(_FOUND))
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -102,7 +126,8 @@ def find_personal_data(documents: DataFrame, least_score: float = 0.6) -> DataFr
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", text.alias("text"))
     empty = F.array().cast(_FOUND)
-    raw = {kind: F.when(F.contains("text", F.lit(_SIGNS[kind])), _spans(F.col("text"), p)).otherwise(empty) if kind in _SIGNS else _spans(F.col("text"), p) for kind, p in PATTERNS.items()}
+    raw = {kind: (_overlapping_spans if kind == "iban" else _spans)(F.col("text"), p) for kind, p in PATTERNS.items()}
+    raw |= {kind: F.when(F.contains("text", F.lit(sign)), raw[kind]).otherwise(empty) for kind, sign in _SIGNS.items()}
     rows = rows.withColumns({f"raw_{kind}": spans for kind, spans in raw.items()})
     base = {"email": 0.7, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8, "short_card": 0.5}
 

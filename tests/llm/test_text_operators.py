@@ -210,6 +210,21 @@ def test_personal_data(spark):
     assert not any(got[i] for i in range(len(ODD)))
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    """The account number is a published example."""
+    number = "GB82 WEST 1234 5698 7654 32"
+    plain = number.replace(" ", "")
+    texts = {
+        f"{number} Please pay": "iban:0:27",
+        f"é🙂 {number} BIC": "iban:3:30",
+        f"{number} 14 days, {plain} OR {number}": "iban:0:27,iban:37:59,iban:63:90",
+        f"NO12 345 {number}": "iban:9:36",
+        f"x{plain} {plain}1 {plain}": "iban:48:70",
+    }
+    found = find_personal_data(documents(spark, list(texts)))
+    assert [r.spans for r in found.orderBy("doc_id").select(span_list(found.found).alias("spans")).collect()] == list(texts.values())
+
+
 def test_licenses(spark):
     texts = ODD + ["Released under the terms of the MIT License.", "No apache; license. General  Public-License", "Licensed under CC BY-NC 4.0.", "mit", "license"]
     got = {r.doc_id: (r.n_phrases, r.first_word, r.last_word, r.labels, r.score) for r in find_licenses(documents(spark, texts)).collect()}
