@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +15,14 @@ from salesward.llm.text import hash_words, text_slices
 
 #: Names by which a text refers to a licence.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Wording of notices and licences.  [words] may be missing; {n} stands for up to n words of any kind.
-TEMPLATES = {
+#: Wording of notices.  [words] may be missing; {n} stands for up to n words of any kind.
+#: The whole mandatory wording of licences stands in ``license_texts`` in the same form, a file for each label.
+NOTICES = {
     "mit-notice": "[is] [are] released under the [terms of the] mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this {8} and associated documentation files",
     "apache-2.0-notice": "licensed under the apache license version 2 0 [the license]",
     "gpl-notice": "licensed under the [terms of the] gnu general public license [as published by the free software foundation] [either] version {1}",
+    "mpl-2.0-notice": "subject to the terms of the mozilla public license v 2 0",
     "cc-by-notice": "licensed under [a] [the] [creative commons] cc by {2} 4 0",
-    "bsd-text": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "isc-text": "permission to use copy modify and or distribute this {4} for any purpose with or without fee is hereby granted",
 }
 #: Bytes of words: digits, letters and everything beyond ASCII.
 _WORD = np.zeros(256, bool)
@@ -40,19 +40,17 @@ class Automaton:
         #: Per state: the word that leads on (None: any word), and states reached without a word.
         self.words: list[int | None] = []
         self.skips: list[list[int]] = []
-        for optional, gap, word in re.findall(r"\[([^\]]+)\]|\{(\d+)\}|(\S+)", template):
-            tokens = [None] * int(gap) if gap else _hashes(optional or word)
+        fixed: list[int] = []
+        for optional, gap, plain in re.findall(r"\[([^\]]+)\]|\{(\d+)\}|([^\[{]+)", template):
+            tokens = [None] * int(gap) if gap else _hashes(optional or plain)
             first, end = len(self.words), len(self.words) + len(tokens)
             for k, token in enumerate(tokens):
                 self.words.append(token)
                 self.skips.append([end] if gap or optional and not k else [])
+            fixed += range(first, end) if plain else []
         self.end = len(self.words)
-        #: The first two words that no text may lack, to find where the template can stand.
-        fixed = [i for i, (word, skips) in enumerate(zip(self.words, self.skips)) if word is not None and not skips and not self._inside_optional(i)]
-        self.anchor = next((i for i in fixed if i + 1 in fixed), fixed[0])
-
-    def _inside_optional(self, place: int) -> bool:
-        return any(start < place < end for start, skips in enumerate(self.skips) for end in skips)
+        #: The first two neighbouring words that no text may lack, to find where the template can stand.
+        self.anchor = next(i for i, following in zip(fixed, fixed[1:]) if following == i + 1)
 
     def _closed(self, states: set[int]) -> set[int]:
         waiting = list(states)
@@ -80,7 +78,9 @@ class Automaton:
 @lru_cache(maxsize=1)
 def _compiled() -> tuple[list, list]:
     phrases = [(label, np.array(_hashes(phrase), np.uint64)) for phrase, label in PHRASES.items()]
-    return phrases, [(label, Automaton(template)) for label, template in TEMPLATES.items()]
+    files = [file for file in resources.files(__package__).joinpath("license_texts").iterdir() if file.name.endswith(".txt")]
+    templates = NOTICES | {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files}
+    return phrases, [(label, Automaton(template)) for label, template in templates.items()]
 
 
 def _quoted(words: np.ndarray, before: np.ndarray, text: np.ndarray, automata: list) -> dict[int, set[str]]:
@@ -103,9 +103,9 @@ def find_licenses(documents: DataFrame) -> DataFrame:
 
     ``n_phrases`` counts the places where a licence is named, the words give
     the first and last of them (null without one).  ``labels`` adds the
-    templates whose mandatory wording stands in the text.  The score is 1 with
-    such a template, 0.5 with names only, else 0.  Case is ignored.  Null and
-    empty texts have no words; every row is searched.
+    notices and licences whose whole mandatory wording stands in the text.  The
+    score is 1 with such a template, 0.5 with names only, else 0.  Case is
+    ignored.  Null and empty texts have no words; every row is searched.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -235,6 +236,20 @@ def test_licenses(spark):
     assert all(got[i][0] == 0 for i in [*range(n), n + 3, n + 4])
 
 
+def test_licenses_need_their_whole_wording(spark):
+    folder = resources.files("salesward.llm").joinpath("license_texts")
+    whole = {f.name.removesuffix(".txt"): re.sub(r"\[[^]]*\]", "", f.read_text("utf-8")).replace("{", "Acme {") for f in folder.iterdir()}
+    assert {"mit-text", "apache-2.0-text", "gpl-3.0-text", "mpl-2.0-text", "bsd-2-clause-text", "bsd-3-clause-text", "isc-text"} <= set(whole)
+    texts, expected = [], []
+    for label, text in whole.items():
+        words = re.sub(r"\{\d+\}", "", text).split()
+        middle, late = len(words) // 2, len(words) * 9 // 10
+        texts += [" ".join(w) for w in (["Copyright", *words, "end"], words[:middle] + words[middle + 12 :], [*words[:late], "altered", *words[late:]], words[:-3])]
+        expected += [(label, True), (label, False), (label, False), (label, False)]
+    found = find_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(label, label in row.labels) for (label, _), row in zip(expected, found, strict=True)] == expected
+
+
 def test_pipeline_stages_take_empty_and_odd_tables(spark, scratch):
     import corpus_pipeline
 
