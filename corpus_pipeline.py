@@ -45,9 +45,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or skip documents so that sources reach their target weights."""
-    copies = settled(mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies"))
-    repeated = docs.join(small(copies), F.col("doc_id") == F.col("mixed_id"))
+    """Repeat or skip documents so that sources reach their target weights; rows with a null or repeated id count one by one."""
+    numbered = settled(docs.withColumn("mixed_row", F.monotonically_increasing_id()))
+    copies = settled(mix_sources(numbered, carried=("mixed_row",)).where("copies > 0").select("mixed_row", "copies"))
+    repeated = numbered.join(small(copies), "mixed_row")
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 

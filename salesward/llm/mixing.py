@@ -40,8 +40,8 @@ def _offset(source: Column, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.coalesce(source, F.lit("")), source.isNull(), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
 
 
-def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
-    """How often each document enters the mix: (doc_id, source, size, source_size, target, copies).
+def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 7, carried: tuple[str, ...] = ()) -> DataFrame:
+    """How often each document enters the mix: (doc_id, source, size, source_size, target, copies) and the columns named in ``carried``.
 
     ``size`` is the number of words of the text (null: 0).  Within a source
     every document expects target / source_size copies; running sums of these
@@ -52,7 +52,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     documents; a source without words takes nothing; an empty table gives no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = settled(documents.select("doc_id", "source", size.alias("size")))
+    sized = settled(documents.select("doc_id", "source", size.alias("size"), *carried))
     targets = source_targets(sized, weights, share, most)
     band = F.floor(F.log2(F.col("size") + 1) * BANDS_PER_DOUBLING).cast("int")
     blocked = sized.withColumns({"band": band, "salt": F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")})
@@ -68,9 +68,9 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     placed = (
         ranked.alias("r")
         .join(starts.alias("s"), F.col("r.source").eqNullSafe(F.col("s.source")) & (F.col("r.band") == F.col("s.band")) & (F.col("r.salt") == F.col("s.salt")))
-        .select("r.doc_id", "r.source", "r.size", "s.source_size", "s.target", (F.col("s.before") + F.col("r.place")).alias("rank"))
+        .select("r.doc_id", "r.source", "r.size", "s.source_size", "s.target", (F.col("s.before") + F.col("r.place")).alias("rank"), *[f"r.{name}" for name in carried])
     )
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     step = lambda rank: F.floor(rank * rate + _offset(F.col("source"), seed))
     copies = (step(F.col("rank")) - step(F.col("rank") - 1)).cast("int")
-    return placed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), *carried)

@@ -145,6 +145,15 @@ def test_mix_reaches_its_targets(spark):
         assert target <= 2 * size and abs(taken - target) <= max(r.size for r in rows if r.source == source)
 
 
+def test_mixed_rows_with_null_and_repeated_ids_count_one_by_one(spark):
+    from corpus_pipeline import mix_to_weights
+
+    rows = [(None if i % 2 else i % 4, prose(i, 10 + i), "s") for i in range(40)]
+    mixed = mix_to_weights(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    copies = Counter(r.text for r in mixed)
+    assert set(copies) == {text for _, text, _ in rows} and set(copies.values()) == {1, 2}
+
+
 def test_quality_on_held_out_texts(spark):
     texts = [prose(i, 150) if i % 2 else " ".join(w.upper() + "!!" for w in prose(i, 150).split()) for i in range(240)] + ODD
     frame = documents(spark, texts)
