@@ -64,7 +64,7 @@ def train(pieces: list[list[bytes]], labels: np.ndarray, steps: int = 1500, batc
     ]
     weights[0][:, 0] = 0
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    places = np.arange(0, size, 2)
+    places = np.arange(size)
     groups = [np.flatnonzero(target == label) for label in (0, 1)]
     for step in range(1, steps + 1):
         filters, hidden, bias, out = weights
@@ -100,7 +100,7 @@ def train(pieces: list[list[bytes]], labels: np.ndarray, steps: int = 1500, batc
 
 
 def _pool(model: QualityModel, data: np.ndarray) -> np.ndarray:
-    places = np.arange(0, 2 * BLOCK, 2)
+    places = np.arange(2 * BLOCK)
     return np.maximum(sum(model.filters[k][data[:, places + k]] for k in range(WIDTH)).max(1), 0)
 
 
@@ -113,15 +113,19 @@ def _score(texts: pa.Array, pairs: np.ndarray, model: QualityModel) -> Iterator[
         padded = np.zeros(int(blocks.sum()) * BLOCK + WIDTH, np.uint8)
         for at, start, size in zip((first * BLOCK).tolist(), offsets.tolist(), sizes.tolist()):
             padded[at : at + size] = data[start : start + size]
-        units = padded.view("<u2")
+        # Two bytes at a time, from every even and every odd byte on.
+        units = padded.view("<u2"), padded[1:-1].view("<u2").copy()
         pooled = np.empty((int(blocks.sum()), FILTERS), np.float32)
         for start in range(0, len(pooled), 64):
             end = min(len(pooled), start + 64)
             a, b = start * BLOCK // 2, end * BLOCK // 2
-            answers = pairs[0].take(units[a:b], 0)
-            for k in range(1, WIDTH // 2):
-                answers += pairs[k].take(units[a + k : b + k], 0)
-            pooled[start:end] = answers.reshape(end - start, -1, FILTERS).max(1)
+            best = []
+            for shifted in units:
+                answers = pairs[0].take(shifted[a:b], 0)
+                for k in range(1, WIDTH // 2):
+                    answers += pairs[k].take(shifted[a + k : b + k], 0)
+                best.append(answers.reshape(end - start, -1, FILTERS).max(1))
+            pooled[start:end] = np.maximum(*best)
         np.maximum(pooled, 0, out=pooled)
         text = np.repeat(np.arange(len(sizes)), blocks)
         joined = np.flatnonzero(text[1:] == text[:-1])

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesward.llm import language_model
+from salesward.llm import language_model, quality
 from salesward.llm.coder import decode, encode
 from salesward.llm.decontamination import find_benchmark_items
 from salesward.llm.embedding_copies import near_embeddings
@@ -164,6 +164,16 @@ def test_quality_on_held_out_texts(spark):
     assert {r.score for r in score_quality(frame, train_quality(frame, labels.limit(0))).collect()} == {0.5}
 
 
+def test_quality_filters_stand_at_every_byte(spark):
+    filters = np.zeros((quality.WIDTH, 256, quality.FILTERS), np.float32)
+    for k, byte in enumerate(b"filter"):
+        filters[k, byte] = 1
+    hidden, out = np.ones((quality.FILTERS, quality.HIDDEN)) / 100, np.append(np.ones(quality.HIDDEN) / 100, 0)
+    model = quality.QualityModel(filters, hidden, np.zeros(quality.HIDDEN), out, np.array([1.0, 0, 0]))
+    even, odd, without = (r.score for r in score_quality(documents(spark, ["filter", ".filter", "......"]), model).orderBy("doc_id").collect())
+    assert even == odd > without
+
+
 def test_language_model_counts(spark):
     texts = ODD + [prose(i % 40, 60, 300) for i in range(120)]
     scored = {r.doc_id: r for r in score_texts(documents(spark, texts), F.col("doc_id") % 4 != 1).collect()}
