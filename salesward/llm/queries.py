@@ -13,6 +13,7 @@ from salesward.llm.language_model import score_texts
 from salesward.llm.licenses import find_licenses
 from salesward.llm.mixing import mix_sources
 from salesward.llm.near_copies import near_copies
+from salesward.llm.packing import pack_documents
 from salesward.llm.personal_data import find_personal_data, span_list
 from salesward.llm.quality import score_quality, train_quality
 from salesward.llm.token_counts import count_tokens
@@ -92,3 +93,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that each document gives to a mix of its source at the target weight."""
     mixed = mix_sources(_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    return pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
