@@ -8,8 +8,11 @@
     python -m salesward job NAME --tables DIR [--output DIR]
 
 ``--tables`` holds the record tables (rep_records, txn_records and
-feed_files as Parquet).  Without ``--master`` the session comes from
-spark-submit or the environment.
+feed_files as Parquet); ``--warehouse`` receives the written tables, which are
+published as views of the catalog.  ``facts`` and ``reports`` read the views
+that ``load`` or ``refresh`` published, so the catalog must outlast the command
+(a Hive metastore).  Without ``--master`` the session comes from spark-submit
+or the environment.
 """
 
 from __future__ import annotations
@@ -39,10 +42,13 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True)
         p.add_argument("--warehouse", required=True)
+        p.add_argument("--schema", help="schema of the published views; default: the current one")
         if name == "refresh":
             p.add_argument("--drop-folder", help="read feed files from this folder instead of feed_files")
     for name in ("facts", "reports"):
-        sub.add_parser(name).add_argument("--warehouse", required=True)
+        p = sub.add_parser(name)
+        p.add_argument("--warehouse", required=True)
+        p.add_argument("--schema", help="schema of the published views; default: the current one")
     p = sub.add_parser("stream")
     p.add_argument("--drop-folder", required=True)
     p.add_argument("--tables", required=True, help="record tables holding the loaded rosters")
@@ -61,24 +67,23 @@ def main(argv: list[str] | None = None) -> int:
     from salesward.sources.feed import read_drop_folder, read_feed_table
     from salesward.sources.records import read_rep_records, read_txn_records
 
-    if args.command in ("refresh", "load"):
-        wh = Warehouse(spark, args.warehouse)
-        reps, txns = read_rep_records(spark, args.tables), read_txn_records(spark, args.tables)
-        if args.command == "load":
-            refresh.load_star_schema(wh, reps, txns)
+    if args.command in ("refresh", "load", "facts", "reports"):
+        wh = Warehouse(spark, args.warehouse, args.schema)
+        if args.command == "facts":
+            published = refresh.refresh_fact_tables(wh)
+        elif args.command == "reports":
+            published = refresh.publish_reports(wh)
         else:
-            feed_rows = read_drop_folder(spark, args.drop_folder) if args.drop_folder else read_feed_table(spark, args.tables)
-            for step in refresh.warehouse_refresh(wh, reps, txns, feed_rows).steps:
-                print(" | ".join(step))
-        refresh.published_sizes(wh).show(100, False)
-    elif args.command == "facts":
-        wh = Warehouse(spark, args.warehouse)
-        refresh.refresh_fact_tables(wh)
-        refresh.published_sizes(wh).show(100, False)
-    elif args.command == "reports":
-        wh = Warehouse(spark, args.warehouse)
-        refresh.publish_reports(wh)
-        refresh.published_sizes(wh).show(100, False)
+            reps, txns = read_rep_records(spark, args.tables), read_txn_records(spark, args.tables)
+            if args.command == "load":
+                published = refresh.load_star_schema(wh, reps, txns)
+            else:
+                files = read_drop_folder(spark, args.drop_folder) if args.drop_folder else read_feed_table(spark, args.tables)
+                result = refresh.warehouse_refresh(wh, reps, txns, files)
+                published = result.published
+                for step in result.steps:
+                    print(" | ".join(step))
+        refresh.published_sizes(wh, published).show(100, False)
     elif args.command == "stream":
         from salesward.plans import star
         from salesward.sources.feed import stream_drop_folder

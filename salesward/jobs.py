@@ -9,12 +9,16 @@ load (the star schema) check their inputs first and raise ``LoadRejected``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesward.operators.quality import Check, assert_loadable
-from salesward.plans import audits, facts, feed, history, reports, star
-from salesward.plans import refresh as refresh_plans
+from salesward.operators.quality import Check, LoadRejected, assert_loadable
+from salesward.plans import audits, facts, feed, history, outlook, refresh, reports, star
+from salesward.plans.append import append_feed
+from salesward.session import checkpoint_dir
+from salesward.sinks.publish import Warehouse, new_version, written
 from salesward.sources.feed import read_all_deliveries, read_feed_table
 from salesward.sources.records import read_rep_records, read_txn_records, stage_transactions
+from salesward.streaming.ingest import ingested_sales, latest_facts, start_feed_stream
 
 
 # ---------------------------------------------------------------- shared plans
@@ -71,19 +75,18 @@ def build_customers_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_product_rows(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = star.numbered_product_pairs(read_txn_records(spark, folder))
-    return star.duplicate_products_from_pairs(pairs, star.products_from_pairs(pairs))
+    return star.duplicate_products_from_pairs(written(star.numbered_product_pairs(read_txn_records(spark, folder))))
 
 
 def duplicate_customer_rows(spark: SparkSession, folder: str) -> DataFrame:
-    mentions = star.numbered_customer_mentions(read_txn_records(spark, folder))
-    return star.duplicate_customers_from_mentions(mentions, star.customers_from_mentions(mentions))
+    return star.duplicate_customers_from_mentions(written(star.numbered_customer_mentions(read_txn_records(spark, folder))))
 
 
 def load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    schema = star_schema(spark, folder)
-    assert_loadable(refresh_plans.load_checks(schema))
-    return schema.sales
+    """Publish the star tables and return the published sales."""
+    warehouse = _warehouse(spark)
+    refresh.load_star_schema(warehouse, read_rep_records(spark, folder), read_txn_records(spark, folder))
+    return warehouse.table("sales")
 
 
 def rep_key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,16 +152,22 @@ def series_rep_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The four sales reports in one table; the facts are built once, published and read back."""
-    warehouse = _fresh_warehouse(spark, "reports")
-    warehouse.publish({"product_facts": product_name_facts_of(spark, folder), "rep_facts": rep_facts_of(spark, folder)})
-    return reports.report_table(warehouse.table("product_facts"), warehouse.table("rep_facts"))
+    """The four sales reports in one table; the facts are built once, written and read back."""
+    return reports.report_table(written(product_name_facts_of(spark, folder)), written(rep_facts_of(spark, folder)))
 
 
 def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_retention(star.sales_rows(stage_transactions(read_txn_records(spark, folder))))
 
 
+def forecast_product_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.forecast_product_demand(product_name_facts_of(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return outlook.products_bought_together(star.sales_rows(stage_transactions(read_txn_records(spark, folder))))
+
+
 # ---------------------------------------------------------------- rep history
 
 def _history_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -173,10 +182,12 @@ def _history_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
 
 
 def build_rep_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the rep history table to a fresh warehouse and read it back."""
+    """Publish the rep history table and read it back."""
     reps, rosters, _, _ = _history_inputs(spark, folder)
-    warehouse = _fresh_warehouse(spark, "rep-history")
-    warehouse.publish({"rep_history": history.build_rep_history(reps, rosters)})
+    warehouse = _warehouse(spark)
+    tables = warehouse.new_tables()
+    tables.create("rep_history", history.build_rep_history(reps, rosters))
+    warehouse.publish(tables, ["rep_history"])
     return warehouse.table("rep_history")
 
 
@@ -184,13 +195,20 @@ def rep_territory_changes(spark: SparkSession, folder: str) -> DataFrame:
     return history.rep_territory_changes(*_history_inputs(spark, folder))
 
 
-def territory_sales_as_sold(spark: SparkSession, folder: str) -> DataFrame:
+def _history_and_sales(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, str]:
+    """The rep history, loaded and accepted feed sales, and the time zone that timestamps are shown in."""
     reps, rosters, sales, feed_sales = _history_inputs(spark, folder)
     columns = ["rep_id", "sale_date", "total_amount"]
-    return history.territory_sales_as_sold(
-        history.build_rep_history(reps, rosters), sales.select(columns).unionByName(feed_sales.select(columns)),
-        spark.conf.get("spark.sql.session.timeZone"),
-    )
+    both = sales.select(columns).unionByName(feed_sales.select(columns))
+    return history.build_rep_history(reps, rosters), both, spark.conf.get("spark.sql.session.timeZone")
+
+
+def territory_sales_as_sold(spark: SparkSession, folder: str) -> DataFrame:
+    return history.territory_sales_as_sold(*_history_and_sales(spark, folder))
+
+
+def rep_commissions(spark: SparkSession, folder: str) -> DataFrame:
+    return history.rep_commissions(*_history_and_sales(spark, folder))
 
 
 def fact_restatements(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,8 +245,8 @@ def shared_rep_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reps_without_sales(spark: SparkSession, folder: str) -> DataFrame:
-    schema = star_schema(spark, folder)
-    return audits.reps_without_sales(schema.reps, star.sales_rows(schema.staged))
+    reps = star.build_reps(star.roster_listings(read_rep_records(spark, folder)))
+    return audits.reps_without_sales(reps, star.sales_rows(stage_transactions(read_txn_records(spark, folder))))
 
 
 def txn_id_reuse(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,15 +305,9 @@ def late_feed_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_feed_sales(spark: SparkSession, folder: str) -> DataFrame:
-    from salesward.plans.append import append_feed, id_state_of
-
-    schema = star_schema(spark, folder)
-    state = id_state_of(read_txn_records(spark, folder))
-    batch = feed_batch(spark, folder)
-    appended = append_feed(
-        schema.products, schema.customers, state, batch.accepted, feed.accepted_transactions(batch),
-    )
-    return appended.sales
+    """The sales that appending the feed files adds to the star schema."""
+    schema, batch = star_schema(spark, folder), feed_batch(spark, folder)
+    return append_feed(schema.products, schema.customers, schema.state, feed.accepted_transactions(batch)).sales
 
 
 # ---------------------------------------------------------------- streaming
@@ -307,10 +319,6 @@ def _run_feed_stream(spark: SparkSession, folder: str) -> str:
     part files.  Progress and outputs live in a fresh run folder under the session's
     checkpoint folder; returns the output root.
     """
-    from salesward.session import checkpoint_dir
-    from salesward.sinks.publish import new_version
-    from salesward.streaming.ingest import start_feed_stream
-
     run = f"{checkpoint_dir(spark)}/feed-stream-{new_version()}"
     reps = star.build_reps(star.roster_listings(read_rep_records(spark, folder)))
     query = start_feed_stream(spark, f"{folder.rstrip('/')}/feed_files.parque[t]", f"{run}/out", f"{run}/checkpoint", reps)
@@ -319,23 +327,15 @@ def _run_feed_stream(spark: SparkSession, folder: str) -> str:
 
 
 def stream_ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
-    from salesward.streaming.ingest import ingested_sales
-
     return ingested_sales(spark, _run_feed_stream(spark, folder))
 
 
 def incremental_product_facts(spark: SparkSession, folder: str) -> DataFrame:
-    from salesward.streaming.ingest import latest_facts
-
     facts_df = latest_facts(spark, _run_feed_stream(spark, folder), "product_facts")
     return facts_df.select("product_name", "sale_year", "quarter", "territory", "total_amount_sold", "total_units")
 
 
 def incremental_rep_facts(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from salesward.streaming.ingest import latest_facts
-
     facts_df = latest_facts(spark, _run_feed_stream(spark, folder), "rep_facts")
     return facts_df.select(
         "rep_name", "sale_year", "quarter", "total_amount_sold", "sales",
@@ -345,56 +345,69 @@ def incremental_rep_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- publishing pipelines
 
-def _fresh_warehouse(spark: SparkSession, label: str):
-    from salesward.session import checkpoint_dir
-    from salesward.sinks.publish import Warehouse, new_version
-
-    return Warehouse(spark, f"{checkpoint_dir(spark)}/{label}-{new_version()}")
+def _warehouse(spark: SparkSession) -> Warehouse:
+    """Views in the current schema over tables in the session's shared work folder."""
+    return Warehouse(spark, f"{checkpoint_dir(spark)}/warehouse")
 
 
 def refresh_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the star schema into a fresh warehouse and rebuild both facts.
+    """Publish the star schema and both facts.
 
     One row per step and per published table; a rejected load is reported
     as such and the facts are not rebuilt.
     """
-    from salesward.operators.quality import LoadRejected
-    from salesward.plans import refresh
-
-    warehouse = _fresh_warehouse(spark, "warehouse")
+    warehouse = _warehouse(spark)
     try:
-        refresh.load_star_schema(warehouse, read_rep_records(spark, folder), read_txn_records(spark, folder))
+        published = refresh.load_star_schema(warehouse, read_rep_records(spark, folder), read_txn_records(spark, folder))
     except LoadRejected as rejected:
-        detail = "; ".join(f"{name}: {count} row(s)" for name, (count, _) in rejected.problems.items())
         return spark.createDataFrame(
-            [("load star schema", "rejected", detail), ("rebuild facts", "skipped", "no star schema was published")],
+            [("load star schema", "rejected", rejected.summary), ("rebuild facts", "skipped", "no star schema was published")],
             "step string, status string, detail string",
         )
-    refresh.refresh_fact_tables(warehouse)
-    return _step_report(spark, warehouse, [("load star schema", "published", "products, reps, customers, sales"),
-                                           ("rebuild facts", "published", "product_facts, rep_facts")])
-
+    return _step_report(warehouse, published + refresh.refresh_fact_tables(warehouse), [
+        ("load star schema", "published", "products, reps, customers, sales"),
+        ("rebuild facts", "published", "product_facts, rep_facts")])
 
-def _step_report(spark: SparkSession, warehouse, steps: list[tuple[str, str, str]]) -> DataFrame:
-    from pyspark.sql import functions as F
 
-    from salesward.plans import refresh
-
-    done = spark.createDataFrame(steps, "step string, status string, detail string")
-    sizes = refresh.published_sizes(warehouse).select(
+def _step_report(warehouse: Warehouse, published: list[str], steps: list[tuple[str, str, str]]) -> DataFrame:
+    done = warehouse.spark.createDataFrame(steps, "step string, status string, detail string")
+    sizes = refresh.published_sizes(warehouse, published).select(
         F.concat(F.lit("table "), "table").alias("step"), F.lit("current").alias("status"),
         F.concat(F.col("rows").cast("string"), F.lit(" row(s)")).alias("detail"))
     return done.unionByName(sizes)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole refresh into a fresh warehouse; one row per step and per published table."""
-    from salesward.plans import refresh
-
-    warehouse = _fresh_warehouse(spark, "warehouse")
+    """Run the whole refresh; one row per step and per published table."""
+    warehouse = _warehouse(spark)
     result = refresh.warehouse_refresh(warehouse, read_rep_records(spark, folder), read_txn_records(spark, folder),
                                        read_feed_table(spark, folder))
-    return _step_report(spark, warehouse, result.steps)
+    return _step_report(warehouse, result.published, result.steps)
+
+
+#: Each sale that counts in a product fact, with its part of that fact and of its rep's.
+SALES_BEHIND_FACTS = """
+SELECT s.sale_id, p.product_name, c.customer_name, concat_ws(' ', r.first_name, r.last_name) AS rep_name, s.total_amount,
+       CAST(s.total_amount AS DOUBLE) / nullif(CAST(pf.total_amount_sold AS DOUBLE), 0) AS product_share,
+       CAST(s.total_amount AS DOUBLE) / nullif(CAST(rf.total_amount_sold AS DOUBLE), 0) AS rep_share
+FROM (SELECT *, coalesce(year(sale_date), 0) AS sale_year, coalesce(concat('Q', quarter(sale_date)), 'Unknown') AS quarter
+      FROM sales) s
+JOIN products p ON s.product_id = p.product_id
+JOIN reps r ON s.rep_id = r.rep_id
+LEFT JOIN customers c ON s.customer_id = c.customer_id
+JOIN product_facts pf ON s.product_id = pf.product_id AND s.sale_year = pf.sale_year AND s.quarter = pf.quarter
+     AND r.territory <=> pf.territory
+JOIN rep_facts rf ON concat_ws(' ', r.first_name, r.last_name) = rf.rep_name AND s.sale_year = rf.sale_year
+     AND s.quarter = rf.quarter
+"""
+
+
+def query_warehouse_in_sql(spark: SparkSession, folder: str, query: str = SALES_BEHIND_FACTS) -> DataFrame:
+    """Publish the star schema and both facts, and answer an SQL query over these six tables."""
+    warehouse = _warehouse(spark)
+    refresh.load_star_schema(warehouse, read_rep_records(spark, folder), read_txn_records(spark, folder))
+    refresh.refresh_fact_tables(warehouse)
+    return spark.sql(query)
 
 
 def feed_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:

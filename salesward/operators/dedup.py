@@ -28,6 +28,7 @@ def lowest_ids(numbered: DataFrame, key_cols: list[str], number_col: str, id_col
     return numbered.groupBy(*key_cols).agg(F.min(number_col).alias(id_col))
 
 
-def removed_numbers(numbered: DataFrame, survivors: DataFrame, number_col: str, id_col: str) -> DataFrame:
-    """The numbers that keep-lowest deduplication deletes (an anti join on the id)."""
-    return numbered.join(survivors.select(F.col(id_col).alias(number_col)), number_col, "left_anti")
+def removed_numbers(numbered: DataFrame, key_cols: list[str], number_col: str) -> DataFrame:
+    """The rows whose number keep-lowest deduplication deletes: all but the lowest of each key."""
+    lowest = lowest_ids(numbered, key_cols, number_col, "_lowest")
+    return numbered.join(lowest, key_cols).where(F.col(number_col) > F.col("_lowest")).drop("_lowest")

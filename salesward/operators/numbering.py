@@ -11,10 +11,11 @@ file -- which may hold a large share of all rows -- into one task.  Instead:
   partition's offset -- the totals of the partitions before it, one row per
   partition, broadcast with a size bounded by the partition count;
 * ``number_rows`` is the running count of that scheme;
-* ``number_by_position`` serves rows located by a group and an integer
-  position (a file and the element's place in it): positions are cut into
-  bounded chunks, only the one-row-per-chunk size table goes through
-  ``prefix_sums``, and rows are ranked inside their chunk.
+* ``number_kinds`` serves rows located by a group and an integer position (a
+  file and the element's place in it): positions are cut into bounded chunks,
+  only the one-row-per-chunk size table goes through ``prefix_sums``, and rows
+  are counted inside their chunk.  It gives several numbers in one pass, each
+  to its own kind of rows; ``number_by_position`` gives one to all.
 
 The range-partitioned rows are persisted once so that the totals and the
 running sums read the very same partitioning (range bounds drawn from a
@@ -27,7 +28,7 @@ Numbers depend only on the order columns, never on partitioning or run.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,7 +51,7 @@ def number_rows(
     ``order_cols`` must order the rows totally (ties get arbitrary but
     distinct numbers).  NULLs sort first.
     """
-    counted = prefix_sums(df.withColumn("_row_one", F.lit(1)), order_cols, "_row_one", "_row_before", num_partitions)
+    counted = prefix_sums(df.withColumn("_row_one", F.lit(1)), order_cols, {"_row_before": "_row_one"}, num_partitions)
     return counted.withColumn(id_col, (F.col("_row_before") + F.lit(start)).cast("bigint")).drop(
         "_row_one", "_row_before"
     )
@@ -83,14 +84,15 @@ def number_within_groups(
 CHUNK_POSITIONS = 1 << 16
 
 
-def prefix_sums(df: DataFrame, order_cols: list[str], weight_col: str, out_col: str,
+def prefix_sums(df: DataFrame, order_cols: list[str], sums: dict[str, str],
                 num_partitions: int | None = None) -> DataFrame:
-    """Add ``out_col`` = sum of ``weight_col`` over all rows before this one in ``order_cols``.
+    """Add, for each ``sums`` entry, the sum of its column over all rows before this one in ``order_cols``.
 
-    Rows are range-partitioned on the order and persisted; the running sum
-    inside a partition is a window over that partition alone, and each
-    partition's offset comes from the per-partition totals (one row per
-    partition, broadcast).  See the module docstring.
+    ``sums`` names the new columns and those they add up.  Rows are
+    range-partitioned on the order and persisted; the running sum inside a
+    partition is a window over that partition alone, and each partition's
+    offset comes from the per-partition totals (one row per partition,
+    broadcast).  See the module docstring.
     """
     n = _partition_count(df, num_partitions)
     ranged = (
@@ -98,42 +100,62 @@ def prefix_sums(df: DataFrame, order_cols: list[str], weight_col: str, out_col:
         .withColumn("_sum_part", F.spark_partition_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    totals = ranged.groupBy("_sum_part").agg(F.sum(weight_col).alias("_sum_total"))
-    before = Window.orderBy("_sum_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_sum_part", F.coalesce(F.sum("_sum_total").over(before), F.lit(0)).alias("_sum_offset"))
+    totals = ranged.groupBy("_sum_part").agg(*[F.sum(column).alias(f"_sum_total_{out}") for out, column in sums.items()])
+    earlier = Window.orderBy("_sum_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_sum_part", *[
+        F.coalesce(F.sum(f"_sum_total_{out}").over(earlier), F.lit(0)).alias(f"_sum_offset_{out}") for out in sums
+    ])
     inside = Window.partitionBy("_sum_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = F.coalesce(F.sum(weight_col).over(inside), F.lit(0))
-    return (
-        ranged.join(F.broadcast(offsets), "_sum_part")
-        .withColumn(out_col, (F.col("_sum_offset") + local).cast("bigint"))
-        .drop("_sum_part", "_sum_offset")
-    )
+    before = {
+        out: (F.col(f"_sum_offset_{out}") + F.coalesce(F.sum(column).over(inside), F.lit(0))).cast("bigint")
+        for out, column in sums.items()
+    }
+    return ranged.join(F.broadcast(offsets), "_sum_part").select(*df.columns, *[c.alias(out) for out, c in before.items()])
 
 
-def number_by_position(
+def number_kinds(
     df: DataFrame,
     group_cols: list[str],
     pos_col: str,
-    id_col: str,
-    start: int = 1,
+    kinds: dict[str, tuple[Column, int]],
     chunk_positions: int = CHUNK_POSITIONS,
 ) -> DataFrame:
-    """Number rows 1..n (from ``start``) by (group_cols, pos_col), deterministically.
-
-    For rows located by a group (such as a file) and an integer position in
-    it, neither of them null.  Positions are cut into chunks of ``chunk_positions``; the rows of
-    one chunk are ranked by a window over that chunk alone, and each chunk's
-    offset is a prefix sum over the chunk sizes -- a table with one row per
-    chunk.  Nothing is sampled or persisted at row level, every expression
-    is deterministic, and a group holding a large share of the rows is
-    spread over many chunks instead of one task.
+    """Number several kinds of rows in one pass, each by (group_cols, pos_col).
+
+    ``kinds`` gives, for each new column, which rows it numbers and its first
+    number; other rows have null there.  Rows are located by a group (such as
+    a file) and an integer position in it, neither of them null.  Positions
+    are cut into chunks of ``chunk_positions``; the rows of one chunk are
+    counted by a window over that chunk alone, and each chunk's offset is a
+    prefix sum over the chunk sizes -- a table with one row per chunk.
+    Nothing is sampled or persisted at row level, every expression is
+    deterministic, and a group holding a large share of the rows is spread
+    over many chunks instead of one task.
     """
     keys = [*group_cols, "_pos_chunk"]
-    chunked = df.withColumn("_pos_chunk", F.floor(F.col(pos_col) / chunk_positions))
-    sizes = chunked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_chunk_rows"))
-    offsets = prefix_sums(sizes, keys, "_chunk_rows", "_chunk_offset").drop("_chunk_rows")
-    in_chunk = Window.partitionBy(*keys).orderBy(pos_col)
-    ranked = chunked.withColumn("_in_chunk", F.row_number().over(in_chunk))
-    number = (F.col("_chunk_offset") + F.col("_in_chunk") + F.lit(start - 1)).cast("bigint")
+    counts = {name: F.coalesce(condition, F.lit(False)).cast("bigint") for name, (condition, _) in kinds.items()}
+    chunked = df.select("*", F.floor(F.col(pos_col) / chunk_positions).alias("_pos_chunk"),
+                        *[c.alias(f"_is_{name}") for name, c in counts.items()])
+    sizes = chunked.groupBy(*keys).agg(*[F.sum(f"_is_{name}").alias(f"_size_{name}") for name in kinds])
+    offsets = prefix_sums(sizes, keys, {f"_before_{name}": f"_size_{name}" for name in kinds})
+    in_chunk = Window.partitionBy(*keys).orderBy(pos_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = chunked.select("*", *[F.sum(f"_is_{name}").over(in_chunk).alias(f"_nth_{name}") for name in kinds])
     # Plain equality, so that the join reuses the partitioning of the window.
-    return ranked.join(offsets, keys).select(*df.columns, number.alias(id_col))
+    joined = counted.join(offsets.select(*keys, *[f"_before_{name}" for name in kinds]), keys)
+    numbers = {
+        name: F.when(F.col(f"_is_{name}") == 1, F.col(f"_before_{name}") + F.col(f"_nth_{name}") + F.lit(first - 1))
+        for name, (_, first) in kinds.items()
+    }
+    return joined.select(*df.columns, *[c.cast("bigint").alias(name) for name, c in numbers.items()])
+
+
+def number_by_position(
+    df: DataFrame,
+    group_cols: list[str],
+    pos_col: str,
+    id_col: str,
+    start: int = 1,
+    chunk_positions: int = CHUNK_POSITIONS,
+) -> DataFrame:
+    """Number rows 1..n (from ``start``) by (group_cols, pos_col), deterministically; see ``number_kinds``."""
+    return number_kinds(df, group_cols, pos_col, {id_col: (F.lit(True), start)}, chunk_positions)

@@ -24,8 +24,8 @@ class LoadRejected(RuntimeError):
 
     def __init__(self, problems: dict[str, tuple[int, DataFrame]]):
         self.problems = problems
-        lines = [f"{name}: {count} row(s)" for name, (count, _) in problems.items()]
-        super().__init__("load rejected -- " + "; ".join(lines))
+        self.summary = "; ".join(f"{name}: {count} row(s)" for name, (count, _) in problems.items())
+        super().__init__(f"load rejected -- {self.summary}")
 
 
 @dataclass

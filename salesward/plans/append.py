@@ -16,23 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesward.operators.dedup import first_seen, lowest_ids
-from salesward.operators.numbering import number_by_position
-from salesward.plans.star import SALES_COLUMNS
-from salesward.sources.records import ROSTER_MARKER, SALES_MARKER
-
-
-@dataclass
-class IdState:
-    """Largest numbers given so far: product pairs, customer mentions, sale ids."""
-
-    product_number: int
-    customer_number: int
-    sale_id: int
+from salesward.operators.numbering import number_by_position, number_kinds
+from salesward.plans.star import SALES_COLUMNS, IdState, resolve_sales
+from salesward.sinks.publish import written
 
 
 @dataclass
 class Appended:
-    """Rows a feed append adds to each star table (lazy)."""
+    """Rows a feed append adds to each star table (lazy), and the largest numbers after it."""
 
     products: DataFrame
     customers: DataFrame
@@ -40,70 +31,31 @@ class Appended:
     state: IdState
 
 
-def _arrival_rank(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Attach each accepted file's arrival order columns (received_at, path)."""
-    return rows.join(files.select("path", F.col("received_at").alias("_arrived")), "path")
-
-
-def append_feed(
-    products: DataFrame,
-    customers: DataFrame,
-    state: IdState,
-    accepted_files: DataFrame,
-    accepted_txns: DataFrame,
-) -> Appended:
+def append_feed(products: DataFrame, customers: DataFrame, state: IdState, accepted_txns: DataFrame) -> Appended:
     """Plan the rows that appending accepted feed files adds to the star tables.
 
     ``accepted_txns`` are the typed transaction rows of accepted
-    dimension-feeding files (with ``feeds_sales``).
+    dimension-feeding files (with ``received_at`` and ``feeds_sales``).  They
+    are numbered once, customers' mentions and sales together, and written.
     """
-    txns = _arrival_rank(accepted_txns, accepted_files)
+    arrival = ["received_at", "path"]
+    mention = F.col("customer_name").isNotNull() & F.col("country").isNotNull()
+    txns = written(number_kinds(accepted_txns, arrival, "src_pos", {
+        "mention": (mention, state.customer_number + 1), "sale_id": (F.col("feeds_sales"), state.sale_id + 1),
+    }))
 
-    # products: each file's distinct names, numbered by arrival, then first position
     names = txns.where(F.col("product_name").isNotNull())
-    pairs = first_seen(names, ["_arrived", "path", "product_name"], "src_pos", "first_pos")
-    pairs = number_by_position(pairs, ["_arrived", "path"], "first_pos", "number", start=state.product_number + 1)
+    pairs = first_seen(names, [*arrival, "product_name"], "src_pos", "first_pos")
+    pairs = written(number_by_position(pairs, arrival, "first_pos", "number", start=state.product_number + 1))
     fresh_products = lowest_ids(pairs, ["product_name"], "number", "product_id").join(
         products.select("product_name"), "product_name", "left_anti"
     ).select("product_id", "product_name")
-
-    # customers: every mention with both parts, numbered by arrival, then position
-    mentions = txns.where(F.col("customer_name").isNotNull() & F.col("country").isNotNull())
-    mentions = number_by_position(mentions.select("_arrived", "path", "src_pos", "customer_name", "country"),
-                                  ["_arrived", "path"], "src_pos", "number", start=state.customer_number + 1)
-    fresh_customers = lowest_ids(mentions, ["customer_name", "country"], "number", "customer_id").join(
+    fresh_customers = lowest_ids(txns.where("mention is not null"), ["customer_name", "country"], "mention", "customer_id").join(
         customers.select("customer_name", "country"), ["customer_name", "country"], "left_anti"
     ).select("customer_id", "customer_name", "country")
 
-    all_products = products.select("product_id", "product_name").unionByName(fresh_products)
-    all_customers = customers.select("customer_id", "customer_name", "country").unionByName(fresh_customers)
-
-    # sales: elements of sales files, numbered by arrival, then position
-    sales = txns.where(F.col("feeds_sales"))
-    sales = sales.join(all_products, "product_name", "left").join(all_customers, ["customer_name", "country"], "left")
-    sales = number_by_position(sales, ["_arrived", "path"], "src_pos", "sale_id", start=state.sale_id + 1)
-
-    return Appended(
-        products=fresh_products,
-        customers=fresh_customers,
-        sales=sales.select(*SALES_COLUMNS),
-        state=state,
+    sales = resolve_sales(
+        txns.where("sale_id is not null"), products.select("product_id", "product_name").unionByName(fresh_products),
+        customers.select("customer_id", "customer_name", "country").unionByName(fresh_customers),
     )
-
-
-def id_state_of(txn_records: DataFrame) -> IdState:
-    """The largest numbers a load of ``txn_records`` gives, in one aggregation.
-
-    Numbers run 1..n without gaps, so each is a count: of distinct (file,
-    product name) pairs and of (customer, country) mentions in non-roster
-    files, and of elements of sales files.
-    """
-    dims = ~F.col("src_file").contains(ROSTER_MARKER)
-    pair = F.when(dims & F.col("sale.product").isNotNull(), F.struct("src_file", F.col("sale.product")))
-    mention = dims & F.col("customer").isNotNull() & F.col("country").isNotNull()
-    row = txn_records.agg(
-        F.count_distinct(pair).alias("pairs"),
-        F.count(F.when(mention, 1)).alias("mentions"),
-        F.count(F.when(F.col("src_file").contains(SALES_MARKER), 1)).alias("sales"),
-    ).first()
-    return IdState(product_number=int(row.pairs), customer_number=int(row.mentions), sale_id=int(row.sales))
+    return Appended(fresh_products, fresh_customers, sales.select(*SALES_COLUMNS), state.after(pairs, txns))

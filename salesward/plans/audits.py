@@ -15,13 +15,18 @@ from salesward.sources.records import SALES_MARKER
 
 
 def orphan_sales(located_sales: DataFrame, reps: DataFrame) -> DataFrame:
-    """Sales lacking a rep, product or customer; they stay in sales but leave some facts."""
-    known = reps.select("rep_id", F.lit(True).alias("_known_rep"))
-    flagged = located_sales.join(known, "rep_id", "left").select(
+    """Sales lacking a rep, product or customer; they stay in sales but leave some facts.
+
+    Unknown rep numbers are found among the distinct ones.  They are few, so
+    the join that marks their sales broadcasts them and moves no sale.
+    """
+    numbers = located_sales.where(F.col("rep_id").isNotNull()).select("rep_id").distinct()
+    unknown = numbers.join(reps, "rep_id", "left_anti").withColumn("_unknown", F.lit(True))
+    flagged = located_sales.join(unknown, "rep_id", "left").select(
         "sale_id",
         "src_file",
         "src_pos",
-        F.col("_known_rep").isNull().alias("missing_rep"),
+        (F.col("rep_id").isNull() | F.col("_unknown").isNotNull()).alias("missing_rep"),
         F.col("product_id").isNull().alias("missing_product"),
         F.col("customer_id").isNull().alias("missing_customer"),
     )

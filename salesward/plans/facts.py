@@ -1,10 +1,10 @@
 """Quarterly product and rep fact tables.
 
-Both facts aggregate the sales in two phases: first per rep number (and
-product) and period, then, after joining the small result to the
-dimensions, per output group.  The first phase is a map-side combined
-aggregation, so a rep that carries a large share of all sales reaches the
-join as a handful of rows instead of a hot key.
+Rep facts first add up the sales per rep number and quarter, so a rep that
+carries a large share of all sales reaches the join as a handful of rows.
+Per product that would hardly shrink them; there the territory is joined to
+the single sales, and each rep's sales are split by product, so that the
+sales are shuffled once and no rep fills a task.
 """
 
 from __future__ import annotations
@@ -15,30 +15,37 @@ from pyspark.sql import functions as F
 from salesward.functions import quarter_label, rep_name, sale_year
 
 
+#: Parts that the sales of one rep are split into, by product, where they are joined to the reps.
+REP_PARTS = 32
+
+
 def with_period(sales: DataFrame) -> DataFrame:
     """Add sale_year (0 when undated) and quarter ('Unknown' when undated)."""
     return sales.withColumn("sale_year", sale_year("sale_date")).withColumn("quarter", quarter_label("sale_date"))
 
 
-def build_product_facts(sales: DataFrame, products: DataFrame, reps: DataFrame) -> DataFrame:
-    """Amount and units per product, year, quarter and rep territory.
+def territory_facts(sales: DataFrame, reps: DataFrame, product: str) -> DataFrame:
+    """Amount and units per product (a column of the sales), year, quarter and rep territory.
 
     A sale without a product or without a matching rep drops out; a NULL
     territory is a group of its own.
     """
-    partial = (
-        with_period(sales.where(F.col("product_id").isNotNull() & F.col("rep_id").isNotNull()))
-        .groupBy("rep_id", "product_id", "sale_year", "quarter")
-        .agg(F.sum("total_amount").alias("amount"), F.sum("quantity").alias("units"))
+    sold = with_period(sales.where(F.col(product).isNotNull() & F.col("rep_id").isNotNull())).select(
+        "rep_id", F.pmod(F.hash(product), F.lit(REP_PARTS)).alias("part"), product, "sale_year", "quarter", "total_amount", "quantity"
     )
-    joined = partial.join(reps.select("rep_id", "territory"), "rep_id").join(products, "product_id")
-    facts = joined.groupBy("product_id", "product_name", "sale_year", "quarter", "territory").agg(
-        F.sum("amount").cast("decimal(28,2)").alias("total_amount_sold"),
-        F.sum("units").cast("bigint").alias("total_units_sold_per_region"),
+    parts = F.explode(F.sequence(F.lit(0), F.lit(REP_PARTS - 1))).alias("part")
+    joined = sold.join(reps.select("rep_id", "territory", parts), ["rep_id", "part"])
+    return joined.groupBy(product, F.col("sale_year").cast("int").alias("sale_year"), "quarter", "territory").agg(
+        F.sum("total_amount").cast("decimal(28,2)").alias("total_amount_sold"),
+        F.sum("quantity").cast("bigint").alias("total_units_sold_per_region"),
     )
-    return facts.select(
-        "product_id", "product_name", "total_amount_sold", "quarter",
-        F.col("sale_year").cast("int").alias("sale_year"), "total_units_sold_per_region", "territory",
+
+
+def build_product_facts(sales: DataFrame, products: DataFrame, reps: DataFrame) -> DataFrame:
+    """The product fact table of loaded sales; the names join the finished facts."""
+    return territory_facts(sales, reps, "product_id").join(products, "product_id").select(
+        "product_id", "product_name", "total_amount_sold", "quarter", "sale_year",
+        "total_units_sold_per_region", "territory",
     )
 
 
@@ -75,17 +82,7 @@ def product_name_facts(sales: DataFrame, reps: DataFrame) -> DataFrame:
     by product id -- without waiting for the id numbering.  Reports that
     show names only read this.
     """
-    partial = (
-        with_period(sales.where(F.col("product_name").isNotNull() & F.col("rep_id").isNotNull()))
-        .groupBy("rep_id", "product_name", "sale_year", "quarter")
-        .agg(F.sum("total_amount").alias("amount"), F.sum("quantity").alias("units"))
-    )
-    joined = partial.join(reps.select("rep_id", "territory"), "rep_id")
-    facts = joined.groupBy("product_name", "sale_year", "quarter", "territory").agg(
-        F.sum("amount").cast("decimal(28,2)").alias("total_amount_sold"),
-        F.sum("units").cast("bigint").alias("total_units_sold_per_region"),
-    )
-    return facts.withColumn("sale_year", F.col("sale_year").cast("int"))
+    return territory_facts(sales, reps, "product_name")
 
 
 def product_facts_from_names(sales: DataFrame, products: DataFrame, reps: DataFrame) -> DataFrame:
@@ -99,4 +96,3 @@ def product_facts_from_names(sales: DataFrame, products: DataFrame, reps: DataFr
         "product_id", "product_name", "total_amount_sold", "quarter", "sale_year",
         "total_units_sold_per_region", "territory",
     )
-

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from salesward.operators.numbering import number_rows
 from salesward.schemas import STAGED_TRANSACTIONS
+from salesward.sinks.publish import written
 from salesward.sources.feed import (
     DROP_FOLDER,
     list_feed_files,
@@ -59,7 +60,7 @@ def route_feed_files(feed: DataFrame, folder: str = DROP_FOLDER) -> DataFrame:
 
 @dataclass
 class FeedBatch:
-    """Parsed and screened feed files (all lazy)."""
+    """Parsed and screened feed files, all read from the written ``documents``."""
 
     documents: DataFrame
     transactions: DataFrame
@@ -97,9 +98,10 @@ def screen_feed(feed: DataFrame, folder: str = DROP_FOLDER) -> FeedBatch:
     """Parse every picked file and decide, per file, accept or quarantine.
 
     The screening is made inside each file's row (see ``parse_documents``),
-    so accepting or rejecting a file needs no join.
+    so accepting or rejecting a file needs no join.  The parsed files are
+    written once; all that follows reads them.
     """
-    documents = parse_documents(list_feed_files(feed, folder))
+    documents = written(parse_documents(list_feed_files(feed, folder)))
     transactions = typed_transactions(transaction_elements(documents))
     rosters = roster_elements(documents)
     invalid = invalid_records(transactions, rosters)

@@ -1,26 +1,28 @@
 """Publishing pipelines: load the star schema, refresh facts, refresh everything.
 
-These wrap the lazy plans with the steps a production run needs: checks
-before anything is written, all-or-nothing publication of each stage, and
-reruns that reproduce identical tables and ids.
+These wrap the plans with the steps a production run needs: checks before
+anything is published, all tables of a step or none, and reruns that
+reproduce identical tables and ids.  Each returns the names it published.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesward.operators.dedup import first_seen
 from salesward.operators.quality import Check, LoadRejected, assert_loadable
 from salesward.plans import facts, feed, history, reports, star
-from salesward.plans.append import IdState, append_feed, id_state_of
+from salesward.plans.append import append_feed
 from salesward.schemas import PUBLISHED, conform
-from salesward.sinks.publish import Warehouse
+from salesward.sinks.publish import Tables, Warehouse
 
-STAR_TABLES = ("products", "reps", "customers", "sales")
-FACT_PARTITIONS = {"product_facts": ["sale_year"], "rep_facts": ["sale_year"]}
+STAR_TABLES = ["products", "reps", "customers", "sales"]
+#: Published beside them, for later appends and facts: listings of reps already loaded, files applied, numbers given.
+APPEND_TABLES = ["rep_updates", "applied_files", "id_state"]
+FACT_TABLES = ["product_facts", "rep_facts"]
+_NUMBERS = "struct<product_number: bigint, customer_number: bigint, sale_id: bigint>"
 
 
 def load_checks(schema: star.StarSchema) -> list[Check]:
@@ -28,110 +30,103 @@ def load_checks(schema: star.StarSchema) -> list[Check]:
     return [
         Check("invalid roster rows", star.invalid_roster_rows(schema.rosters)),
         Check("rep key violations", star.rep_key_violations(schema.rosters)),
-        Check("invalid sales rows", star.invalid_sales_rows(schema.staged)),
+        Check("invalid sales rows", star.invalid_sales_rows(schema.transactions)),
     ]
 
 
-def load_star_schema(warehouse: Warehouse, rep_records: DataFrame, txn_records: DataFrame) -> dict[str, str]:
-    """Check the records, then publish products, reps, customers and sales together.
-
-    Also publishes ``id_state`` (largest product, customer and sale
-    numbers given), from which later appends continue.
-    """
+def write_star_schema(tables: Tables, rep_records: DataFrame, txn_records: DataFrame) -> None:
+    """Check the records and write products, reps, customers and sales, with the tables that later appends need."""
     schema = star.plan_star_schema(rep_records, txn_records)
     assert_loadable(load_checks(schema))
-    state = id_state_of(txn_records)
-    return warehouse.publish({
-        "products": conform(schema.products, PUBLISHED["products"]),
-        "reps": conform(schema.reps, PUBLISHED["reps"]),
-        "customers": conform(schema.customers, PUBLISHED["customers"]),
-        "sales": conform(schema.sales, PUBLISHED["sales"]),
-        "id_state": _state_frame(warehouse.spark, state),
-        "applied_files": warehouse.spark.createDataFrame([], "path string, received_at timestamp"),
-        "rep_updates": warehouse.spark.createDataFrame([], history.LISTING_SCHEMA),
-    })
+    for name in STAR_TABLES:
+        tables.start(name, conform(getattr(schema, name), PUBLISHED[name]))
+    tables.start("rep_updates", tables.spark.createDataFrame([], history.LISTING_SCHEMA))
+    tables.start("applied_files", tables.spark.createDataFrame([], "path string, received_at timestamp"))
+    tables.start("id_state", _state_row(tables, star.IdState(0, 0, 0), schema.state))
+
+
+def load_star_schema(warehouse: Warehouse, rep_records: DataFrame, txn_records: DataFrame) -> list[str]:
+    """Publish the star schema of the records: all tables, or none if a check fails."""
+    tables = warehouse.new_tables()
+    write_star_schema(tables, rep_records, txn_records)
+    warehouse.publish(tables, STAR_TABLES + APPEND_TABLES)
+    return STAR_TABLES
 
 
-def _state_frame(spark: SparkSession, state: IdState) -> DataFrame:
-    return spark.createDataFrame([(state.product_number, state.customer_number, state.sale_id)],
-                                 "product_number bigint, customer_number bigint, sale_id bigint")
+def _state_row(tables: Tables, before: star.IdState, after: star.IdState) -> DataFrame:
+    return tables.spark.createDataFrame([(astuple(before), astuple(after))], f"before {_NUMBERS}, after {_NUMBERS}")
 
 
-def _read_state(warehouse: Warehouse) -> IdState:
-    row = warehouse.table("id_state").first()
-    return IdState(int(row.product_number), int(row.customer_number), int(row.sale_id))
+def _state_before(tables: Tables, batch: str) -> star.IdState:
+    """The numbers given before a batch: as it found them if it was written before, else all that were given."""
+    states = tables.spark.read.parquet(tables.path("id_state"))
+    own = states.where(F.col("batch") == batch).select("before.*").first()
+    largest = [F.max(f"after.{c}") for c in ("product_number", "customer_number", "sale_id")]
+    return star.IdState(*(own or states.agg(*largest).first()))
 
 
-def append_feed_files(warehouse: Warehouse, batch: feed.FeedBatch) -> dict[str, str]:
-    """Append accepted feed files not applied before; publish the grown tables together.
+def append_feed_files(tables: Tables, accepted: feed.FeedBatch, batch: str) -> None:
+    """Append the accepted feed files that no other batch has applied, as one batch of every star table.
 
-    Files already listed in ``applied_files`` are skipped, so a file is
-    never appended twice.  New rows go to new folders appended to each
-    table; published rows are never rewritten.  Roster listings of reps
-    already in the dimension go to ``rep_updates``: the reps key admits one
-    row per rep number.  The product and rep facts follow the newest listing.
+    Published rows are never rewritten.  A batch that is appended again, after
+    a stop or by mistake, replaces its own partitions with the same rows and
+    ids: the numbers it may use are noted before any row is written, and the
+    sales come after the products and customers that they name.  Roster
+    listings of reps already in the dimension go to ``rep_updates``: the reps
+    key admits one row per rep number.  The facts follow the newest listing.
     """
-    applied = warehouse.table("applied_files").select("path")
-    files = batch.accepted.join(applied, "path", "left_anti")
-    txns = feed.accepted_transactions(batch).join(files.select("path"), "path", "left_semi")
-    rosters = feed.accepted_rosters(batch).join(files.select("path"), "path", "left_semi")
-    products, customers = warehouse.table("products"), warehouse.table("customers")
-    state = _read_state(warehouse)
-    appended = append_feed(products, customers, state, files, txns)
-    new_pairs = first_seen(txns.where(F.col("product_name").isNotNull()), ["path", "product_name"], "src_pos", "p").count()
-    new_mentions = txns.where(F.col("customer_name").isNotNull() & F.col("country").isNotNull()).count()
-    new_sales = txns.where(F.col("feeds_sales")).count()
-    new_reps, rep_updates = history.split_listings(warehouse.table("reps"), rosters)
-    return warehouse.publish(
-        tables={
-            "id_state": _state_frame(warehouse.spark, IdState(
-                state.product_number + new_pairs, state.customer_number + new_mentions, state.sale_id + new_sales)),
-        },
-        appends={
-            "products": conform(appended.products, PUBLISHED["products"]),
-            "customers": conform(appended.customers, PUBLISHED["customers"]),
-            "reps": conform(new_reps, PUBLISHED["reps"]),
-            "rep_updates": rep_updates,
-            "sales": conform(appended.sales, PUBLISHED["sales"]),
-            "applied_files": files.select("path", "received_at"),
-        },
-    )
-
-
-def refresh_fact_tables(warehouse: Warehouse) -> dict[str, str]:
+    files = accepted.accepted.join(tables.read("applied_files", but=batch).select("path"), "path", "left_anti")
+    txns = feed.accepted_transactions(accepted).join(files.select("path"), "path", "left_semi")
+    rosters = feed.accepted_rosters(accepted).join(files.select("path"), "path", "left_semi")
+    before = _state_before(tables, batch)
+    appended = append_feed(tables.read("products", but=batch), tables.read("customers", but=batch), before, txns)
+    tables.put("id_state", _state_row(tables, before, appended.state), batch)
+    new_reps, rep_updates = history.split_listings(tables.read("reps", but=batch), rosters)
+    rows = {"products": appended.products, "customers": appended.customers, "reps": new_reps, "sales": appended.sales}
+    for name, added in rows.items():
+        tables.put(name, conform(added, PUBLISHED[name]), batch)
+    tables.put("rep_updates", rep_updates, batch)
+    tables.put("applied_files", files.select("path", "received_at"), batch)
+
+
+def refresh_fact_tables(warehouse: Warehouse) -> list[str]:
     """Rebuild both fact tables from the published star schema, replacing them whole."""
     sales, products = warehouse.table("sales"), warehouse.table("products")
     reps = history.newest_reps(warehouse.table("reps"), warehouse.table("rep_updates"))
-    return warehouse.publish(
-        {
-            "product_facts": conform(facts.build_product_facts(sales, products, reps), PUBLISHED["product_facts"]),
-            "rep_facts": conform(facts.build_rep_facts(sales, reps), PUBLISHED["rep_facts"]),
-        },
-        partition_by=FACT_PARTITIONS,
-    )
-
-
-def publish_feed_results(warehouse: Warehouse, batch: feed.FeedBatch) -> dict[str, str]:
-    """Write accepted transaction rows, accepted roster rows and the quarantine."""
-    return warehouse.publish({
+    return _publish(warehouse, {
+        "product_facts": conform(facts.build_product_facts(sales, products, reps), PUBLISHED["product_facts"]),
+        "rep_facts": conform(facts.build_rep_facts(sales, reps), PUBLISHED["rep_facts"]),
+    }, partition_by=["sale_year"])
+
+
+def _publish(warehouse: Warehouse, made: dict[str, DataFrame], partition_by: list[str] | None = None) -> list[str]:
+    tables = warehouse.new_tables()
+    for name, df in made.items():
+        tables.create(name, df, partition_by)
+    warehouse.publish(tables, list(made))
+    return list(made)
+
+
+def publish_feed_results(warehouse: Warehouse, batch: feed.FeedBatch) -> list[str]:
+    """Publish accepted transaction rows, accepted roster rows and the quarantine."""
+    return _publish(warehouse, {
         "feed_sales": feed.ingest_feed_folder(batch),
         "feed_reps": feed.accepted_rosters(batch).select(*feed.ROSTER_COLUMNS, "received_at"),
         "feed_quarantine": batch.rejected,
     })
 
 
-def publish_reports(warehouse: Warehouse) -> dict[str, str]:
+def publish_reports(warehouse: Warehouse) -> list[str]:
     """Compute the four reports and their chart series from the published facts."""
-    made = reports.run_reports(warehouse.table("product_facts"), warehouse.table("rep_facts"))
-    return warehouse.publish(made)
+    return _publish(warehouse, reports.run_reports(warehouse.table("product_facts"), warehouse.table("rep_facts")))
 
 
 @dataclass
 class RefreshResult:
-    """The warehouse after a refresh and what each step did: (step, status, detail)."""
+    """What each step of a refresh did, as (step, status, detail), and the names it published."""
 
-    warehouse: Warehouse
     steps: list[tuple[str, str, str]]
+    published: list[str]
 
 
 def warehouse_refresh(warehouse: Warehouse, rep_records: DataFrame, txn_records: DataFrame,
@@ -144,38 +139,33 @@ def warehouse_refresh(warehouse: Warehouse, rep_records: DataFrame, txn_records:
     load step's outcome rather than raised, so the feed results (and the
     quarantine that explains bad files) are still published.
     """
-    steps: list[tuple[str, str, str]] = []
     batch = feed.screen_feed(feed_files)
-    batch.documents.persist()
+    published = publish_feed_results(warehouse, batch)
+    steps = [("ingest feed files", "published", "feed_sales, feed_reps, feed_quarantine")]
     try:
-        publish_feed_results(warehouse, batch)
-        steps.append(("ingest feed files", "published", "feed_sales, feed_reps, feed_quarantine"))
-        try:
-            # Readers never see the loaded records without the feed files.
-            with warehouse.together():
-                load_star_schema(warehouse, rep_records, txn_records)
-                append_feed_files(warehouse, batch)
-        except LoadRejected as rejected:
-            detail = "; ".join(f"{name}: {count} row(s)" for name, (count, _) in rejected.problems.items())
-            steps.append(("load star schema", "rejected", detail))
-            for later in ("append feed files", "rebuild facts", "produce reports"):
-                steps.append((later, "skipped", "the star load was rejected; earlier tables stay current"))
-            return RefreshResult(warehouse, steps)
-        steps.append(("load star schema", "published", "products, reps, customers, sales"))
-        steps.append(("append feed files", "published", "accepted feed files appended once"))
-    finally:
-        batch.documents.unpersist()
-    refresh_fact_tables(warehouse)
+        # Readers never see the loaded records without the feed files.
+        tables = warehouse.new_tables()
+        write_star_schema(tables, rep_records, txn_records)
+        append_feed_files(tables, batch, "feed")
+        warehouse.publish(tables, STAR_TABLES + APPEND_TABLES)
+    except LoadRejected as rejected:
+        steps.append(("load star schema", "rejected", rejected.summary))
+        for later in ("append feed files", "rebuild facts", "produce reports"):
+            steps.append((later, "skipped", "the star load was rejected; earlier tables stay current"))
+        return RefreshResult(steps, published)
+    steps.append(("load star schema", "published", "products, reps, customers, sales"))
+    steps.append(("append feed files", "published", "accepted feed files appended once"))
+    published += STAR_TABLES + refresh_fact_tables(warehouse)
     steps.append(("rebuild facts", "published", "product_facts, rep_facts"))
-    publish_reports(warehouse)
+    published += publish_reports(warehouse)
     steps.append(("produce reports", "published", "four reports and their chart series"))
-    return RefreshResult(warehouse, steps)
+    return RefreshResult(steps, published)
 
 
-def published_sizes(warehouse: Warehouse) -> DataFrame:
+def published_sizes(warehouse: Warehouse, names: list[str]) -> DataFrame:
     """One row per published table with its row count (one lazy union)."""
     parts = [warehouse.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
-             for name in sorted(warehouse.current_tables())]
+             for name in sorted(names)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

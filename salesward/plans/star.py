@@ -17,13 +17,14 @@ Ids depend only on file names and positions, never on partitioning or run.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesward.operators.dedup import first_seen, keep_last, lowest_ids, removed_numbers
-from salesward.operators.numbering import number_by_position
+from salesward.operators.numbering import number_by_position, number_kinds
+from salesward.sinks.publish import written
 from salesward.sources.records import ROSTER_MARKER, SALES_MARKER, stage_rosters, stage_transactions
 
 REP_COLUMNS = ["rep_id", "first_name", "last_name", "territory", "commission"]
@@ -113,8 +114,8 @@ def products_from_pairs(pairs: DataFrame) -> DataFrame:
     return lowest_ids(pairs, ["product_name"], "number", "product_id").select("product_id", "product_name")
 
 
-def duplicate_products_from_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
-    removed = removed_numbers(pairs, products, "number", "product_id")
+def duplicate_products_from_pairs(pairs: DataFrame) -> DataFrame:
+    removed = removed_numbers(pairs, ["product_name"], "number")
     return removed.select(F.col("number").alias("product_id"), "product_name")
 
 
@@ -141,8 +142,8 @@ def customers_from_mentions(mentions: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_customers_from_mentions(mentions: DataFrame, customers: DataFrame) -> DataFrame:
-    removed = removed_numbers(mentions, customers, "number", "customer_id")
+def duplicate_customers_from_mentions(mentions: DataFrame) -> DataFrame:
+    removed = removed_numbers(mentions, ["customer_name", "country"], "number")
     return removed.select(F.col("number").alias("customer_id"), "customer_name", "country")
 
 
@@ -163,63 +164,79 @@ def resolve_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -
     return with_product.join(customers, ["customer_name", "country"], "left")
 
 
-def sales_with_products(staged: DataFrame, products: DataFrame) -> DataFrame:
-    """Sales rows with their product id, for the facts.
+def invalid_sales_rows(staged: DataFrame) -> DataFrame:
+    """Sales rows whose quantity or total is missing or not a number."""
+    return sales_rows(staged).where(F.col("quantity").isNull() | F.col("total_amount").isNull())
+
+
+@dataclass
+class IdState:
+    """Largest numbers given so far: product pairs, customer mentions, sale ids."""
+
+    product_number: int
+    customer_number: int
+    sale_id: int
+
+    def after(self, pairs: DataFrame, transactions: DataFrame) -> IdState:
+        """The state once these product pairs (``number``) and transactions (``mention``, ``sale_id``) are numbered too."""
+        given = (*pairs.agg(F.max("number")).first(), *transactions.agg(F.max("mention"), F.max("sale_id")).first())
+        return IdState(*[before if number is None else int(number) for number, before in zip(given, astuple(self), strict=True)])
+
 
-    The facts read only product, rep, date, quantity and amount, so they do
-    not wait for sale ids or customer ids -- the optimizer cannot drop an
-    unused outer join by itself.
+def number_transactions(txn_records: DataFrame) -> DataFrame:
+    """Typed transaction rows with the numbers of their customer mention and of their sale, in one pass.
+
+    ``mention`` counts the (customer, country) mentions with both parts of all
+    non-roster files, ``sale_id`` the elements of sales files; each is null elsewhere.
     """
-    return sales_rows(staged).join(products, "product_name", "left")
+    mention = ~F.col("src_file").contains(ROSTER_MARKER) & F.col("customer_name").isNotNull() & F.col("country").isNotNull()
+    return number_kinds(stage_transactions(txn_records), ["src_file"], "src_pos", {
+        "mention": (mention, 1), "sale_id": (F.col("src_file").contains(SALES_MARKER), 1),
+    })
 
 
-def located_sales(staged: DataFrame, products: DataFrame, customers: DataFrame, start: int = 1) -> DataFrame:
-    """Sales with ids plus the (src_file, src_pos) of their element."""
-    # Number first: the chunk sizes then come from a scan of (src_file,
-    # src_pos) alone, not from the parsed and resolved rows.
-    numbered = number_by_position(sales_rows(staged), ["src_file"], "src_pos", "sale_id", start=start)
-    resolved = resolve_sales(numbered, products, customers)
-    return resolved.select("src_file", "src_pos", *SALES_COLUMNS)
+def customers_from_transactions(transactions: DataFrame) -> DataFrame:
+    """The customers dimension of numbered transactions."""
+    return customers_from_mentions(transactions.where("mention is not null").withColumnRenamed("mention", "number"))
 
 
-def invalid_sales_rows(staged: DataFrame) -> DataFrame:
-    """Sales rows whose quantity or total is missing or not a number."""
-    return sales_rows(staged).where(F.col("quantity").isNull() | F.col("total_amount").isNull())
+def located_sales(transactions: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales of numbered transactions with all ids, and the (src_file, src_pos) of their element."""
+    resolved = resolve_sales(transactions.where("sale_id is not null"), products, customers)
+    return resolved.select("src_file", "src_pos", *SALES_COLUMNS)
 
 
 @dataclass
 class StarSchema:
-    """The four star tables (lazy), plus the located sales and numbering inputs."""
+    """The four star tables, with the located sales, the numbered transactions and the typed rosters behind them."""
 
     products: DataFrame
     reps: DataFrame
     customers: DataFrame
     sales: DataFrame
     located_sales: DataFrame
-    product_pairs: DataFrame
-    customer_mentions: DataFrame
-    staged: DataFrame
+    transactions: DataFrame
     rosters: DataFrame
+    state: IdState
 
 
 def plan_star_schema(rep_records: DataFrame, txn_records: DataFrame) -> StarSchema:
-    """Build the lazy plans of all four star tables from the record tables."""
-    staged = stage_transactions(txn_records)
+    """Build the star tables from the record tables.
+
+    Records are typed and numbered once and written, as are the products and
+    customers that the sales look up; reps and sales stay lazy.
+    """
+    transactions, pairs = written(number_transactions(txn_records)), written(numbered_product_pairs(txn_records))
+    products, customers = written(products_from_pairs(pairs)), written(customers_from_transactions(transactions))
     rosters = roster_listings(rep_records)
-    pairs = numbered_product_pairs(txn_records)
-    products = products_from_pairs(pairs)
-    mentions = numbered_customer_mentions(txn_records)
-    customers = customers_from_mentions(mentions)
-    reps = build_reps(rosters)
-    located = located_sales(staged, products, customers)
+    located = located_sales(transactions, products, customers)
     return StarSchema(
         products=products,
-        reps=reps,
+        reps=build_reps(rosters),
         customers=customers,
         sales=located.select(*SALES_COLUMNS),
         located_sales=located,
-        product_pairs=pairs,
-        customer_mentions=mentions,
-        staged=staged,
+        transactions=transactions,
         rosters=rosters,
+        state=IdState(0, 0, 0).after(pairs, transactions),
     )

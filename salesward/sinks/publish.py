@@ -1,138 +1,113 @@
-"""All-or-nothing publishing of warehouse tables.
+"""Publish warehouse tables as views of the session catalog.
 
-A Parquet overwrite is not atomic: a failed overwrite can leave a table with
-no data files at all.  A warehouse therefore never writes in place.  Every
-publication writes its tables into fresh version folders, and only when all
-of them are written (and, for a load, checked) does it append one commit
-record mapping each table name to its folder.  Readers follow the latest
-commit record, so they see either the old tables or all the new ones.
+An overwrite in place can leave a table with half of its files.  So a load
+writes its tables to a folder of its own, and only when all are written and
+checked do the views of their names point there: readers see the old tables
+until then, and a load that fails changes nothing.  Anyone can then query the
+tables by name with ``spark.sql``.
 
-Layout under the warehouse root::
+Tables that grow are partitioned by ``batch``.  Writing a batch replaces the
+partition of that name, so a batch that is written again changes nothing.
 
-    tables/<name>/v=<version>/...   table data, one folder per publication
-    _commits/                        JSON commit records: version, mapping
-
-A table is a list of folders: a publication either replaces a table by one
-new folder or appends a folder to its list, so appended rows never rewrite
-the rows already published.
-
-Commit records are appended with Spark's file commit protocol, so a record
-appears whole or not at all.  Folders of a publication that failed before
-its commit stay unreferenced and are never read.
+Views last as long as the session's catalog: with a Hive metastore across
+sessions, else until the application ends.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from salesward.operators.quality import Check, assert_loadable
+from salesward.session import checkpoint_dir
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.StringType()),
-    T.StructField("tables", T.StringType()),
-])
+FIRST_BATCH = "load"
 
 
 def new_version() -> str:
-    """A version id that sorts by creation time and never repeats."""
+    """A folder name that sorts by creation time and never repeats."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back, for results that several steps use."""
+    path = f"{checkpoint_dir(df.sparkSession)}/written-{new_version()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@dataclass
+class Tables:
+    """Parquet tables in one folder, published or not."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def create(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write a table that stays as it is, and read it back."""
+        df.write.partitionBy(*partition_by or []).parquet(self.path(name))
+        rows = self.spark.read.schema(df.schema).parquet(self.path(name))
+        if partition_by and rows.isEmpty():  # without partitions, a file must tell the columns
+            df.limit(0).write.mode("append").parquet(self.path(name))
+        return rows
+
+    def start(self, name: str, df: DataFrame) -> DataFrame:
+        """Write the first batch of a table that grows, and read it back."""
+        df.write.parquet(f"{self.path(name)}/batch={FIRST_BATCH}")
+        return self.read(name)
+
+    def put(self, name: str, df: DataFrame, batch: str | int) -> None:
+        """Add a batch to a table that grows, in place of an earlier one of that name."""
+        writer = df.withColumn("batch", F.lit(batch)).write.partitionBy("batch").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
+
+    def read(self, name: str, but: str | None = None) -> DataFrame:
+        """A table that grows, if need be without the batch ``but``."""
+        rows = self.spark.read.parquet(self.path(name))
+        return (rows if but is None else rows.where(F.col("batch") != but)).drop("batch")
+
+
+@dataclass
 class Warehouse:
-    """A folder of published tables (see module docstring)."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._pending: dict[str, list[str]] | None = None
-
-    # ------------------------------------------------------------ reading
-
-    def _commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def current_tables(self) -> dict[str, list[str]]:
-        """Table name -> folders of the latest commit (empty before the first)."""
-        if self._pending is not None:
-            return dict(self._pending)
-        try:
-            commits = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path())
-            latest = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        except Exception as err:  # no commit yet: the folder does not exist
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return {}
-            raise
-        return json.loads(latest[0]["tables"]) if latest else {}
+    """Published tables: views in ``schema`` (by default the current one) over folders below ``root``."""
+
+    spark: SparkSession
+    root: str
+    schema: str | None = None
+
+    def _view(self, name: str) -> str:
+        return ".".join(f"`{part}`" for part in (self.schema, name) if part)
+
+    def new_tables(self) -> Tables:
+        """A new folder for the tables of one load."""
+        return Tables(self.spark, f"{self.root.rstrip('/')}/{new_version()}")
+
+    def publish(self, tables: Tables, names: list[str]) -> None:
+        """Point the views of these names to ``tables``.  Call it when all of them are written and checked."""
+        statements = []
+        for name in names:
+            columns = [f"`{c}`" for c in self.spark.read.parquet(tables.path(name)).columns if c != "batch"]
+            statements.append(
+                f"CREATE OR REPLACE VIEW {self._view(name)} TBLPROPERTIES ('folder' = '{tables.folder}') "
+                f"AS SELECT {', '.join(columns)} FROM parquet.`{tables.path(name)}`"
+            )
+        for statement in statements:
+            self.spark.sql(statement)
 
     def has_table(self, name: str) -> bool:
-        return name in self.current_tables()
+        return self.spark.catalog.tableExists(self._view(name))
 
     def table(self, name: str) -> DataFrame:
-        """Read the published version of a table."""
-        tables = self.current_tables()
-        if name not in tables:
-            raise KeyError(f"table {name!r} has not been published in {self.root}")
-        return self.spark.read.parquet(*tables[name])
-
-    # ------------------------------------------------------------ writing
-
-    def publish(
-        self,
-        tables: dict[str, DataFrame] | None = None,
-        partition_by: dict[str, list[str]] | None = None,
-        checks_after_write: list[Check] | None = None,
-        appends: dict[str, DataFrame] | None = None,
-    ) -> dict[str, list[str]]:
-        """Write ``tables`` (replacing) and ``appends`` (adding) and publish them together.
-
-        ``checks_after_write`` may build checks on the written folders; any
-        failure raises before the commit, leaving the old tables current.
-        """
-        partition_by = partition_by or {}
-        version = new_version()
-        mapping = self.current_tables()
-        for name, df in {**(tables or {}), **(appends or {})}.items():
-            path = f"{self.root}/tables/{name}/v={version}"
-            writer = df.write.mode("errorifexists")
-            if partition_by.get(name):
-                writer = writer.partitionBy(*partition_by[name])
-            writer.parquet(path)
-            if appends and name in appends:
-                mapping[name] = [*mapping.get(name, []), path]
-            else:
-                mapping[name] = [path]
-        if checks_after_write:
-            assert_loadable(checks_after_write)
-        if self._pending is None:
-            self._commit(version, mapping)
-        else:
-            self._pending = mapping
-        return mapping
-
-    def _commit(self, version: str, mapping: dict[str, list[str]]) -> None:
-        record = self.spark.createDataFrame([(version, json.dumps(mapping, sort_keys=True))], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._commits_path())
-
-    @contextmanager
-    def together(self) -> Iterator[None]:
-        """Make all publications inside the block visible at once, when it ends.
-
-        Inside it, this warehouse already reads what was written.  An error
-        leaves the old tables current.
-        """
-        self._pending = self.current_tables()
-        try:
-            yield
-            mapping = self._pending
-        finally:
-            self._pending = None
-        self._commit(new_version(), mapping)
+        return self.spark.table(self._view(name))
+
+    def published(self, name: str) -> Tables:
+        """The tables that were published with ``name``, to add batches to them."""
+        row = self.spark.sql(f"SHOW TBLPROPERTIES {self._view(name)} ('folder')").first()
+        return Tables(self.spark, row["value"])

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from salesward.operators.numbering import number_by_position, number_rows, number_within_groups
+from salesward.operators.numbering import number_by_position, number_kinds, number_rows, number_within_groups
 
 
 def _rows(n_files=7, hot=3000, seed=5):
@@ -59,3 +59,14 @@ def test_position_numbering_plan_is_deterministic(spark):
     df = spark.createDataFrame(_rows(seed=3), "src_file string, src_pos bigint, v string")
     plan = number_by_position(df, ["src_file"], "src_pos", "n")._jdf.queryExecution().optimizedPlan().toString()
     assert "monotonically_increasing_id" not in plan and "rand" not in plan.lower().replace("range", "")
+
+
+def test_kinds_are_numbered_apart_in_one_pass(spark):
+    rows = _rows(seed=4)
+    df = spark.createDataFrame(rows, "src_file string, src_pos bigint, v string").repartition(3, "v")
+    kinds = {"n": (F.col("v") == "a", 1), "m": (F.col("src_file") > "file-03", 50)}
+    found = {(r.src_file, r.src_pos): (r.n, r.m) for r in number_kinds(df, ["src_file"], "src_pos", kinds, 64).collect()}
+    n, m = 0, 49
+    for file, pos, v in sorted(rows, key=lambda r: r[:2]):
+        n, m = n + (v == "a"), m + (file > "file-03")
+        assert found[file, pos] == (n if v == "a" else None, m if file > "file-03" else None)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesward import jobs
-from salesward.operators.quality import Check, LoadRejected
+from salesward.operators.quality import LoadRejected
 from salesward.plans import facts, feed, history, refresh
 from salesward.sinks.publish import Warehouse
 from salesward.sources.feed import read_all_deliveries, read_feed_table
@@ -12,33 +12,70 @@ from salesward.sources.records import read_rep_records, read_txn_records
 from tests.compare import rows_of_spark
 
 
-def test_failed_publication_keeps_old_tables(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    wh.publish({"t": spark.range(3)})
-    bad = Check("always fails", spark.range(1))
-    with pytest.raises(LoadRejected):
-        wh.publish({"t": spark.range(10), "u": spark.range(2)}, checks_after_write=[bad])
-    assert wh.table("t").count() == 3
-    assert not wh.has_table("u")
+def names(spark, scratch, schema):
+    """A warehouse whose views have a schema of their own."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{scratch}/{schema}'")
+    return Warehouse(spark, scratch, schema)
+
+
+def publish(wh, **tables):
+    written = wh.new_tables()
+    for name, df in tables.items():
+        written.create(name, df)
+    wh.publish(written, list(tables))
 
 
-def test_publications_together_appear_at_once(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    wh.publish({"t": spark.range(3)})
-    with pytest.raises(ZeroDivisionError), wh.together():
-        wh.publish({"t": spark.range(10)})
-        1 / 0
+def test_views_move_only_when_told(spark, scratch):
+    wh = names(spark, scratch, "moved")
+    publish(wh, t=spark.range(3))
+    later = wh.new_tables()
+    later.create("t", spark.range(10))
     assert wh.table("t").count() == 3
-    with wh.together():
-        wh.publish({"t": spark.range(10)})
-        wh.publish(appends={"t": wh.table("t").where("id < 2")})
-        assert (wh.table("t").count(), Warehouse(spark, scratch).table("t").count()) == (12, 3)
-    assert Warehouse(spark, scratch).table("t").count() == 12
+    wh.publish(later, ["t"])
+    assert wh.table("t").count() == spark.sql("SELECT * FROM moved.t").count() == 10
+    with pytest.raises(Exception):
+        wh.publish(later, ["t", "absent"])
+    assert wh.table("t").count() == 10 and not wh.has_table("absent")
+
+
+def test_a_batch_written_again_replaces_itself(spark, scratch):
+    wh = names(spark, scratch, "batches")
+    tables = wh.new_tables()
+    tables.start("t", spark.range(3))
+    wh.publish(tables, ["t"])
+    for batch in ("a", "b", "a"):
+        wh.published("t").put("t", spark.range(10, 15), batch)
+    assert wh.table("t").columns == ["id"]
+    assert wh.table("t").count() == 13 and tables.read("t", but="a").count() == 8
+
+
+def test_empty_tables_keep_their_columns(spark, scratch):
+    wh = names(spark, scratch, "nothing")
+    tables = wh.new_tables()
+    tables.create("t", spark.range(0).selectExpr("id", "id AS year"), ["year"])
+    wh.publish(tables, ["t"])
+    assert wh.table("t").columns == ["id", "year"] and wh.table("t").isEmpty()
+
+
+def test_sql_over_all_six_tables(spark, small):
+    shares = jobs.query_warehouse_in_sql(spark, small)
+    total = spark.sql("""
+        SELECT round(sum(share)) AS facts, count(*) AS groups, min(share) AS least, max(share) AS most FROM (
+            SELECT sum(CAST(s.total_amount AS DOUBLE) / CAST(f.total_amount_sold AS DOUBLE)) AS share
+            FROM sales s JOIN products p USING (product_id) JOIN reps r USING (rep_id)
+            LEFT JOIN customers c ON s.customer_id = c.customer_id
+            JOIN product_facts f ON f.product_id = s.product_id AND f.territory <=> r.territory
+                AND f.sale_year = coalesce(year(s.sale_date), 0) AND f.quarter = coalesce('Q' || quarter(s.sale_date), 'Unknown')
+            WHERE f.total_amount_sold <> 0 AND concat_ws(' ', r.first_name, r.last_name) IN (SELECT rep_name FROM rep_facts)
+            GROUP BY f.product_id, f.sale_year, f.quarter, f.territory)""").first()
+    assert total.facts == total.groups > 0 and total.least > 0.999999 and total.most < 1.000001
+    assert shares.count() == shares.select("sale_id").distinct().count()
+    assert jobs.query_warehouse_in_sql(spark, small, "SELECT count(*) AS n FROM customers").first().n == spark.table("customers").count()
 
 
 def test_refresh_restates_facts_with_feed_sales_and_newest_listings(spark, small, scratch):
     reps, txns, files = read_rep_records(spark, small), read_txn_records(spark, small), read_all_deliveries(spark, small)
-    wh = Warehouse(spark, scratch)
+    wh = names(spark, scratch, "restated")
     result = refresh.warehouse_refresh(wh, reps, txns, files)
     assert {state for _, state, _ in result.steps} == {"published"}
     assert wh.table("reps").groupBy("rep_id").count().where("count > 1").isEmpty()
@@ -58,8 +95,8 @@ def test_refresh_restates_facts_with_feed_sales_and_newest_listings(spark, small
 
 def test_rejected_load_publishes_nothing(spark, data_root, scratch):
     odd = f"{data_root}/odd"
-    wh = Warehouse(spark, scratch)
-    wh.publish({"sales": spark.range(1)})
+    wh = names(spark, scratch, "kept")
+    publish(wh, sales=spark.range(1))
     with pytest.raises(LoadRejected):
         refresh.load_star_schema(wh, read_rep_records(spark, odd), read_txn_records(spark, odd))
     assert wh.table("sales").count() == 1 and not wh.has_table("products")
@@ -68,7 +105,7 @@ def test_rejected_load_publishes_nothing(spark, data_root, scratch):
 def test_rerun_is_identical_and_appends_apply_once(spark, data_root, scratch):
     folder = f"{data_root}/sf0.01"
     reps, txns = read_rep_records(spark, folder), read_txn_records(spark, folder)
-    first, second = Warehouse(spark, f"{scratch}/a"), Warehouse(spark, f"{scratch}/b")
+    first, second = names(spark, scratch, "first_load"), names(spark, scratch, "second_load")
     refresh.load_star_schema(first, reps, txns)
     refresh.load_star_schema(second, reps, txns)
     for name in refresh.STAR_TABLES:
@@ -76,14 +113,18 @@ def test_rerun_is_identical_and_appends_apply_once(spark, data_root, scratch):
 
     batch = feed.screen_feed(read_feed_table(spark, folder))
     before = first.table("sales").count()
-    refresh.append_feed_files(first, batch)
+    refresh.append_feed_files(first.published("sales"), batch, "monday")
     grown = first.table("sales")
     added = grown.count() - before
     assert added == feed.ingest_feed_folder(batch).count() > 0
     ids = grown.agg(F.min("sale_id"), F.max("sale_id"), F.countDistinct("sale_id")).first()
     assert tuple(ids) == (1, before + added, before + added)
-    refresh.append_feed_files(first, batch)
-    assert first.table("sales").count() == before + added
+    tables = {name: rows_of_spark(first.table(name)) for name in refresh.STAR_TABLES + refresh.APPEND_TABLES}
+    # The same files in another batch add nothing; the same batch again replaces itself.
+    for name in ("tuesday", "monday"):
+        refresh.append_feed_files(first.published("sales"), batch, name)
+        for table in refresh.STAR_TABLES:
+            assert rows_of_spark(first.table(table)) == tables[table], (name, table)
 
     refresh.refresh_fact_tables(first)
     newest = history.newest_reps(first.table("reps"), first.table("rep_updates"))
@@ -96,7 +137,7 @@ def test_rerun_is_identical_and_appends_apply_once(spark, data_root, scratch):
 def test_published_tables_keep_their_declared_layout(spark, small, scratch):
     from salesward.schemas import PUBLISHED
 
-    wh = Warehouse(spark, scratch)
+    wh = names(spark, scratch, "layout")
     refresh.load_star_schema(wh, read_rep_records(spark, small), read_txn_records(spark, small))
     refresh.refresh_fact_tables(wh)
     for name, schema in PUBLISHED.items():
@@ -110,7 +151,7 @@ def test_published_tables_keep_their_declared_layout(spark, small, scratch):
 
 def test_refresh_reports_a_rejected_load_and_keeps_the_feed_results(spark, data_root, scratch):
     odd = f"{data_root}/odd"
-    wh = Warehouse(spark, scratch)
+    wh = names(spark, scratch, "rejected")
     result = refresh.warehouse_refresh(wh, read_rep_records(spark, odd), read_txn_records(spark, odd),
                                        read_feed_table(spark, odd))
     status = {step: state for step, state, _ in result.steps}
