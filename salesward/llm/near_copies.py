@@ -24,8 +24,8 @@ from salesward.llm.text import hash_shingles, hash_words, mix, text_slices
 REGISTERS = 256
 #: Chance that two different smallest hashes leave the same register: equal leading zeros and equal mantissa.
 _COLLISION = 1 / 3 / 16
-#: Members compared in one group.
-GROUP_ROWS = 400
+#: Members of one group whose texts are compared, and whose sketches are.
+GROUP_ROWS, SKETCH_ROWS = 400, 4000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -219,6 +219,16 @@ def _parts(column: str, count: str):
     return F.pmod(F.xxhash64(column, F.lit(3)), F.greatest(F.lit(1), F.ceil(F.col(count) / (GROUP_ROWS / 2)))).cast("int")
 
 
+def _tiles(groups: DataFrame, limit: int) -> DataFrame:
+    """Deal groups of (group_key, doc_id, label) with more than ``limit`` rows out to smaller ones in which all members still meet."""
+    large = groups.groupBy("group_key").agg(F.count("*").alias("n")).where(F.col("n") > limit)
+    parts = F.coalesce(F.ceil(F.col("n") / (limit / 2)), F.lit(1)).cast("int")
+    dealt = groups.join(large, "group_key", "left").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(3)), "parts").cast("int"))
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        F.xxhash64("group_key", F.least("part", "other"), F.greatest("part", "other")).alias("group_key"), "doc_id", "label"
+    )
+
+
 def near_copies(documents: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
     """Components of near-duplicate documents: (doc_id, n_shingles, component_id, kept).
 
@@ -232,8 +242,8 @@ def near_copies(documents: DataFrame, threshold: float = 0.8, size: int = 5) ->
     Documents with equal sets are joined first and go on as one.  Candidates
     that share a band are then compared in two steps: with the head that each
     shares most bands with, and, where a band still holds several components,
-    all members with each other in groups of bounded size, by their sketches
-    first and on the texts of those that may link.
+    all members with each other, by their sketches first and on the texts of
+    those that may link; both in groups of bounded size.
     """
     sketches = settled(sketch(documents, size, threshold))
     sets = ["n_shingles", "low", "high"]
@@ -252,14 +262,11 @@ def near_copies(documents: DataFrame, threshold: float = 0.8, size: int = 5) ->
     links = _verified(groups, documents, size, threshold)
 
     joined = connected_components(links)
-    labelled = candidates.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "n", "doc_id", F.coalesce("component", "doc_id").alias("label"))
+    labelled = candidates.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("label"))
     open_bands = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
-    left = labelled.join(open_bands, "key").withColumn("part", _parts("doc_id", "n"))
-    others = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.col("n") / (GROUP_ROWS / 2)).cast("int") - 1))
-    tiles = left.withColumn("other", F.explode(others)).select(
-        F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("group_key"), "doc_id", "label"
-    )
-    more = _verified(_plausible(tiles, sketches, threshold), documents, size, threshold)
+    left = labelled.join(open_bands, "key").select(F.col("key").alias("group_key"), "doc_id", "label")
+    likely = _plausible(_tiles(left, SKETCH_ROWS), sketches, threshold)
+    more = _verified(_tiles(likely, GROUP_ROWS), documents, size, threshold)
 
     components = connected_components(links.unionByName(more)).withColumnRenamed("node", "first")
     found = members.join(components, "first", "left").withColumn("component_id", F.coalesce("component", "first"))

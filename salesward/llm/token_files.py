@@ -23,7 +23,8 @@ from salesward.session import checkpoint_dir
 
 #: Ids coded together; a longer document makes a longer segment.
 SEGMENT_IDS = 1 << 22
-_CACHED_WORDS = 1_000_000
+#: Words whose ids a worker remembers, about 50 MB that it keeps after its task.
+_CACHED_WORDS = 300_000
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 #: How byte-level tokenizers split a text before they merge, for ASCII and accented Latin.
 _WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+")
