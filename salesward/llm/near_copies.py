@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesward.llm.graph import connected_components, settled, small
 from salesward.llm.text import hash_shingles, hash_words, mix, text_slices
@@ -191,7 +192,7 @@ def _verified(groups: DataFrame, documents: DataFrame, size: int, threshold: flo
 
 
 def _plausible(groups: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """The rows of (group_key, doc_id, label) whose sketch may link with that of another label in the group."""
+    """The rows of (group_key, doc_id, label) whose sketch may link with that of another label in the group, with their number ``n`` in it."""
     rows = groups.join(sketches.select("doc_id", "n_shingles", "registers").dropDuplicates(["doc_id"]), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,10 +210,13 @@ def _plausible(groups: DataFrame, sketches: DataFrame, threshold: float) -> Data
                     a = apart[start : start + 4096]
                     a = a[_may_link(sketch[a], sketch[a + distance], counts[a], counts[a + distance], threshold)[0]]
                     likely[a] = likely[a + distance] = True
-            yield from table.select(["group_key", "doc_id", "label"]).filter(pa.array(likely)).to_batches()
+            cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            number = np.repeat(np.add.reduceat(likely.astype(np.int64), cuts), np.diff(np.append(cuts, len(keys))))
+            found = table.select(["group_key", "doc_id", "label"]).append_column("n", pa.array(number))
+            yield from found.filter(pa.array(likely)).to_batches()
 
     ready = rows.repartition("group_key").sortWithinPartitions("group_key")
-    return settled(ready.select("group_key", "doc_id", "label", "n_shingles", "registers").mapInArrow(run, groups.schema))
+    return settled(ready.select("group_key", "doc_id", "label", "n_shingles", "registers").mapInArrow(run, T.StructType([*groups.schema, T.StructField("n", T.LongType())])))
 
 
 def _parts(column: str, count: str):
@@ -220,10 +224,9 @@ def _parts(column: str, count: str):
 
 
 def _tiles(groups: DataFrame, limit: int) -> DataFrame:
-    """Deal groups of (group_key, doc_id, label) with more than ``limit`` rows out to smaller ones in which all members still meet."""
-    large = groups.groupBy("group_key").agg(F.count("*").alias("n")).where(F.col("n") > limit)
-    parts = F.coalesce(F.ceil(F.col("n") / (limit / 2)), F.lit(1)).cast("int")
-    dealt = groups.join(large, "group_key", "left").withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(3)), "parts").cast("int"))
+    """Deal groups of (group_key, n, doc_id, label) with ``n`` rows, more than ``limit``, out to smaller ones in which all members still meet."""
+    parts = F.when(F.col("n") > limit, F.ceil(F.col("n") / (limit / 2))).otherwise(1).cast("int")
+    dealt = groups.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(3)), "parts").cast("int"))
     return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         F.xxhash64("group_key", F.least("part", "other"), F.greatest("part", "other")).alias("group_key"), "doc_id", "label"
     )
@@ -262,9 +265,9 @@ def near_copies(documents: DataFrame, threshold: float = 0.8, size: int = 5) ->
     links = _verified(groups, documents, size, threshold)
 
     joined = connected_components(links)
-    labelled = candidates.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("label"))
+    labelled = candidates.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "n", "doc_id", F.coalesce("component", "doc_id").alias("label"))
     open_bands = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
-    left = labelled.join(open_bands, "key").select(F.col("key").alias("group_key"), "doc_id", "label")
+    left = labelled.join(open_bands, "key").select(F.col("key").alias("group_key"), "n", "doc_id", "label")
     likely = _plausible(_tiles(left, SKETCH_ROWS), sketches, threshold)
     more = _verified(_tiles(likely, GROUP_ROWS), documents, size, threshold)
 
