@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesward.operators.quality import Check, LoadRejected, assert_loadable
-from salesward.plans import audits, facts, feed, history, outlook, refresh, reports, star
+from salesward.plans import audits, facts, feed, history, outlook, refresh, reports, resent, star
 from salesward.plans.append import append_feed
 from salesward.session import checkpoint_dir
 from salesward.sinks.publish import Warehouse, new_version, written
@@ -307,7 +307,7 @@ def late_feed_sales(spark: SparkSession, folder: str) -> DataFrame:
 def append_feed_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales that appending the feed files adds to the star schema."""
     schema, batch = star_schema(spark, folder), feed_batch(spark, folder)
-    return append_feed(schema.products, schema.customers, schema.state, feed.accepted_transactions(batch)).sales
+    return append_feed(schema.products, schema.customers, schema.state, feed.accepted_transactions(batch)).sales.drop("_file")
 
 
 # ---------------------------------------------------------------- streaming
@@ -385,6 +385,16 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _step_report(warehouse, result.published, result.steps)
 
 
+def withdraw_resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the warehouse with all deliveries, take out sales files that came twice, and list the product facts that shrink."""
+    warehouse, txns, deliveries = _warehouse(spark), read_txn_records(spark, folder), read_all_deliveries(spark, folder)
+    batch = feed.screen_feed(deliveries)
+    refresh.load_star_schema(warehouse, read_rep_records(spark, folder), txns)
+    refresh.append_feed_files(warehouse.published("sales"), batch, "feed")
+    refresh.refresh_fact_tables(warehouse)
+    return resent.withdraw_files(warehouse, resent.resent_files(txns, deliveries.join(batch.accepted.select("path"), "path", "left_semi")))
+
+
 #: Each sale that counts in a product fact, with its part of that fact and of its rep's.
 SALES_BEHIND_FACTS = """
 SELECT s.sale_id, p.product_name, c.customer_name, concat_ws(' ', r.first_name, r.last_name) AS rep_name, s.total_amount,

@@ -58,4 +58,4 @@ def append_feed(products: DataFrame, customers: DataFrame, state: IdState, accep
         txns.where("sale_id is not null"), products.select("product_id", "product_name").unionByName(fresh_products),
         customers.select("customer_id", "customer_name", "country").unionByName(fresh_customers),
     )
-    return Appended(fresh_products, fresh_customers, sales.select(*SALES_COLUMNS), state.after(pairs, txns))
+    return Appended(fresh_products, fresh_customers, sales.select(*SALES_COLUMNS, F.col("path").alias("_file")), state.after(pairs, txns))

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from salesward.operators.quality import Check, LoadRejected, assert_loadable
 from salesward.plans import facts, feed, history, reports, star
 from salesward.plans.append import append_feed
-from salesward.schemas import PUBLISHED, conform
+from salesward.schemas import PUBLISHED, STORED_SALES, conform
 from salesward.sinks.publish import Tables, Warehouse
 
 STAR_TABLES = ["products", "reps", "customers", "sales"]
 #: Published beside them, for later appends and facts: listings of reps already loaded, files applied, numbers given.
 APPEND_TABLES = ["rep_updates", "applied_files", "id_state"]
 FACT_TABLES = ["product_facts", "rep_facts"]
+_STORED = PUBLISHED | {"sales": STORED_SALES}
 _NUMBERS = "struct<product_number: bigint, customer_number: bigint, sale_id: bigint>"
 
 
@@ -39,7 +40,7 @@ def write_star_schema(tables: Tables, rep_records: DataFrame, txn_records: DataF
     schema = star.plan_star_schema(rep_records, txn_records)
     assert_loadable(load_checks(schema))
     for name in STAR_TABLES:
-        tables.start(name, conform(getattr(schema, name), PUBLISHED[name]))
+        tables.start(name, conform(getattr(schema, name), _STORED[name]))
     tables.start("rep_updates", tables.spark.createDataFrame([], history.LISTING_SCHEMA))
     tables.start("applied_files", tables.spark.createDataFrame([], "path string, received_at timestamp"))
     tables.start("id_state", _state_row(tables, star.IdState(0, 0, 0), schema.state))
@@ -84,7 +85,7 @@ def append_feed_files(tables: Tables, accepted: feed.FeedBatch, batch: str) -> N
     new_reps, rep_updates = history.split_listings(tables.read("reps", but=batch), rosters)
     rows = {"products": appended.products, "customers": appended.customers, "reps": new_reps, "sales": appended.sales}
     for name, added in rows.items():
-        tables.put(name, conform(added, PUBLISHED[name]), batch)
+        tables.put(name, conform(added, _STORED[name]), batch)
     tables.put("rep_updates", rep_updates, batch)
     tables.put("applied_files", files.select("path", "received_at"), batch)
 

@@ -234,7 +234,7 @@ def plan_star_schema(rep_records: DataFrame, txn_records: DataFrame) -> StarSche
         products=products,
         reps=build_reps(rosters),
         customers=customers,
-        sales=located.select(*SALES_COLUMNS),
+        sales=located.select(*SALES_COLUMNS, F.col("src_file").alias("_file")),
         located_sales=located,
         transactions=transactions,
         rosters=rosters,

@@ -108,6 +108,9 @@ FEED_DOCUMENT = T.StructType([
     T.StructField(CORRUPT_COLUMN, S),
 ])
 
+# The sales as they are stored, with the file that each came in.
+STORED_SALES = T.StructType([*SALES, T.StructField("_file", S)])
+
 PUBLISHED = {
     "products": PRODUCTS,
     "reps": REPS,

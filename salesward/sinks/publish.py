@@ -90,10 +90,13 @@ class Warehouse:
         return Tables(self.spark, f"{self.root.rstrip('/')}/{new_version()}")
 
     def publish(self, tables: Tables, names: list[str]) -> None:
-        """Point the views of these names to ``tables``.  Call it when all of them are written and checked."""
+        """Point the views of these names to ``tables``.  Call it when all of them are written and checked.
+
+        The views leave out ``batch`` and columns that begin with an underscore.
+        """
         statements = []
         for name in names:
-            columns = [f"`{c}`" for c in self.spark.read.parquet(tables.path(name)).columns if c != "batch"]
+            columns = [f"`{c}`" for c in self.spark.read.parquet(tables.path(name)).columns if c != "batch" and c[0] != "_"]
             statements.append(
                 f"CREATE OR REPLACE VIEW {self._view(name)} TBLPROPERTIES ('folder' = '{tables.folder}') "
                 f"AS SELECT {', '.join(columns)} FROM parquet.`{tables.path(name)}`"
