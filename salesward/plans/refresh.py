@@ -7,6 +7,7 @@ reproduce identical tables and ids.  Each returns the names it published.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
@@ -39,11 +40,14 @@ def write_star_schema(tables: Tables, rep_records: DataFrame, txn_records: DataF
     """Check the records and write products, reps, customers and sales, with the tables that later appends need."""
     schema = star.plan_star_schema(rep_records, txn_records)
     assert_loadable(load_checks(schema))
-    for name in STAR_TABLES:
-        tables.start(name, conform(getattr(schema, name), _STORED[name]))
-    tables.start("rep_updates", tables.spark.createDataFrame([], history.LISTING_SCHEMA))
-    tables.start("applied_files", tables.spark.createDataFrame([], "path string, received_at timestamp"))
-    tables.start("id_state", _state_row(tables, star.IdState(0, 0, 0), schema.state))
+    rows = {name: conform(getattr(schema, name), _STORED[name]) for name in STAR_TABLES} | {
+        "rep_updates": tables.spark.createDataFrame([], history.LISTING_SCHEMA),
+        "applied_files": tables.spark.createDataFrame([], "path string, received_at timestamp"),
+        "id_state": _state_row(tables, star.IdState(0, 0, 0), schema.state),
+    }
+    # The small tables are written beside the sales instead of one after the other.
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(tables.start, rows, rows.values()))
 
 
 def load_star_schema(warehouse: Warehouse, rep_records: DataFrame, txn_records: DataFrame) -> list[str]:

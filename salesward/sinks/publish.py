@@ -58,10 +58,9 @@ class Tables:
             df.limit(0).write.mode("append").parquet(self.path(name))
         return rows
 
-    def start(self, name: str, df: DataFrame) -> DataFrame:
-        """Write the first batch of a table that grows, and read it back."""
+    def start(self, name: str, df: DataFrame) -> None:
+        """Write the first batch of a table that grows."""
         df.write.parquet(f"{self.path(name)}/batch={FIRST_BATCH}")
-        return self.read(name)
 
     def put(self, name: str, df: DataFrame, batch: str | int) -> None:
         """Add a batch to a table that grows, in place of an earlier one of that name."""
