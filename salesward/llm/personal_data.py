@@ -40,43 +40,29 @@ CONTEXT = {
     "short_card": r"card|visa|amex|credit|debit|payment",
 }
 KINDS = tuple(CONTEXT)
-_FOUND = "array<struct<start:int,end:int,match:string>>"
+#: Signs or spans that are handled together in long texts.
+BLOCK = 512
 
 
-def _spans(text: Column, pattern: str) -> Column:
-    """Matches of a pattern with their places in code points, end exclusive.
+def _placed(kind: str) -> Column:
+    """Matches of a kind with their places in code points, end exclusive.
 
-    The first occurrence of a match's text behind the match before it is the match itself.
+    A match stands behind its gap, and the next gap begins ``step`` signs after
+    the last one.  The sums of steps are carried block by block, since every
+    addition copies the list it adds to.
     """
+    blocks = f"transform(sequence(0, size(steps_{kind}) div {BLOCK}), i -> slice(steps_{kind}, int(i * {BLOCK} + 1), {BLOCK}))"
+    within = "aggregate(block, array(element_at(element_at(done, -1), -1)), (sums, n) -> concat(sums, array(element_at(sums, -1) + n)))"
+    sums = f"aggregate({blocks}, array(array(0)), (done, block) -> concat(done, array({within})))"
+    begins = f"flatten(transform({sums}, sums -> slice(sums, 1, size(sums) - 1)))"
+    starts = f"zip_with({begins}, gaps_{kind}, (begin, gap) -> begin + gap)"
+    spans = f"zip_with({starts}, matches_{kind}, (at, match) -> named_struct('start', at, 'end', at + length(match), 'match', match))"
+    return F.expr(f"filter({spans}, span -> span.match is not null)")
 
-    def place(found: Column, match: Column) -> Column:
-        start = F.position(match, text, found["next"])
-        return F.transform(
-            F.array(start),
-            lambda at: F.struct(
-                (at + F.length(match)).cast("int").alias("next"),
-                F.concat(found["spans"], F.array(F.struct((at - 1).cast("int").alias("start"), (at - 1 + F.length(match)).cast("int").alias("end"), match.alias("match")))).alias("spans"),
-            ),
-        )[0]
 
-    nothing = F.struct(F.lit(1).alias("next"), F.array().cast(_FOUND).alias("spans"))
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.when(F.size(matches) > 0, F.aggregate(matches, nothing, place, lambda found: found["spans"])).otherwise(F.array().cast(_FOUND))
-
-
-def _overlapping_spans(text: Column, pattern: str) -> Column:
-    """Matches of a pattern with their places as in ``_spans``, also those that begin inside another match."""
-    searched = F.lit(rf"\G([\s\S]*?)(?=({pattern}))[\s\S]")
-    skipped, matches = F.regexp_extract_all(text, searched, F.lit(1)), F.regexp_extract_all(text, searched, F.lit(2))
-
-    def place(found: Column, step: Column) -> Column:
-        start = found["next"] + F.length(step["skipped"])
-        span = F.struct(start.alias("start"), (start + F.length(step["match"])).alias("end"), step["match"].alias("match"))
-        return F.struct((start + 1).alias("next"), F.concat(found["spans"], F.array(span)).alias("spans"))
-
-    nothing = F.struct(F.lit(0).alias("next"), F.array().cast(_FOUND).alias("spans"))
-    steps = F.zip_with(skipped, matches, lambda s, m: F.struct(s.alias("skipped"), m.alias("match")))
-    return F.when(F.size(matches) > 0, F.aggregate(steps, nothing, place, lambda found: found["spans"])).otherwise(F.array().cast(_FOUND))
+def _each_start(pattern: str) -> str:
+    """A pattern whose second group is a match of the given one, wherever one begins, and whose first is the text before."""
+    return rf"\G([\s\S]*?)(?=({pattern}))[\s\S]"
 
 
 def _digits(match: Column) -> Column:
@@ -123,12 +109,20 @@ def find_personal_data(documents: DataFrame, least_score: float = 0.6) -> DataFr
     so they count only with such a word.  A null or empty text has no spans;
     every row is searched, and other columns are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = documents.select("doc_id", text.alias("text"))
-    empty = F.array().cast(_FOUND)
-    raw = {kind: (_overlapping_spans if kind == "iban" else _spans)(F.col("text"), p) for kind, p in PATTERNS.items()}
-    raw |= {kind: F.when(F.contains("text", F.lit(sign)), raw[kind]).otherwise(empty) for kind, sign in _SIGNS.items()}
-    rows = rows.withColumns({f"raw_{kind}": spans for kind, spans in raw.items()})
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text, none = F.col("text"), F.array().cast("array<string>")
+    matches = {kind: F.regexp_extract_all(text, F.lit(_each_start(p) if kind == "iban" else p), F.lit(2 if kind == "iban" else 0)) for kind, p in PATTERNS.items()}
+    matches |= {kind: F.when(F.contains(text, F.lit(sign)), matches[kind]).otherwise(none) for kind, sign in _SIGNS.items()}
+    rows = rows.withColumns({f"matches_{kind}": found for kind, found in matches.items()})
+    # The text before each match, from the match before or, where matches may overlap, from the sign behind its start.
+    gaps = {kind: F.regexp_extract_all(text, F.lit(_each_start(p)), F.lit(1)) if kind == "iban" else F.split(text, p) for kind, p in PATTERNS.items()}
+    rows = rows.withColumns({f"found_{kind}": F.when(F.size(f"matches_{kind}") > 0, found) for kind, found in gaps.items()})
+    rows = rows.withColumns({f"gaps_{kind}": F.expr(f"coalesce(transform(found_{kind}, gap -> length(gap)), array())") for kind in PATTERNS})
+    step = {kind: "1" if kind == "iban" else "coalesce(length(match), 0)" for kind in PATTERNS}
+    rows = rows.withColumns({f"steps_{kind}": F.expr(f"zip_with(gaps_{kind}, matches_{kind}, (gap, match) -> gap + {step[kind]})") for kind in PATTERNS})
+    rows = rows.withColumns({f"raw_{kind}": _placed(kind) for kind in PATTERNS})
+    some = F.greatest(*[F.size(f"matches_{kind}") for kind in PATTERNS]) > 0
+    rows = rows.withColumn("blocks", F.when(some, F.regexp_extract_all(text, F.lit(rf"[\s\S]{{1,{BLOCK}}}"), F.lit(0))))
     base = {"email": 0.7, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.8, "short_card": 0.5}
 
     def scored(kind: str) -> Column:
@@ -136,7 +130,9 @@ def find_personal_data(documents: DataFrame, least_score: float = 0.6) -> DataFr
 
         def score(s: Column) -> Column:
             first = F.greatest(s["start"] - 40, F.lit(0))
-            near = F.lower(F.substr("text", first + 1, s["start"] - first)).rlike(CONTEXT[kind])
+            block = F.floor(first / BLOCK).cast("int")
+            around = F.concat(F.get("blocks", block), F.coalesce(F.get("blocks", block + 1), F.lit("")))
+            near = F.lower(F.substr(around, first % BLOCK + 1, s["start"] - first)).rlike(CONTEXT[kind])
             return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), (F.lit(base[kind]) + F.when(near, 0.2).otherwise(0.0)).alias("score"))
 
         return F.transform(spans, score)

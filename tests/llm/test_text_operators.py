@@ -230,6 +230,30 @@ def test_personal_data(spark):
     assert not any(got[i] for i in range(len(ODD)))
 
 
+def test_personal_data_equals_plain_patterns(spark):
+    """Random signs, made up so that many of them form addresses and numbers, and one very long list of addresses."""
+    rng = random.Random(6)
+    parts = ["1", "22", "4111 1111 1111 1111", "5500-0000-0000-0004", "10.0.0.7", ".", "-", " ", " ", "(", "+1", "+44 20 ", "a", "b_c", "@", "@x.org", "é", "🙂", "300.1.1.1"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 120))) for _ in range(150)]
+    luhn = lambda digits: sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, digits: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m, digits: all(int(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m, digits: 16 <= len(digits) <= 19 and luhn(digits)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m, digits: 8 <= len(digits) <= 15),
+    }
+
+    def plain(text: str) -> list[str]:
+        found = [(kind, m) for kind, (pattern, fits) in kinds.items() for m in re.finditer(pattern, text) if fits(m[0], re.sub("[^0-9]", "", m[0]))]
+        return [f"{kind}:{m.start()}:{m.end()}" for kind, m in found]
+
+    count = 100_000
+    found = find_personal_data(documents(spark, [*texts, "10.0.0.7 " * count]))
+    *got, long = (r.spans.split(",") for r in found.orderBy("doc_id").select(span_list(found.found).alias("spans")).collect())
+    assert [[s for s in spans if s.split(":")[0] in kinds] for spans in got] == [plain(t) for t in texts]
+    assert long == [f"ip:{9 * i}:{9 * i + 8}" for i in range(count)]
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     """The account number is a published example."""
     number = "GB82 WEST 1234 5698 7654 32"
