@@ -9,8 +9,9 @@ texts of a worker.
 Texts are cut into chunks that are read side by side.  A chunk's state map
 sends the state it is entered with to the state it is left with and a count;
 from the first word start on, the map is the same for every entry state.
-Composing the maps along a text is therefore a scan that carries each exit
-state forward to the chunks behind it.
+Other chunks are read from a guessed state first.  Then all are read again
+from the exit states of the chunks before them, until no exit changes; most
+maps forget their entry state, so this takes two or three rounds.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ MOST_STATES = 150_000
 #: Each table cell holds the next state and, in its low bits, the change in tokens plus 32; 0 is a cell not compiled yet.
 _BITS, _SHIFT = 6, 32
 _START, _BROKEN = 0, 1
+#: Last byte of the sign that stands for a space; behind it a space may continue a run.
+_SPACE_END = SPACE.encode()[-1]
 
 
 class TokenTransducer:
@@ -53,7 +56,7 @@ class TokenTransducer:
         for piece in sorted(self.pieces, key=self.rank.get):
             for n in range(len(piece)):
                 self.longer.setdefault(piece[:n], []).append(piece)
-        self.runs = [0, 1]
+        self._learn_runs(max((len(p) for p in self.rank if not p.strip(SPACE)), default=1))
         self._reset()
 
     def _last_merge(self, piece: str) -> tuple[str, str] | None:
@@ -111,14 +114,19 @@ class TokenTransducer:
                 self.table = np.concatenate([self.table, np.zeros_like(self.table)])
         return number
 
-    def _run_tokens(self, n: int) -> int:
-        """Tokens of a run of n spaces."""
-        while len(self.runs) <= n:
-            self.runs.append(len(self.tokenizer.encode(" " * (len(self.runs) - 1))))
-        return self.runs[n]
+    def _learn_runs(self, longest: int) -> None:
+        """Tokens of runs of spaces; long runs repeat one token, so their counts follow a pattern that is checked here."""
+        self.runs = [0, 1] + [len(self.tokenizer.encode(" " * n)) for n in range(1, 8 * longest + 1)]
+        self.regular = 4 * longest
+        repeats = lambda p: all(self.runs[n] == self.runs[n - p] + 1 for n in range(self.regular + p - 1, len(self.runs)))
+        self.period = next((p for p in range(1, longest + 1) if repeats(p)), None)
+        if self.period is None:
+            raise ValueError("runs of spaces that follow no pattern are not supported")
 
     def _run(self, n: int) -> tuple:
-        return ("run", n, self._run_tokens(n - 1) - self._run_tokens(n))
+        """The state behind n spaces; a long run has that of a shorter one."""
+        n = min(n, self.regular + (n - self.regular) % self.period)
+        return ("run", n, self.runs[n - 1] - self.runs[n])
 
     def _read(self, state: tuple, char: str) -> tuple[tuple, int]:
         """Next state and change in tokens for one character.
@@ -129,7 +137,7 @@ class TokenTransducer:
         """
         if char == SPACE:
             if state[0] == "run":
-                return self._run(state[1] + 1), self._run_tokens(state[1] + 1) - self._run_tokens(state[1])
+                return self._run(state[1] + 1), self.runs[state[1] + 1] - self.runs[state[1]]
             return self._run(1), 1
         if char not in self.pieces:
             return ("text", "", ((0, None, 0),)), len(char.encode())
@@ -180,6 +188,16 @@ class TokenTransducer:
         reached[order], change[order] = state, total
         return reached, change
 
+    def _enter_runs(self, data: np.ndarray, texts: np.ndarray, starts: np.ndarray, entry: np.ndarray) -> None:
+        """Set the entry states of chunks that begin behind spaces: they follow from the number of spaces."""
+        others = np.append(-1, np.flatnonzero(data != 0x20))
+        last = others[np.searchsorted(others, starts) - 1]
+        opening = last < texts
+        spaces = starts - np.where(opening, texts, last + 1)
+        inside = np.flatnonzero((starts > texts) & (spaces > 0) & (opening | (data[last] != _SPACE_END)))
+        lengths, of = np.unique((spaces + opening)[inside], return_inverse=True)
+        entry[inside] = np.array([self._number(self._run(n)) for n in lengths.tolist()], entry.dtype)[of]
+
     def count(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Number of tokens of each text in a slice."""
         if len(self.states) > MOST_STATES:
@@ -190,23 +208,29 @@ class TokenTransducer:
         first = np.cumsum(chunks) - chunks
         starts = offsets[text] + (np.arange(len(text)) - first[text]) * CHUNK_BYTES
         ends = np.minimum(starts + CHUNK_BYTES, offsets[text + 1])
-        opening = starts == offsets[text]
+        entry = np.where(starts == offsets[text], _START, _BROKEN)
+        self._enter_runs(data, offsets[text], starts, entry)
         word = np.zeros(len(data), bool)
-        word[1:] = (data[1:] == 0x20) & (data[:-1] != 0x20) & (data[:-1] < 0x80)
+        word[1:] = (data[1:] == 0x20) & (data[:-1] != 0x20) & (data[:-1] != _SPACE_END)
         words = np.append(np.flatnonzero(word), len(data))
-        fixed = np.where(opening, starts, np.minimum(words[np.searchsorted(words, starts)], ends))
-        states, counts = self._follow(data, fixed, ends, np.where(opening, _START, _BROKEN))
-        known = fixed < ends
-        waiting = np.flatnonzero(~opening & (fixed > starts))
-        while len(waiting):
-            ready = known[waiting - 1]
-            now = waiting[ready]
-            reached, change = self._follow(data, starts[now], fixed[now], states[now - 1])
-            counts[now] += change
-            open_end = fixed[now] == ends[now]
-            states[now[open_end]] = reached[open_end]
-            known[now] = True
-            waiting = waiting[~ready]
+        fixed = np.where(entry != _BROKEN, starts, np.minimum(words[np.searchsorted(words, starts)], ends))
+        exits, counts = self._follow(data, fixed, ends, entry)
+        waiting = np.flatnonzero(fixed > starts)
+        passed = waiting[fixed[waiting] == ends[waiting]]
+        exits[passed], _ = self._follow(data, starts[passed], ends[passed], entry[passed])
+        before, known = np.zeros(len(text), np.int64), {}
+        entry[waiting] = -1
+        while len(now := waiting[entry[waiting] != exits[waiting - 1]]):
+            entry[now] = exits[now - 1]
+            maps = [(data[a:b].tobytes(), state) for a, b, state in zip(starts[now].tolist(), fixed[now].tolist(), entry[now].tolist())]
+            new = np.array([i for i, key in enumerate(maps) if key not in known], np.int64)
+            if len(new):
+                found = self._follow(data, starts[now[new]], fixed[now[new]], entry[now[new]])
+                known.update(zip([maps[i] for i in new.tolist()], zip(*(f.tolist() for f in found))))
+            reached, before[now] = np.array([known[key] for key in maps]).T
+            whole = fixed[now] == ends[now]
+            exits[now[whole]] = reached[whole]
+        counts += before
         return np.bincount(text, counts, len(sizes)).astype(np.int64) + (sizes > 0)
 
 

@@ -50,8 +50,12 @@ def test_token_counts_equal_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
     rng = random.Random(1)
     texts = ODD + ["".join(rng.choice("abceh nts▁  é日\n.0🙂AB") for _ in range(rng.randrange(900))) for _ in range(300)]
-    got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(documents(spark, texts), tokenizer("piece_bpe_32k.model")).collect()}
-    assert got == {i: (len((t or "").encode()), len(library.encode(t or ""))) for i, t in enumerate(texts)}
+    runs = ["a", "é", "日", "▁", "\n", "=" * 700, *[" " * n for n in (1, 17, 511, 512, 900)]]
+    texts += ["".join(rng.choice(runs) for _ in range(60)) for _ in range(40)]
+    texts += [" " * 1_000_000, "=" * 300_000, "xyz" * 100_000, "".join(chr(rng.randrange(0x4E00, 0x5200)) for _ in range(300_000))]
+    got = {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit) for r in count_tokens(documents(spark, texts), tokenizer("piece_bpe_32k.model")).collect()}
+    tokens = [len(library.encode(t or "")) for t in texts]
+    assert got == {i: (len((t or "").encode()), n, n > 4096) for i, (t, n) in enumerate(zip(texts, tokens))}
 
 
 @pytest.mark.parametrize("count", [0, 1, 1500, 40_000])
