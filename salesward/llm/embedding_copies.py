@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesward.llm.graph import connected_components, settled
+from salesward.llm.graph import connected_components, settled, small
 from salesward.llm.near_copies import whole_groups
 
 ROTATION_BITS, ROTATIONS = 64, 6
@@ -51,6 +52,14 @@ def _unit_vectors(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[good], flat / np.linalg.norm(flat, axis=1)[:, None]
 
 
+def _by_length(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Usable vectors of each length, with their rows."""
+    for size in filter(None, pc.unique(column.value_lengths()).to_pylist()):
+        rows, vectors = _unit_vectors(column, size)
+        if len(rows):
+            yield size, rows, vectors
+
+
 def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest row joined to each row by the links (a, b)."""
     label = np.arange(count)
@@ -86,64 +95,79 @@ def near_embeddings(embeddings: DataFrame, threshold: float = 0.95, sample_rows:
     """Links between vectors by cosine: (vec_id, n_links, component_id, kept).
 
     The rotations are learned from at most ``sample_rows`` vectors, drawn by a
-    hash of the id; all vectors are indexed and searched.  At a cosine of 0.95
-    a pair shares a cell of some table in over 99 of 100 cases, above that
-    more often.  ``component_id`` is the smallest vec_id reachable by links,
-    itself included.  Null vectors, those with null or non-finite numbers,
-    zero vectors and those of another length than most link with nothing.
-    Ids should be unique.  Cells with many vectors are compared in parts.
+    hash of the id; all vectors are indexed and searched, each length apart.
+    At a cosine of 0.95 a pair shares a cell of some table in over 99 of 100
+    cases, above that more often.  Equal vectors are linked and compared with
+    others once.  ``component_id`` is the smallest vec_id reachable by links,
+    itself included.  Null vectors, empty ones, those with null or non-finite
+    numbers and zero vectors link with nothing.  Ids should be unique.  Cells
+    with many vectors are compared in parts.
     """
     spark = embeddings.sparkSession
     rows = embeddings.select("vec_id", "embedding")
-    usual = rows.where("size(embedding) > 0").groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = usual["size"] if usual else 0
-    sample = rows.where(F.size("embedding") == size).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toArrow()
-    projections = learn_rotations(_unit_vectors(sample["embedding"].combine_chunks(), size)[1]) if size else np.zeros((0, ROTATION_BITS * ROTATIONS))
-    shared = spark.sparkContext.broadcast(projections)
+    sample = rows.where("size(embedding) > 0").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toArrow()
+    learned = {size: learn_rotations(vectors) for size, _, vectors in _by_length(sample["embedding"].combine_chunks()) if len(vectors) >= ROTATION_BITS}
+    shared = spark.sparkContext.broadcast(learned)
     id_type = embeddings.schema["vec_id"].dataType.simpleString()
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rotations = dict(shared.value)
         for batch in batches:
-            kept, vectors = _unit_vectors(batch.column("embedding"), size)
-            codes = np.packbits(vectors @ shared.value >= 0, axis=1).view("<u2")
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("vec_id").take(pa.array(kept)),
-                    pa.array([v.tobytes() for v in vectors], pa.binary()),
-                    pa.array([c.tobytes() for c in codes], pa.binary()),
-                    pa.array((codes.astype(np.int32) + (np.arange(TABLES, dtype=np.int32) << 16)).tolist(), pa.list_(pa.int32())),
-                ],
-                ["vec_id", "vector", "code", "cells"],
-            )
-
-    coded = settled(rows.mapInArrow(code, f"vec_id {id_type}, vector binary, code binary, cells array<int>"))
-    cells = coded.select("vec_id", F.explode("cells").alias("cell"))
+            for size, kept, vectors in _by_length(batch.column("embedding")):
+                if size not in rotations:
+                    rotations = shared.value | {size: learn_rotations(np.zeros((0, size)))}
+                codes = np.packbits(vectors @ rotations[size] >= 0, axis=1).view("<u2")
+                cells = codes.astype(np.int64) + (np.arange(TABLES) << 16) + (size << 24)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("vec_id").take(pa.array(kept)),
+                        pa.array([v.tobytes() for v in vectors], pa.binary()),
+                        pa.array([c.tobytes() for c in codes], pa.binary()),
+                        pa.array(cells.tolist(), pa.list_(pa.int64())),
+                    ],
+                    ["vec_id", "vector", "code", "cells"],
+                )
+
+    coded = rows.mapInArrow(code, f"vec_id {id_type}, vector binary, code binary, cells array<long>")
+    coded = settled(coded.withColumn("digest", F.md5("vector")))
+    equal = settled(coded.groupBy("digest").agg(F.min("vec_id").alias("head"), F.count("*").alias("copies")).where("copies > 1"))
+    coded = coded.join(small(equal), "digest", "left").withColumns({"head": F.coalesce("head", "vec_id"), "copies": F.coalesce("copies", F.lit(1))})
+    heads = coded.where("vec_id = head")
+    cells = heads.select("vec_id", F.explode("cells").alias("cell"))
     large = cells.groupBy("cell").count().where(F.col("count") > GROUP_ROWS)
-    spread = coded.withColumn("cell", F.explode("cells")).drop("cells").join(large, "cell", "left")
+    spread = heads.withColumn("cell", F.explode("cells")).drop("cells").join(large, "cell", "left")
     parts = F.ceil(F.coalesce("count", F.lit(1)) / (GROUP_ROWS / 2)).cast("int")
     spread = spread.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
     spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
     tiles = spread.select(
         F.xxhash64("cell", F.least("part", "other"), F.greatest("part", "other")).alias("group_key"),
-        F.shiftright("cell", 16).alias("table"), "part", (F.col("part") != F.col("other")).alias("crossing"), "vec_id", "vector", "code",
+        (F.shiftright("cell", 16) % 256).alias("table"), "part", (F.col("part") != F.col("other")).alias("crossing"), "vec_id", "copies", "vector", "code",
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "group_key"):
-            column = lambda name: table[name].to_numpy()
-            vectors = np.frombuffer(b"".join(table["vector"].to_pylist())).reshape(-1, size)
-            codes = np.frombuffer(b"".join(table["code"].to_pylist()), "<u2").reshape(-1, TABLES)
-            a, b = _links(column("group_key"), column("table"), column("part"), column("crossing"), codes, vectors, threshold)
-            counts = np.bincount(a, minlength=len(vectors)) + np.bincount(b, minlength=len(vectors))
-            linked = np.flatnonzero(counts)
-            root = _roots(len(vectors), a, b)[linked]
-            ids = table["vec_id"].combine_chunks()
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(linked)), ids.take(pa.array(root)), pa.array(counts[linked])], ["a", "b", "n"])
+        for whole in whole_groups(batches, "group_key"):
+            lengths = pc.binary_length(whole["vector"])
+            for length in pc.unique(lengths).to_pylist():
+                table = whole.filter(pc.equal(lengths, length))
+                column = lambda name: table[name].to_numpy()
+                vectors = np.frombuffer(b"".join(table["vector"].to_pylist())).reshape(len(table), -1)
+                codes = np.frombuffer(b"".join(table["code"].to_pylist()), "<u2").reshape(-1, TABLES)
+                a, b = _links(column("group_key"), column("table"), column("part"), column("crossing"), codes, vectors, threshold)
+                counts, copies = np.zeros(len(vectors), np.int64), column("copies")
+                np.add.at(counts, a, copies[b])
+                np.add.at(counts, b, copies[a])
+                linked = np.flatnonzero(counts)
+                root = _roots(len(vectors), a, b)[linked]
+                ids = table["vec_id"].combine_chunks()
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(linked)), ids.take(pa.array(root)), pa.array(counts[linked])], ["a", "b", "n"])
 
     ready = tiles.repartition("group_key").sortWithinPartitions("group_key")
     links = settled(ready.mapInArrow(compare, f"a {id_type}, b {id_type}, n long"))
-    counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
-    components = connected_components(links).withColumnRenamed("node", "vec_id")
-    found = rows.select("vec_id").join(counts, "vec_id", "left").join(components, "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
-    return found.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    counts = links.groupBy(F.col("a").alias("head")).agg(F.sum("n").alias("n_links"))
+    components = connected_components(links).withColumnRenamed("node", "head")
+    of_heads = small(settled(counts.join(components, "head", "left")))
+    found = coded.select("vec_id", "head", "copies").join(of_heads, "head", "left")
+    found = rows.select("vec_id").join(found, "vec_id", "left")
+    component = F.coalesce("component", "head", "vec_id")
+    n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+    return found.select("vec_id", n_links.alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))

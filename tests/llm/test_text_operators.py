@@ -118,8 +118,11 @@ def test_near_embeddings_equal_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(30, 32))
     vectors = np.concatenate([centres, centres[:10].repeat(8, 0) + rng.normal(size=(80, 32)) * 0.1, centres[:1].repeat(60, 0)])
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 32), (902, [float("nan")] * 32), (903, [1.0]), (904, [None] * 32)]
-    got = {r.vec_id: r.n_links for r in near_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [0.0] * 32), (902, [float("nan")] * 32), (903, []), (904, [None] * 32)]
+    rows += [(910, [1.0, 2.0]), (911, [1.0, 2.1]), (912, [-2.0, 1.0]), (913, [3.0]), (914, [1.0, 2.0])]
+    found = near_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    got = {r.vec_id: r.n_links for r in found}
+    assert len(found) == len(rows) and [(got[r.vec_id], r.component_id) for r in sorted(found)[-5:]] == [(2, 910), (2, 910), (0, 912), (0, 913), (2, 910)]
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     links = (unit @ unit.T >= 0.95).sum(1) - 1
     assert all(got[i] == 0 for i in range(900, 905))
