@@ -47,15 +47,17 @@ def _document_features(values: np.ndarray, text: np.ndarray, count: int) -> np.n
     return np.stack([mean, np.bincount(text, _sigmoid(values), count) / chunks, np.ones(count)], 1)
 
 
-def train(pieces: list[list[bytes]], labels: np.ndarray, steps: int = 1500, batch: int = 48, seed: int = 1) -> QualityModel:
-    """Fit the network to documents given as chunks of text with labels 0 or 1."""
+def train(texts: pa.Array, labels: np.ndarray, steps: int = 1500, batch: int = 48, seed: int = 1) -> QualityModel:
+    """Fit the network to whole texts with labels 0 or 1.
+
+    Every step reads one chunk of each drawn text, from any byte on; how chunk
+    values combine is then fitted to all chunks of all texts.
+    """
     rng = np.random.default_rng(seed)
     size = 2 * BLOCK
-    text = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
-    data = np.zeros((len(text), size + WIDTH), np.uint8)
-    for row, piece in zip(data, (p for chunks in pieces for p in chunks), strict=True):
-        row[: min(size, len(piece))] = np.frombuffer(piece[:size], np.uint8)
-    target = labels[text].astype(np.float64)
+    _, _, data, offsets = next(text_slices(texts, 1 << 62))
+    data = np.append(data, np.zeros(size + WIDTH, np.uint8))
+    window = np.arange(size + WIDTH)
     weights = [
         rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32),
         rng.normal(0, 0.3, (FILTERS, HIDDEN)).astype(np.float32),
@@ -65,18 +67,20 @@ def train(pieces: list[list[bytes]], labels: np.ndarray, steps: int = 1500, batc
     weights[0][:, 0] = 0
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     places = np.arange(size)
-    groups = [np.flatnonzero(target == label) for label in (0, 1)]
+    groups = [np.flatnonzero(labels == label) for label in (0, 1)]
     for step in range(1, steps + 1):
         filters, hidden, bias, out = weights
         rows = np.concatenate([rng.choice(g, batch // 2) for g in groups])
-        shifted = data[rows]
+        starts = offsets[rows] + rng.integers(0, np.maximum(offsets[rows + 1] - offsets[rows] - size, 0) + 1)
+        places_read = starts[:, None] + window
+        shifted = data[places_read] * (places_read < offsets[rows + 1][:, None])
         answers = filters[0][shifted[:, places]]
         for k in range(1, WIDTH):
             answers += filters[k][shifted[:, places + k]]
         best = answers.argmax(1)
         pooled = np.maximum(np.take_along_axis(answers, best[:, None], 1)[:, 0], 0)
         inner = np.maximum(pooled @ hidden + bias, 0)
-        error = ((_sigmoid(inner @ out[:-1] + out[-1]) - target[rows]) / len(rows)).astype(np.float32)
+        error = ((_sigmoid(inner @ out[:-1] + out[-1]) - labels[rows]) / len(rows)).astype(np.float32)
         back = error[:, None] * out[:-1] * (inner > 0)
         to_pool = back @ hidden.T * (pooled > 0)
         slopes = [np.zeros_like(filters), pooled.T @ back, back.sum(0), np.append(inner.T @ error, error.sum())]
@@ -89,8 +93,7 @@ def train(pieces: list[list[bytes]], labels: np.ndarray, steps: int = 1500, batc
             v += 0.01 * (slope**2 - v)
             w -= 0.01 * (1 - step / (steps + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-7)
     model = QualityModel(*weights, np.array([1.0, 0.0, 0.0]))
-    values = np.concatenate([model.chunk_values(_pool(model, data[i : i + 500])) for i in range(0, len(data), 500)])
-    features = _document_features(values, text, len(pieces))
+    features = np.concatenate(list(_features(texts, _pairs(model), model)))
     for _ in range(50):
         p = _sigmoid(features @ model.combine)
         balance = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
@@ -99,13 +102,8 @@ def train(pieces: list[list[bytes]], labels: np.ndarray, steps: int = 1500, batc
     return model
 
 
-def _pool(model: QualityModel, data: np.ndarray) -> np.ndarray:
-    places = np.arange(2 * BLOCK)
-    return np.maximum(sum(model.filters[k][data[:, places + k]] for k in range(WIDTH)).max(1), 0)
-
-
-def _score(texts: pa.Array, pairs: np.ndarray, model: QualityModel) -> Iterator[np.ndarray]:
-    """Probabilities for all texts, slice by slice; ``pairs`` holds the filters by two bytes at a time."""
+def _features(texts: pa.Array, pairs: np.ndarray, model: QualityModel) -> Iterator[np.ndarray]:
+    """What the chunks of each whole text say, slice by slice; ``pairs`` holds the filters by two bytes at a time."""
     for _, _, data, offsets in text_slices(texts, 1 << 19):
         sizes = np.diff(offsets)
         blocks = (sizes + WIDTH) // BLOCK + 1
@@ -133,23 +131,22 @@ def _score(texts: pa.Array, pairs: np.ndarray, model: QualityModel) -> Iterator[
         last = (first + blocks - 1)[blocks > 1]
         keep = np.ones(len(text), bool)
         keep[last] = False
-        features = _document_features(model.chunk_values(pooled)[keep], text[keep], len(sizes))
-        yield _sigmoid(features @ model.combine)
+        yield _document_features(model.chunk_values(pooled)[keep], text[keep], len(sizes))
+
+
+def _scores(texts: pa.Array, pairs: np.ndarray, model: QualityModel) -> np.ndarray:
+    return np.concatenate([np.zeros(0), *(_sigmoid(features @ model.combine) for features in _features(texts, pairs, model))])
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, per_label: int = 3000, pieces: int = 6) -> tuple[list[list[bytes]], np.ndarray]:
-    """Up to ``per_label`` documents of each label, as ``pieces`` chunks spread over the whole text.
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, per_label: int = 3000) -> tuple[pa.Array, np.ndarray]:
+    """The whole texts of up to ``per_label`` documents of each label, drawn by a hash of their id.
 
-    Documents are drawn by a hash of their id.  Only these bounded pieces reach the driver.
+    Only these reach the driver.
     """
-    rows = []
-    for value in (0, 1):
-        ids = labels.where(usable & (F.col(label) == value)).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
-        step = F.greatest(F.lit(0), F.length("text") - 2 * BLOCK) / (pieces - 1)
-        cut = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(pieces - 1)), lambda i: F.substring(F.col("text"), (i * step + 1).cast("int"), F.lit(2 * BLOCK))))
-        texts = documents.where("text != ''").join(F.broadcast(ids), "doc_id").select(cut.alias("cut"), F.lit(value).alias("label"))
-        rows += [(row["cut"], row["label"]) for row in texts.collect()]
-    return [[piece.encode() for piece in cut] for cut, _ in rows], np.array([value for _, value in rows])
+    ids = [labels.where(usable & (F.col(label) == value)).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label).withColumn("label", F.lit(value)) for value in (0, 1)]
+    texts = documents.where("text != ''").select("doc_id", "text").join(F.broadcast(ids[0].unionByName(ids[1])), "doc_id")
+    found = texts.orderBy("doc_id", "label", "text").select("text", "label").toArrow()
+    return found["text"].combine_chunks(), found["label"].to_numpy()
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, label: str = "quality", usable: Column | None = None, per_label: int = 3000) -> QualityModel:
@@ -157,11 +154,11 @@ def train_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
 
     If they don't show both labels, the model gives every text 0.5.
     """
-    pieces, values = labelled_sample(documents, labels, label, F.lit(True) if usable is None else usable, per_label)
+    texts, values = labelled_sample(documents, labels, label, F.lit(True) if usable is None else usable, per_label)
     if len(set(values.tolist())) < 2:
         shapes = ((WIDTH, 256, FILTERS), (FILTERS, HIDDEN), HIDDEN, HIDDEN + 1, 3)
         return QualityModel(*[np.zeros(shape, np.float32) for shape in shapes])
-    return train(pieces, values)
+    return train(texts, values)
 
 
 def _pairs(model: QualityModel) -> np.ndarray:
@@ -176,7 +173,7 @@ def keep_quality(documents: DataFrame, model: QualityModel, least: float = 0.5)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _pairs(shared.value)
         for batch in batches:
-            scores = np.concatenate([np.zeros(0), *_score(batch.column("text"), pairs, shared.value)])
+            scores = _scores(batch.column("text"), pairs, shared.value)
             yield batch.filter(pa.array(scores >= least))
 
     return documents.mapInArrow(run, documents.schema)
@@ -193,7 +190,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _pairs(shared.value)
         for batch in batches:
-            scores = np.concatenate([np.zeros(0), *_score(batch.column("text"), pairs, shared.value)])
+            scores = _scores(batch.column("text"), pairs, shared.value)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
