@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesward.functions import parse_sale_date, rep_name, sale_year
+from salesward.sinks.publish import written
 from salesward.sources.records import SALES_MARKER
 
 
@@ -123,17 +124,22 @@ def txn_id_reuse(staged: DataFrame) -> DataFrame:
 def repeated_txn_elements(txn_records: DataFrame) -> DataFrame:
     """Elements that exactly repeat an earlier element of the same file.
 
-    The content is compared as one struct (NULLs equal).  The first
-    position per (file, content) is a map-side combined aggregation; the
-    join back is an equi-join that adaptive execution splits if one group
-    of copies is very large.
+    Most elements are unique, and a short hash tells so: only those that share
+    one with another element are compared, by the SHA-256 of their whole
+    content (NULLs equal).  So no content is shuffled.  The first position per
+    (file, content) is a map-side combined aggregation; the join back is an
+    equi-join that adaptive execution splits if one group of copies is very large.
     """
-    content = F.struct("txn_id", "rep_id", "customer", "country", "sale")
-    rows = txn_records.select("src_file", "src_pos", content.alias("content"))
-    firsts = rows.groupBy("src_file", "content").agg(
+    content = ["txn_id", "rep_id", "customer", "country", "sale"]
+    short = F.xxhash64("src_file", *content).alias("short")
+    several = written(txn_records.groupBy(short).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("short"))
+    text = F.to_json(F.struct(*content), {"ignoreNullFields": "false"})
+    rows = txn_records.select("src_file", "src_pos", short, F.unhex(F.sha2(F.encode(text, "UTF-8"), 256)).alias("content"))
+    alike = written(rows.join(several, "short", "left_semi").drop("short"))
+    firsts = alike.groupBy("src_file", "content").agg(
         F.min("src_pos").alias("first_pos"), F.count(F.lit(1)).alias("copies")
     ).where(F.col("copies") > 1)
-    joined = rows.join(firsts, ["src_file", "content"])
+    joined = alike.join(firsts, ["src_file", "content"])
     return joined.where(F.col("src_pos") > F.col("first_pos")).select("src_file", "src_pos", "first_pos")
 
 
