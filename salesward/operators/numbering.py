@@ -15,7 +15,12 @@ file -- which may hold a large share of all rows -- into one task.  Instead:
   file and the element's place in it): positions are cut into bounded chunks,
   only the one-row-per-chunk size table goes through ``prefix_sums``, and rows
   are counted inside their chunk.  It gives several numbers in one pass, each
-  to its own kind of rows; ``number_by_position`` gives one to all.
+  to its own kind of rows; ``number_by_position`` gives one to all;
+* ``number_in_place`` gives the same numbers without moving the rows of chunks
+  whose positions follow each other: there, the first number of the chunk and
+  the position tell the number;
+* ``ranks_at`` ranks a few of the numbered rows among others, of which it moves
+  one bit each.
 
 The range-partitioned rows are persisted once so that the totals and the
 running sums read the very same partitioning (range bounds drawn from a
@@ -31,6 +36,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesward.sinks.publish import written
+
 
 def _partition_count(df: DataFrame, requested: int | None) -> int:
     if requested:
@@ -159,3 +166,53 @@ def number_by_position(
 ) -> DataFrame:
     """Number rows 1..n (from ``start``) by (group_cols, pos_col), deterministically; see ``number_kinds``."""
     return number_kinds(df, group_cols, pos_col, {id_col: (F.lit(True), start)}, chunk_positions)
+
+
+def _shifted(bits: Column | str, places: Column) -> Column:
+    """``bits`` (a bigint) moved left by a number of places that differs by row."""
+    return F.call_function("shiftleft", F.col(bits) if isinstance(bits, str) else bits, places)
+
+
+def number_in_place(df: DataFrame, group_cols: list[str], pos_col: str, id_col: str,
+                    chunk_positions: int = CHUNK_POSITIONS) -> DataFrame:
+    """Number rows 1..n by (group_cols, pos_col), as ``number_by_position`` does, but leave most rows where they are.
+
+    A chunk is even if it holds each position from its first to its last once.
+    A bit for each of 64 neighbouring positions shows that, so only one row per
+    64 is shuffled.  The chunks are written, so that Spark sees how small they
+    are and broadcasts them; only rows of uneven chunks are gathered and counted.
+    """
+    keys = [*group_cols, "_pos_chunk"]
+    position = F.col(pos_col)
+    chunked = df.withColumn("_pos_chunk", F.floor(position / chunk_positions))
+    bit = _shifted(F.lit(1).cast("bigint"), F.pmod(position, F.lit(64)).cast("int"))
+    marks = chunked.groupBy(*keys, F.floor(position / 64).alias("_mark")).agg(
+        F.count(F.lit(1)).alias("_n"), F.bit_or(bit).alias("_bits"), F.min(position).alias("_first"), F.max(position).alias("_last"))
+    length = F.max("_last") - F.min("_first") + 1
+    chunks = marks.groupBy(*keys).agg(
+        F.sum("_n").alias("_size"), F.min("_first").alias("_first"),
+        ((F.sum(F.bit_count("_bits")) == F.sum("_n")) & (length == F.sum("_n"))).alias("_even"))
+    chunks = written(prefix_sums(chunks, keys, {"_before": "_size"}).select(*keys, "_before", "_first", "_even"))
+
+    placed = chunked.join(chunks, keys)
+    in_chunk = Window.partitionBy(*keys).orderBy(pos_col)
+    numbered = lambda rows, nth: rows.select(*df.columns, (F.col("_before") + nth).cast("bigint").alias(id_col))
+    even = numbered(placed.where("_even"), position - F.col("_first") + 1)
+    if chunks.where("not _even").isEmpty():
+        return even
+    return even.unionByName(numbered(placed.where("not _even"), F.row_number().over(in_chunk)))
+
+
+def ranks_at(points: DataFrame, df: DataFrame, number_col: str, rank_col: str) -> DataFrame:
+    """Add to each of ``points`` the rank of its ``number_col`` among those of ``df``, which hold no number twice.
+
+    Of ``df``, only a bit for each number is kept, in one row per 64 numbers:
+    the rank is the count of bits in the rows before and up to the number's own.
+    """
+    place = F.pmod(number_col, F.lit(64)).cast("int")
+    row = F.floor(F.col(number_col) / 64).alias("_mark")
+    marks = df.groupBy(row).agg(F.bit_or(_shifted(F.lit(1).cast("bigint"), place)).alias("_bits")).withColumn("_n", F.bit_count("_bits"))
+    before = prefix_sums(marks, ["_mark"], {"_before": "_n"}).drop("_n")
+    up_to = F.bit_count(_shifted("_bits", F.lit(63) - place))  # the bits of higher numbers fall out
+    found = points.select("*", row).join(before, "_mark")
+    return found.select(*points.columns, (F.col("_before") + up_to).cast("bigint").alias(rank_col))

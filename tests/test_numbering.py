@@ -4,7 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from salesward.operators.numbering import number_by_position, number_kinds, number_rows, number_within_groups
+from salesward.operators.numbering import (
+    number_by_position, number_in_place, number_kinds, number_rows, number_within_groups, ranks_at,
+)
 
 
 def _rows(n_files=7, hot=3000, seed=5):
@@ -70,3 +72,28 @@ def test_kinds_are_numbered_apart_in_one_pass(spark):
     for file, pos, v in sorted(rows, key=lambda r: r[:2]):
         n, m = n + (v == "a"), m + (file > "file-03")
         assert found[file, pos] == (n if v == "a" else None, m if file > "file-03" else None)
+
+
+def test_rows_numbered_in_place_are_not_shuffled(spark):
+    """Files without gaps, with gaps and with one position twice."""
+    whole = [(f"a{f}", p) for f in range(4) for p in range(3, 150 + f)]
+    for rows in (whole, whole + [("b", 2 * p) for p in range(90)] + [("c", p) for p in (1, 1, 3)] + _rows_of_one_position()):
+        df = spark.createDataFrame(rows, "src_file string, src_pos bigint").repartition(3)
+        for chunk in (7, 64, 1 << 16):
+            numbered = number_in_place(df, ["src_file"], "src_pos", "n", chunk)
+            got = sorted((r.n, r.src_file, r.src_pos) for r in numbered.collect())
+            assert got == [(i + 1, *row) for i, row in enumerate(sorted(rows))]
+            if rows is whole:
+                assert "Window" not in numbered._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _rows_of_one_position():
+    return [(f"d{i}", i) for i in range(5)]
+
+
+def test_ranks_of_a_few_among_all(spark):
+    numbers = sorted(random.Random(8).sample(range(1000), 400)) + [1023, 1024, 1087]
+    df = spark.createDataFrame([(n,) for n in numbers], "n bigint")
+    few = df.where("n % 3 = 0 or n > 1000")
+    got = {r.n: r.rank for r in ranks_at(few, df, "n", "rank").collect()}
+    assert got == {n: i + 1 for i, n in enumerate(numbers) if n % 3 == 0 or n > 1000}

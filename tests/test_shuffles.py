@@ -1,6 +1,6 @@
 """Jobs over all transactions move little of them between tasks."""
 
-from salesward.plans import audits
+from salesward.plans import audits, star
 
 SALE = "struct<date: string, product: string, qty: string, total: struct<value: string, currency: string>>"
 RECORDS = f"src_file string, src_pos bigint, txn_id string, rep_id string, customer string, country string, sale {SALE}"
@@ -22,3 +22,15 @@ def test_repeats_differ_in_nothing(spark):
     assert {tuple(r) for r in found.collect()} == {("f", 2, 1), ("f", 5, 1), ("f", 8, 6), ("f", 13, 12)}
     exchanged = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
     assert exchanged and not any("customer" in line or "sale" in line for line in exchanged)
+
+
+def test_sales_move_once_in_a_load(spark):
+    """Numbering leaves the sales where they are read; only the look-up of customers may move them."""
+    rows = [record("pharmaSalesTxn-1", p, customer=f"C{p % 7}") for p in range(1, 60)] + [record("txnOther", 1, customer="B")]
+    txns = spark.createDataFrame(rows, RECORDS)
+    reps = spark.createDataFrame([], "src_file string, src_pos bigint, rid string, first_name string, sur_name string, territory string, commission string")
+    schema = star.plan_star_schema(reps, txns)
+    assert "Window" not in schema.sales._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.sale_id for r in schema.sales.orderBy("sale_id").collect()] == list(range(1, 60))
+    assert {(r.customer_name, r.customer_id) for r in schema.customers.collect()} == {(f"C{p % 7}", p) for p in range(1, 8)} | {("B", 60)}
+    assert (schema.state.product_number, schema.state.customer_number, schema.state.sale_id) == (2, 60, 59)
