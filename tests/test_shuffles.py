@@ -1,5 +1,6 @@
 """Jobs over all transactions move little of them between tasks."""
 
+from salesward import jobs
 from salesward.plans import audits, star
 
 SALE = "struct<date: string, product: string, qty: string, total: struct<value: string, currency: string>>"
@@ -34,3 +35,9 @@ def test_sales_move_once_in_a_load(spark):
     assert [r.sale_id for r in schema.sales.orderBy("sale_id").collect()] == list(range(1, 60))
     assert {(r.customer_name, r.customer_id) for r in schema.customers.collect()} == {(f"C{p % 7}", p) for p in range(1, 8)} | {("B", 60)}
     assert (schema.state.product_number, schema.state.customer_number, schema.state.sale_id) == (2, 60, 59)
+
+
+def test_sales_behind_facts_are_joined_three_times(spark, small):
+    """To customers, to reps with their facts, and to product facts, which hold the product names."""
+    plan = jobs.query_warehouse_in_sql(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join " in line for line in plan.splitlines()) == 4
