@@ -37,6 +37,25 @@ def test_sales_move_once_in_a_load(spark):
     assert (schema.state.product_number, schema.state.customer_number, schema.state.sale_id) == (2, 60, 59)
 
 
+def test_sales_find_their_customers_without_texts(spark):
+    """The records are made up for the test."""
+    rows = [record("pharmaSalesTxn-1", p, customer=None if p % 5 == 0 else f"C{p % 7}") for p in range(1, 40)]
+    staged = star.stage_transactions(spark.createDataFrame(rows, RECORDS))
+    products = spark.createDataFrame([(1, "P")], "product_id bigint, product_name string")
+    customers = spark.createDataFrame([(p, f"C{p}", "X") for p in range(7)], "customer_id bigint, customer_name string, country string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales = star.located_sales(staged, products, customers)
+        plan = sales._jdf.queryExecution().executedPlan().toString()
+        found = {(r.src_pos, r.sale_id, r.customer_id) for r in sales.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == {(p, p, None if p % 5 == 0 else p % 7) for p in range(1, 40)}
+    exchanged = [line for line in plan.splitlines() if "Exchange" in line]
+    assert exchanged and not any("customer_name" in line or "country" in line for line in exchanged)
+
+
 def test_sales_behind_facts_are_joined_three_times(spark, small):
     """To customers, to reps with their facts, and to product facts, which hold the product names."""
     plan = jobs.query_warehouse_in_sql(spark, small)._jdf.queryExecution().optimizedPlan().toString()
