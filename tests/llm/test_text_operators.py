@@ -1,6 +1,7 @@
 """The text operators against brute force, on small rows made up for the tests."""
 
 import os
+import pickle
 import random
 import re
 import zlib
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesward.llm import language_model, quality
 from salesward.llm.coder import decode, encode
-from salesward.llm.decontamination import find_benchmark_items
+from salesward.llm.decontamination import _prepare, find_benchmark_items
 from salesward.llm.embedding_copies import near_embeddings
 from salesward.llm.graph import connected_components
 from salesward.llm.language_model import score_texts
@@ -129,6 +130,12 @@ def test_near_embeddings_equal_all_pairs(spark, monkeypatch):
     assert sum(got[i] for i in range(len(vectors))) >= 0.98 * links.sum() and all(got[i] <= n for i, n in enumerate(links))
 
 
+def test_prepared_benchmark_is_about_as_small_as_its_text():
+    """Every task gets a copy of it."""
+    items = [(i, prose(i, 40)) for i in range(100)]
+    assert len(pickle.dumps(_prepare(items))) < 10 * sum(len(text) for _, text in items)
+
+
 def test_benchmark_items_are_found(spark):
     items = [prose(100 + i, 15 + 3 * i) for i in range(8)] + ["two words", "", None]
     changed = items[7].split()
