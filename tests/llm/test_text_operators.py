@@ -20,7 +20,7 @@ from salesward.llm.graph import connected_components
 from salesward.llm.language_model import score_texts
 from salesward.llm.licenses import find_licenses
 from salesward.llm.mixing import mix_sources
-from salesward.llm.near_copies import near_copies
+from salesward.llm.near_copies import _tiles, near_copies
 from salesward.llm.personal_data import find_personal_data, span_list
 from salesward.llm.quality import score_quality, train_quality
 from salesward.llm.token_counts import count_tokens
@@ -114,6 +114,19 @@ def test_near_copies_equal_all_pairs(spark):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize(("others", "most"), [(15, 2), (130, 12)])
+def test_large_groups_of_candidates_are_dealt_out(spark, others, most):
+    """All rows of different labels meet in a small group; the many of one label are not repeated for each other."""
+    rows = [("g", 400, i, 0 if i >= others else i + 1) for i in range(400)] + [("h", 2, 1, 1), ("h", 2, 2, 2)]
+    groups = spark.createDataFrame([(zlib.crc32(g.encode()), n, i, label) for g, n, i, label in rows], "group_key long, n long, doc_id long, label long")
+    tiles = {}
+    for r in _tiles(groups, 40).collect():
+        tiles.setdefault(r.group_key, []).append((r.doc_id, r.label))
+    met = {(a, b) for members in tiles.values() for a, x in members for b, y in members if x != y}
+    assert met == {(a, b) for a in range(400) for b in range(400) if a != b and min(a, b) < others}
+    assert max(map(len, tiles.values())) < 80 and sum(map(len, tiles.values())) < most * len(rows)
+
+
 def test_near_embeddings_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr("salesward.llm.embedding_copies.GROUP_ROWS", 20)
     rng = np.random.default_rng(4)
