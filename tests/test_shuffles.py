@@ -1,5 +1,7 @@
 """Jobs over all transactions move little of them between tasks."""
 
+import pytest
+
 from salesward import jobs
 from salesward.plans import audits, star
 
@@ -56,6 +58,26 @@ def test_sales_find_their_customers_without_texts(spark):
     assert exchanged and not any("customer_name" in line or "country" in line for line in exchanged)
 
 
+@pytest.mark.parametrize(("limit", "moved"), [(7, False), (6, True)])
+def test_sales_stay_where_they_are_while_customers_fit(spark, monkeypatch, limit, moved):
+    """The records are made up for the test."""
+    monkeypatch.setattr(star, "BROADCAST_CUSTOMERS", limit)
+    rows = [record("pharmaSalesTxn-1", p, customer=None if p % 5 == 0 else f"C{p % 8}") for p in range(1, 40)]
+    staged = star.stage_transactions(spark.createDataFrame(rows, RECORDS))
+    products = spark.createDataFrame([(1, "P")], "product_id bigint, product_name string")
+    customers = spark.createDataFrame([(p, f"C{p}", "X") for p in range(7)], "customer_id bigint, customer_name string, country string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales = star.located_sales(staged, products, customers)
+        plan = sales._jdf.queryExecution().executedPlan().toString()
+        found = {(r.src_pos, r.customer_id) for r in sales.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == {(p, None if p % 5 == 0 or p % 8 == 7 else p % 8) for p in range(1, 40)}
+    assert ("hashpartitioning(customer_hash" in plan) == moved
+
+
 def test_sales_behind_facts_are_joined_three_times(spark, small):
     """To customers, to reps with their facts, and to product facts, which hold the product names."""
     plan = jobs.query_warehouse_in_sql(spark, small)._jdf.queryExecution().optimizedPlan().toString()
