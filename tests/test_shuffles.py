@@ -4,6 +4,7 @@ import pytest
 
 from salesward import jobs
 from salesward.plans import audits, star
+from salesward.sinks.publish import Tables
 
 SALE = "struct<date: string, product: string, qty: string, total: struct<value: string, currency: string>>"
 RECORDS = f"src_file string, src_pos bigint, txn_id string, rep_id string, customer string, country string, sale {SALE}"
@@ -78,6 +79,19 @@ def test_sales_stay_where_they_are_while_customers_fit(spark, monkeypatch, limit
     assert ("hashpartitioning(customer_hash" in plan) == moved
 
 
+def test_stored_ids_in_load_order_take_little_room(spark, tmp_path):
+    Tables(spark, str(tmp_path)).start("sales", spark.range(100_000))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+    assert Tables(spark, str(tmp_path)).read("sales").agg({"id": "sum"}).first()[0] == 99_999 * 50_000
+
+
+def test_products_are_found_once(spark):
+    """Numbering reads the names that were found, not the transactions again."""
+    pairs = star.numbered_product_pairs(spark.createDataFrame([record("f", 1), record("f", 2), record("g", 1)], RECORDS))
+    assert "sale#" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in pairs.collect()} == {("f", "P", 1, 1), ("g", "P", 1, 2)}
+
+
 def test_sales_behind_facts_are_joined_three_times(spark, small):
     """To customers, to reps with their facts, and to product facts, which hold the product names."""
     plan = jobs.query_warehouse_in_sql(spark, small)._jdf.queryExecution().optimizedPlan().toString()
